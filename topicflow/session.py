@@ -98,3 +98,11 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("topicflow", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(zip_path)
     _shipped.add(app)
+
+
+def path_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
