@@ -1,0 +1,56 @@
+"""Heavy hitters with mergeable Misra-Gries summaries.
+
+Each partition keeps at most ``k`` counters. A batch of tokens is counted with pandas,
+added to the counters, and when more than ``k`` remain every counter is lowered by the
+(k+1)-th largest count and the non-positive ones are dropped. Each summary undercounts a
+token by at most n_p / (k + 1) for the n_p tokens of its partition, so summing the
+summaries of all partitions (one ``groupBy``) undercounts by at most N / (k + 1).
+Memory per task is O(k), whatever the data size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from topicflow.session import ship_package
+
+
+def _reduce(counts: dict, k: int) -> dict:
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {t: c - cut for t, c in counts.items() if c > cut}
+
+
+def _summaries(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        for batch in batches:
+            for token, c in batch["token"].value_counts().items():
+                counts[token] = counts.get(token, 0) + int(c)
+            counts = _reduce(counts, k)
+        yield pd.DataFrame({"token": list(counts.keys()), "count": pd.Series(list(counts.values()), dtype="int64")})
+
+    return run
+
+
+def misra_gries(tokens: DataFrame, k: int = 10000) -> DataFrame:
+    """(token, est): merged summaries of the ``token`` column; est <= true count <= est + N/(k+1)."""
+    ship_package(SparkSession.active())
+    partial = tokens.select("token").mapInPandas(_summaries(k), "token string, count long")
+    return partial.groupBy("token").agg(F.sum("count").alias("est"))
+
+
+def heavy_hitters(tokens: DataFrame, max_rows: int = 50, min_share: float = 0.001, k: int = 10000) -> DataFrame:
+    """At most ``max_rows`` tokens with estimated counts, each estimate at least ``min_share`` of all tokens.
+
+    With ``k`` = 10,000 the estimates are within N/10,001 of the truth, so every token
+    above N/50 is kept and none below N/1000 appears.
+    """
+    total = tokens.agg(F.count(F.lit(1))).first()[0]
+    est = misra_gries(tokens, k).filter(F.col("est") >= F.lit(min_share * total))
+    return est.orderBy(F.desc("est"), F.asc("token")).limit(max_rows)

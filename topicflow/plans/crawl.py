@@ -187,3 +187,80 @@ def top_fetched_urls(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("fetches"), F.asc("url"))))
     share = F.col("fetches") / F.lit(total) if total else F.lit(None).cast("double")
     return ranked.select(F.col("rank").cast("int"), "url", "fetches", share.alias("share"))
+
+
+def extract_topics_html_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the page parser recovers from every successful topic fetch, broken pages included.
+
+    One row per fetch: the title, first date (null when the opening post has none) and
+    message text nodes that the tolerant parse finds, plus whether a div#topic was seen.
+    Truncated bodies are read as far as they go; an unfinished tag at the cut is dropped.
+    """
+    fetches = ops.successful_fetches(read_table(spark, data_dir, "fetched_pages")).filter(ops.is_topic_url(F.col("url")))
+    items = ops.extract_items(fetches.select("fetch_id", F.col("page_url").alias("link"), "html"))
+    return items.select("fetch_id", "link", "has_topic_div", "title", "date", "message")
+
+
+# DuckDB SQL stating what latest_fetch_per_url returns.
+LATEST_FETCH_PER_URL_SQL = r"""
+WITH k AS (
+  SELECT split_part(url, '#', 1) AS url, fetch_id, fetched_at, crawl_run,
+         http_status = 200 AND html IS NOT NULL AS ok
+  FROM fetched_pages
+), n AS (
+  SELECT url, count(*) AS n_fetches FROM k GROUP BY url
+), b AS (
+  SELECT url, fetch_id, fetched_at, crawl_run,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM k WHERE ok
+)
+SELECT b.url, b.fetch_id, b.fetched_at, b.crawl_run, n.n_fetches
+FROM b JOIN n USING (url)
+WHERE rn = 1
+"""
+
+# DuckDB SQL stating what crawl_status_summary returns.
+CRAWL_STATUS_SUMMARY_SQL = r"""
+WITH p AS (
+  SELECT *, regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path
+  FROM fetched_pages
+)
+SELECT crawl_run,
+       CASE WHEN contains(path, 'liste_sujet-') THEN 'listing'
+            WHEN contains(path, '/sujet_') THEN 'topic'
+            ELSE 'other' END AS kind,
+       http_status,
+       count(*) AS fetches,
+       count(DISTINCT split_part(url, '#', 1)) AS distinct_urls,
+       count(*) FILTER (WHERE ingested_at > fetched_at + INTERVAL 24 HOURS) AS late,
+       count(*) FILTER (WHERE html IS NULL) AS null_html
+FROM p
+GROUP BY ALL
+"""
+
+# DuckDB SQL stating what refetch_changes returns.
+REFETCH_CHANGES_SQL = r"""
+SELECT split_part(url, '#', 1) AS url,
+       count(*) AS n_fetches,
+       count(DISTINCT html) AS n_bodies,
+       min(fetched_at) AS first_at,
+       max(fetched_at) AS last_at
+FROM fetched_pages
+WHERE http_status = 200 AND html IS NOT NULL
+GROUP BY 1
+HAVING count(*) >= 2
+"""
+
+# DuckDB SQL stating what top_fetched_urls returns (n = 10).
+TOP_FETCHED_URLS_SQL = r"""
+WITH c AS (
+  SELECT split_part(url, '#', 1) AS url, count(*) AS fetches FROM fetched_pages GROUP BY 1
+), t AS (
+  SELECT count(*) AS total FROM fetched_pages
+)
+SELECT CAST(row_number() OVER (ORDER BY fetches DESC, url ASC) AS INTEGER) AS rank,
+       url, fetches, fetches / total AS share
+FROM c, t
+ORDER BY rank
+LIMIT 10
+"""

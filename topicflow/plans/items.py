@@ -161,3 +161,73 @@ def export_topic_file(
     lines = read_numbered_lines(spark, path).select(F.col("file_path").alias("file_name"), "line_no", "value")
     loaded = topic_lines.load_topic_file(lines)
     return loaded.select("id", "date", "message", "link", "title", "category")
+
+
+# DuckDB SQL over the scraped_items table stating what normalize_item_feed returns.
+NORMALIZED_ITEMS_SQL = r"""
+SELECT item_seq,
+       '' AS id,
+       translate(replace(regexp_replace(replace(date, '"', ''), '  $', ''), chr(13) || chr(10), chr(10)),
+                 chr(9) || chr(13) || chr(10), '   ') AS date,
+       translate(replace(replace(array_to_string(message, ''), '"', ''), chr(13) || chr(10), chr(10)),
+                 chr(9) || chr(13) || chr(10), '   ') AS message,
+       translate(replace(replace(link, '"', ''), chr(13) || chr(10), chr(10)),
+                 chr(9) || chr(13) || chr(10), '   ') AS link,
+       translate(replace(replace(array_to_string(title, ''), '"', ''), chr(13) || chr(10), chr(10)),
+                 chr(9) || chr(13) || chr(10), '   ') AS title,
+       'foodHealth' AS category
+FROM scraped_items
+"""
+
+# DuckDB SQL stating what label_scraped_items returns (keyword "Alimentation").
+LABELLED_ITEMS_SQL = r"""
+WITH norm AS (
+  SELECT item_seq,
+         translate(replace(regexp_replace(replace(date, '"', ''), '  $', ''), chr(13) || chr(10), chr(10)),
+                   chr(9) || chr(13) || chr(10), '   ') AS date,
+         translate(replace(replace(array_to_string(message, ''), '"', ''), chr(13) || chr(10), chr(10)),
+                   chr(9) || chr(13) || chr(10), '   ') AS message,
+         translate(replace(replace(link, '"', ''), chr(13) || chr(10), chr(10)),
+                   chr(9) || chr(13) || chr(10), '   ') AS link,
+         translate(replace(replace(array_to_string(title, ''), '"', ''), chr(13) || chr(10), chr(10)),
+                   chr(9) || chr(13) || chr(10), '   ') AS title
+  FROM scraped_items
+), clean AS (
+  SELECT item_seq, link, date,
+         regexp_replace(regexp_replace(title, '<[^ \t\n\x0B\f\r]+>', ' ', 'g'), '[ \n]+', ' ', 'g') AS title,
+         regexp_replace(regexp_replace(message, '<[^ \t\n\x0B\f\r]+>', ' ', 'g'), '[ \n]+', ' ', 'g') AS message
+  FROM norm
+), tagged AS (
+  SELECT *, regexp_replace('<' || replace(title, ' ', '><') || '>', '<[a-zA-Z0-9]{1,2}>', '', 'g') AS tags
+  FROM clean
+)
+SELECT item_seq, link, title, message, tags, date,
+       CASE WHEN contains(tags, 'Alimentation') THEN 1.0 ELSE 0.0 END AS label
+FROM tagged
+"""
+
+# DuckDB SQL stating what item_edit_history returns.
+ITEM_EDIT_HISTORY_SQL = r"""
+SELECT split_part(link, '#', 1) AS link,
+       count(*) AS n_items,
+       count(DISTINCT array_to_string(message, '')) AS n_messages,
+       min(crawl_run) AS first_run,
+       max(crawl_run) AS last_run,
+       count(DISTINCT array_to_string(message, '')) > 1 AS changed
+FROM scraped_items
+GROUP BY 1
+HAVING count(*) >= 2
+"""
+
+# DuckDB SQL stating the final state of merge_rescraped_items.
+NEWEST_ITEM_PER_LINK_SQL = r"""
+SELECT link, item_seq, crawl_run, title, date, message, versions
+FROM (
+  SELECT split_part(link, '#', 1) AS link, item_seq, crawl_run, title, date, message,
+         count(*) OVER (PARTITION BY split_part(link, '#', 1)) AS versions,
+         row_number() OVER (PARTITION BY split_part(link, '#', 1)
+                            ORDER BY crawl_run DESC, scraped_at DESC, item_seq DESC) AS rn
+  FROM scraped_items
+)
+WHERE rn = 1
+"""

@@ -365,3 +365,10 @@ def category_link_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.filter(~F.col("category").eqNullSafe(F.col("link_category"))).select(
         "file_name", "line_no", "category", "link_category"
     )
+
+
+def approx_top_terms(spark: SparkSession, data_dir: str, max_rows: int = 50) -> DataFrame:
+    """Heavy-hitter message tokens with estimated counts, from bounded-memory summaries."""
+    from topicflow.operators.sketches import heavy_hitters
+
+    return heavy_hitters(_tokens(spark, data_dir), max_rows=max_rows).select("token", F.col("est").cast("long"))
