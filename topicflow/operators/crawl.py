@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 
 from topicflow.functions.urls import in_domain, listing_page_no, strip_fragment, url_host, url_path
 from topicflow.operators import html as html_helpers
+from topicflow.operators.arrow_columns import append_columns
 from topicflow.session import ship_package
 
 LINK = StructType(
@@ -28,16 +29,6 @@ LINK = StructType(
 )
 LINKS = ArrayType(LINK)
 
-TOPIC_FIELDS = StructType(
-    [
-        StructField("has_topic_div", BooleanType()),
-        StructField("title", ArrayType(StringType())),
-        StructField("dates", ArrayType(StringType())),
-        StructField("message", ArrayType(StringType())),
-    ]
-)
-
-
 def _links_batch(urls: pd.Series, pages: pd.Series) -> pd.Series:
     return pd.Series(
         [
@@ -47,20 +38,7 @@ def _links_batch(urls: pd.Series, pages: pd.Series) -> pd.Series:
     )
 
 
-def _topic_batch(pages: pd.Series) -> pd.DataFrame:
-    rows = [html_helpers.topic_fields(page) for page in pages]
-    return pd.DataFrame(
-        {
-            "has_topic_div": [r["has_topic_div"] for r in rows],
-            "title": [r["title"] for r in rows],
-            "dates": [r["dates"] for r in rows],
-            "message": [r["message"] for r in rows],
-        }
-    )
-
-
 _links_udf = pandas_udf(_links_batch, LINKS)
-_topic_udf = pandas_udf(_topic_batch, TOPIC_FIELDS)
 
 
 def page_links(url: Column, html: Column) -> Column:
@@ -69,12 +47,6 @@ def page_links(url: Column, html: Column) -> Column:
     return _links_udf(url, html)
 
 
-def topic_fields(html: Column) -> Column:
-    """struct<has_topic_div, title[], dates[], message[]> of a topic page."""
-    ship_package(SparkSession.active())
-    return _topic_udf(html)
-
-
 def successful_fetches(pages: DataFrame) -> DataFrame:
     """Fetches with HTTP 200 and a body, with ``page_url``: the URL without fragment."""
     return pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull()).withColumn(
@@ -158,17 +130,33 @@ def frontier_from_anchors(anchors: DataFrame) -> DataFrame:
     )
 
 
-def extract_items(pages: DataFrame, link_col: str = "link") -> DataFrame:
-    """Items of topic pages with an opening-post date: + title, date, message (and has_topic_div, has_date)."""
-    parsed = pages.withColumn("_t", topic_fields(F.col("html"))).drop("html")
-    return parsed.select(
-        "*",
-        F.col("_t.has_topic_div").alias("has_topic_div"),
-        (F.size(F.col("_t.dates")) > 0).alias("has_date"),
-        F.col("_t.title").alias("title"),
-        F.try_element_at(F.col("_t.dates"), F.lit(1)).alias("date"),
-        F.col("_t.message").alias("message"),
-    ).drop("_t")
+# Columns added to topic pages by ``extract_items``.
+ITEM_COLUMNS = StructType(
+    [
+        StructField("has_topic_div", BooleanType()),
+        StructField("has_date", BooleanType()),
+        StructField("title", ArrayType(StringType())),
+        StructField("date", StringType()),
+        StructField("message", ArrayType(StringType())),
+    ]
+)
+
+
+def _item_lists(pages: list) -> dict:
+    out = {"has_topic_div": [], "has_date": [], "title": [], "date": [], "message": []}
+    for page in pages:
+        f = html_helpers.topic_fields(page)
+        out["has_topic_div"].append(f["has_topic_div"])
+        out["has_date"].append(bool(f["dates"]))
+        out["title"].append(f["title"])
+        out["date"].append(f["dates"][0] if f["dates"] else None)
+        out["message"].append(f["message"])
+    return out
+
+
+def extract_items(pages: DataFrame) -> DataFrame:
+    """Topic pages parsed once each: the html column is replaced by has_topic_div, has_date, title, date, message."""
+    return append_columns(pages, ["html"], ITEM_COLUMNS, _item_lists, drop=("html",))
 
 
 def is_topic_url(url: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.sources.xml_element import parse_xml_element
+from topicflow.sources.xml_element import with_parsed_element
 
 # Envelope lines of a topic file, after trimming: the declaration, the root's start and end.
 DECLARATION_PREFIX = "<?xml version="
@@ -39,20 +39,22 @@ def is_envelope(trimmed) -> F.Column:
     return trimmed.startswith(DECLARATION_PREFIX) | trimmed.startswith(ROOT_PREFIX) | (trimmed == F.lit(ROOT_END))
 
 
-def file_categories(trimmed_lines: DataFrame) -> DataFrame:
+def file_categories(lines: DataFrame) -> DataFrame:
     """(file_name, category): the category attribute of each file's first root line.
 
-    One row per file that has a root line; built with a partial aggregation, so its size
-    is the number of files, not the number of lines.
+    Only lines whose trimmed text starts with the root tag are candidates, a few per
+    file. Their keys select the raw rows to deduplicate, so the category lookup scans
+    the lines again but shuffles only the candidates, never the whole corpus.
     """
-    roots = trimmed_lines.filter(F.col("trimmed").startswith(ROOT_PREFIX))
-    attr = F.regexp_extract(F.col("trimmed"), "\\scategory\\s*=\\s*(\"([^\"]*)\"|'([^']*)')", 0)
-    value = F.when(
-        attr != F.lit(""),
-        F.coalesce(
-            F.nullif(F.regexp_extract(F.col("trimmed"), "\\scategory\\s*=\\s*\"([^\"]*)\"", 1), F.lit("")),
-            F.regexp_extract(F.col("trimmed"), "\\scategory\\s*=\\s*'([^']*)'", 1),
-        ),
+    cand_keys = (
+        lines.filter(trim_line(F.col("value")).startswith(ROOT_PREFIX)).select("file_name", "line_no").distinct()
+    )
+    candidates = dedup_lines(lines.join(cand_keys, ["file_name", "line_no"], "left_semi"))
+    roots = candidates.withColumn("trimmed", trim_line(F.col("value"))).filter(F.col("trimmed").startswith(ROOT_PREFIX))
+    value = F.coalesce(
+        F.nullif(F.regexp_extract(F.col("trimmed"), "\\scategory\\s*=\\s*\"([^\"]*)\"", 1), F.lit("")),
+        F.nullif(F.regexp_extract(F.col("trimmed"), "\\scategory\\s*=\\s*'([^']*)'", 1), F.lit("")),
+        F.when(F.col("trimmed").rlike("\\scategory\\s*=\\s*(\"\"|'')"), F.lit("")),
     )
     decoded = _decode_basic_entities(value)
     return roots.groupBy("file_name").agg(
@@ -70,37 +72,30 @@ def _decode_basic_entities(col) -> F.Column:
 def parsed_topic_lines(lines: DataFrame) -> DataFrame:
     """Deduplicated, trimmed, non-envelope lines with their parse result.
 
-    Columns: file_name, line_no, value (raw), trimmed, parsed (struct from the XML parse).
+    Columns: file_name, line_no, value (raw), trimmed, ok, tag, attr_<name>.
     """
     deduped = dedup_lines(lines).withColumn("trimmed", trim_line(F.col("value")))
     body = deduped.filter(~is_envelope(F.col("trimmed")))
-    return body.withColumn("parsed", parse_xml_element(F.col("trimmed")))
+    return with_parsed_element(body, "trimmed")
 
 
 def load_topic_file(lines: DataFrame) -> DataFrame:
     """Training load of topic-file lines.
 
-    The deduplicating shuffle is shared by the category branch and the record branch
-    (Spark reuses the exchange), so the lines are shuffled once.
-
     Returns (file_name, line_no, id, title, message, date, link, category, has_id): one
     row per line that parses as one element, attributes decoded, a missing attribute as
-    "" (``has_id`` tells a missing id from an empty one).
+    "" (``has_id`` tells a missing id from an empty one). The category of each file is
+    a small table (one row per file) joined on file_name.
     """
-    deduped = dedup_lines(lines).withColumn("trimmed", trim_line(F.col("value")))
-    categories = file_categories(deduped)
-    body = deduped.filter(~is_envelope(F.col("trimmed")))
-    parsed = body.withColumn("parsed", parse_xml_element(F.col("trimmed"))).filter(F.col("parsed.ok"))
-    attrs = [F.coalesce(F.col(f"parsed.{a}"), F.lit("")).alias(a) for a in ("id", "title", "message", "date", "link")]
-    records = parsed.select(
-        "file_name", "line_no", *attrs, F.col("parsed.id").isNotNull().alias("has_id")
-    )
-    out = records.join(categories, "file_name", "left")
+    parsed = parsed_topic_lines(lines.select("file_name", "line_no", "value")).filter(F.col("ok"))
+    attrs = [F.coalesce(F.col("attr_" + a), F.lit("")).alias(a) for a in ("id", "title", "message", "date", "link")]
+    records = parsed.select("file_name", "line_no", *attrs, F.col("attr_id").isNotNull().alias("has_id"))
+    out = records.join(file_categories(lines), "file_name", "left")
     return out.select("file_name", "line_no", "id", "title", "message", "date", "link", "category", "has_id")
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither envelope nor one parsable element: (file_name, line_no, raw, reason)."""
-    parsed = parsed_topic_lines(lines).filter(~F.col("parsed.ok"))
+    parsed = parsed_topic_lines(lines.select("file_name", "line_no", "value")).filter(~F.col("ok"))
     reason = F.when(F.col("trimmed") == F.lit(""), F.lit("blank")).otherwise(F.lit("malformed"))
     return parsed.select("file_name", "line_no", F.col("value").alias("raw"), reason.alias("reason"))

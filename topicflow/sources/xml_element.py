@@ -1,7 +1,7 @@
 """Parse one line of a topic file as exactly one XML 1.0 element.
 
-This is the per-row helper behind the topic-file load. It runs inside an Arrow-batched
-pandas UDF on the executors and uses the standard library's conforming XML parser, so
+This is the per-row helper behind the topic-file load. It runs on Arrow batches on the
+executors (``mapInArrow``) and uses the standard library's conforming XML parser, so
 entity and character references are decoded and literal tab, CR and LF in attribute
 values become spaces, as XML 1.0 prescribes.
 """
@@ -10,21 +10,12 @@ from __future__ import annotations
 
 from xml.parsers import expat
 
-import pandas as pd
-from pyspark.sql import Column, SparkSession
-from pyspark.sql.functions import pandas_udf
-from topicflow.session import ship_package
+from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 # Attributes of a topic element that the load keeps.
 TOPIC_ATTRIBUTES = ("id", "title", "message", "date", "link")
 
-PARSED_ELEMENT = StructType(
-    [StructField("ok", BooleanType(), False), StructField("tag", StringType())]
-    + [StructField(a, StringType()) for a in TOPIC_ATTRIBUTES]
-)
-
-
 class _Refused(Exception):
     pass
 
@@ -56,21 +47,26 @@ def parse_element(text: str | None) -> dict | None:
     return {"tag": name, **attrs}
 
 
-def parse_elements(values: pd.Series) -> pd.DataFrame:
-    rows = []
+# Columns added by ``with_parsed_element``: parse flag, element name and the kept attributes.
+PARSED_COLUMNS = StructType(
+    [StructField("ok", BooleanType(), False), StructField("tag", StringType())]
+    + [StructField("attr_" + a, StringType()) for a in TOPIC_ATTRIBUTES]
+)
+
+
+def _parse_lists(values: list) -> dict:
+    out = {"ok": [], "tag": [], **{"attr_" + a: [] for a in TOPIC_ATTRIBUTES}}
     for v in values:
         attrs = parse_element(v)
-        if attrs is None:
-            rows.append((False, None) + (None,) * len(TOPIC_ATTRIBUTES))
-        else:
-            rows.append((True, attrs["tag"]) + tuple(attrs.get(a) for a in TOPIC_ATTRIBUTES))
-    return pd.DataFrame(rows, columns=["ok", "tag", *TOPIC_ATTRIBUTES])
-
+        out["ok"].append(attrs is not None)
+        out["tag"].append(None if attrs is None else attrs["tag"])
+        for a in TOPIC_ATTRIBUTES:
+            out["attr_" + a].append(None if attrs is None else attrs.get(a))
+    return out
 
-_parse_udf = pandas_udf(parse_elements, PARSED_ELEMENT)
 
+def with_parsed_element(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ok, tag and attr_<name> (null when missing) from parsing ``text_col`` as one XML element."""
+    from topicflow.operators.arrow_columns import append_columns
 
-def parse_xml_element(col: Column) -> Column:
-    """Struct (ok, tag, id, title, message, date, link); attributes missing from the element are null."""
-    ship_package(SparkSession.active())
-    return _parse_udf(col)
+    return append_columns(df, [text_col], PARSED_COLUMNS, _parse_lists)
