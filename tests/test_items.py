@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from topicflow.operators.normalize import items_to_topics
 from topicflow.plans import items as jobs
 from topicflow.sources import feeds

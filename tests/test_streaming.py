@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from topicflow.plans import crawl
 from topicflow.sources.tables import SCHEMAS
 from topicflow.streaming import jobs

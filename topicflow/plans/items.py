@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from topicflow.functions.dates import posted_date
-from topicflow.functions.text import WS
 from topicflow.functions.urls import in_domain, strip_fragment, url_host
 from topicflow.operators import runs
 from topicflow.operators.normalize import DEFAULT_CATEGORY, items_to_topics
 from topicflow.operators.posts import DEFAULT_TARGET, prepare_posts
 from topicflow.operators.sequence import assign_ids
-from topicflow.session import fresh_path, write_output, write_table
+from topicflow.session import fresh_path, write_output
 from topicflow.sources import feeds, topic_lines, topic_xml
 from topicflow.sources.lines import read_numbered_lines
 from topicflow.sources.tables import read_table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions.dates import posted_month
-from topicflow.functions.text import WS, char_length, is_blank, label_by_tag, tag_list, word_count, word_tokens
+from topicflow.functions.text import char_length, is_blank, label_by_tag, tag_list, word_count, word_tokens
 from topicflow.functions.urls import url_path
 from topicflow.operators.metrics import auc_from_predictions as _auc_from_predictions
 from topicflow.operators.metrics import auc_from_scores as _auc_from_scores
@@ -203,9 +203,8 @@ def message_length_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("n").alias("mean_tokens"),
         F.min("n").alias("min_tokens"),
         F.max("n").alias("max_tokens"),
-        F.percentile_disc(F.lit(0.5), F.col("n")).cast("long").alias("median_tokens")
-        if hasattr(F, "percentile_disc")
-        else F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY n)").cast("long").alias("median_tokens"),
+        # Lower median: the smallest length whose cumulative share reaches one half.
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY n)").cast("long").alias("median_tokens"),
     )
 
 

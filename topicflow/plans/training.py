@@ -61,7 +61,7 @@ def holdout_metrics(posts: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _fixed(spark: SparkSession, data_dir: str, seed: int = 42):
-    posts = split_posts(labelled_posts(spark, data_dir, DEFAULT_TARGET), POST_KEY, seed).persist()
+    posts = split_posts(labelled_posts(spark, data_dir, DEFAULT_TARGET), POST_KEY, seed)
     inputs = [table_path(data_dir, "topic_lines")]
     model, _info, path = holdout_model(posts, "holdout", inputs, {"target": DEFAULT_TARGET, "seed": seed, **ml.FIXED_PARAMS})
     return posts, model, path
