@@ -72,3 +72,15 @@ def test_export_and_reload_topic_file(spark, tmp_dir):
     rows = {r.id: r for r in jobs.export_topic_file(spark, d, out_dir=tmp_dir + "/xml").collect()}
     assert set(rows) == {"1", "2", "3", "4", "5"}
     assert rows["4"].message == "a b c<b>é</b> 😅 & < >" and rows["1"].category == "foodHealth"
+
+
+def test_duplicate_opening_posts(spark, tmp_dir):
+    rows = ITEMS + [
+        item(6, 3, L.format(9), ["x"], "Posté le 01/01/2016  ", ['Du "riz"', "et ", "du pain"]),
+        item(7, 3, L.format(8), ["y"], "Posté le 01/01/2016  ", ["  "]),
+        item(8, 3, L.format(7), ["y"], "Posté le 01/01/2016  ", ["  "]),
+    ]
+    d = write_tables(spark, tmp_dir, scraped_items=rows)
+    got = sorted((r.link, r.n_links) for r in jobs.duplicate_opening_posts(spark, d).collect())
+    # Items 1 and 6 share a message; the blank messages of 7 and 8 do not count.
+    assert got == [(L.format(1), 2), (L.format(9), 2)]

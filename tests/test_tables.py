@@ -92,3 +92,14 @@ def test_merge_state_matches_items(spark, folder):
     total = items.item_edit_history(spark, folder)
     assert sum(r.versions for r in merged) == spark.read.parquet(os.path.join(folder, "scraped_items.parquet")).count()
     assert total.filter("n_items < 2").count() == 0
+
+
+def test_holdout_roc_curve_integrates_to_auc(spark, folder):
+    auc = training.train_holdout_classifier(spark, folder).first().auc_score
+    pts = sorted((r.fpr, r.tpr) for r in training.holdout_roc_curve(spark, folder).collect())
+    if auc is None:
+        assert pts == []
+        return
+    pts = [(0.0, 0.0)] + pts
+    area = sum((x2 - x1) * (y1 + y2) / 2 for (x1, y1), (x2, y2) in zip(pts, pts[1:]))
+    assert abs(area - auc) < 1e-9

@@ -230,3 +230,22 @@ FROM (
 )
 WHERE rn = 1
 """
+
+
+def duplicate_opening_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic links that share an identical, non-blank cleaned opening post with another link.
+
+    Copies of one post under several links leak between training and hold-out sets.
+    One row per (digest, link): ``digest`` is the SHA-256 of the cleaned message and
+    ``n_links`` the number of distinct fragment-free links holding it. Counting is a
+    partial aggregation, so a message copied very often does not gather in one task.
+    """
+    from topicflow.functions.text import clean_text, is_blank
+
+    topics = items_to_topics(read_table(spark, data_dir, "scraped_items"))
+    posts = topics.select(
+        strip_fragment(F.col("link")).alias("link"), clean_text(F.col("message")).alias("message")
+    ).filter(~is_blank(F.col("message")))
+    pairs = posts.select(F.sha2(F.col("message"), 256).alias("digest"), "link").distinct()
+    counts = pairs.groupBy("digest").agg(F.count(F.lit(1)).alias("n_links")).filter(F.col("n_links") > 1)
+    return pairs.join(counts, "digest").select("digest", "link", "n_links")

@@ -124,8 +124,14 @@ TUNING_ROW = StructType(
 )
 
 
-def tuned(spark: SparkSession, data_dir: str, seed: int = 42, parallelism: int = 4):
-    """(PipelineModel, info) of the cross-validated model over all labelled posts (tuning keyword)."""
+def tuned(spark: SparkSession, data_dir: str, seed: int = 42, parallelism: int | None = None):
+    """(PipelineModel, info) of the cross-validated model over all labelled posts (tuning keyword).
+
+    ``parallelism`` fits run at once (default: the session's parallelism, at most 8, so
+    the cached fold data is held at most 8 times).
+    """
+    if parallelism is None:
+        parallelism = max(1, min(8, spark.sparkContext.defaultParallelism))
     inputs = [table_path(data_dir, "topic_lines")]
     params = {"target": TUNING_TARGET, "seed": seed, "grid": [ml.GRID_FEATURES, ml.GRID_PENALTIES], "iter": ml.TUNING_MAX_ITER}
 
@@ -194,3 +200,17 @@ def score_drift_by_month(spark: SparkSession, data_dir: str, seed: int = 42) ->
         F.avg("p_positive").alias("mean_p"),
         F.avg(F.col("prediction")).alias("predicted_share"),
     )
+
+
+def holdout_roc_curve(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """ROC points of the fixed model's positive-class probability on the hold-out posts.
+
+    One row per distinct probability t: the shares of positive and negative hold-out
+    posts scoring at least t, for choosing a threshold other than 0.5. The trapezoid area
+    under the points equals the hold-out ``auc_score``.
+    """
+    from topicflow.operators.metrics import roc_points
+
+    posts, model, _ = _fixed(spark, data_dir, seed)
+    test = ml.score(model, posts.filter(~F.col("is_train")).select("label", ml.TEXT))
+    return roc_points(test.select("label", F.col("p_positive").alias("score")))
