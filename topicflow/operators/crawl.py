@@ -6,6 +6,7 @@ listing pages -> topic pages, so it is two frontier-to-pages joins rather than a
 
 from __future__ import annotations
 
+import functools
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,10 +143,17 @@ ITEM_COLUMNS = StructType(
 )
 
 
+@functools.lru_cache(maxsize=64)
+def _cached_fields(page: str | None) -> dict:
+    # A pinned topic is fetched again and again with the same body; a small per-worker
+    # cache parses each repeated body once instead of once per fetch.
+    return html_helpers.topic_fields(page)
+
+
 def _item_lists(pages: list) -> dict:
     out = {"has_topic_div": [], "has_date": [], "title": [], "date": [], "message": []}
     for page in pages:
-        f = html_helpers.topic_fields(page)
+        f = _cached_fields(page)
         out["has_topic_div"].append(f["has_topic_div"])
         out["has_date"].append(bool(f["dates"]))
         out["title"].append(f["title"])

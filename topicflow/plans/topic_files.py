@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.dates import posted_month
@@ -12,6 +12,7 @@ from topicflow.operators.metrics import auc_from_predictions as _auc_from_predic
 from topicflow.operators.metrics import auc_from_scores as _auc_from_scores
 from topicflow.operators.metrics import approx_auc_binned as _approx_auc_binned
 from topicflow.operators.metrics import roc_points
+from topicflow.operators.ranking import top_k_per_group
 from topicflow.operators.posts import DEFAULT_TARGET, TUNING_TARGET, prepare_posts, preview
 from topicflow.operators.sequence import assign_ids
 from topicflow.operators.split import fold_of, is_train, require_both_classes
@@ -125,16 +126,12 @@ def tag_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_tags_per_category(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent title tags of each category.
 
-    Counts are aggregated per (category, tag) first; the ranking window then sees one row
-    per distinct tag of a category, not one per post.
+    Counts are aggregated per (category, tag) first, then ranked with the salted
+    two-stage top-k, so the main category's tags are not sorted in one task.
     """
     counts = _exploded_tags(spark, data_dir).groupBy("category", "tag").agg(F.count(F.lit(1)).alias("occurrences"))
-    w = Window.partitionBy("category").orderBy(F.desc("occurrences"), F.asc("tag"))
-    return (
-        counts.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= n)
-        .select("category", "rank", "tag", "occurrences")
-    )
+    ranked = top_k_per_group(counts, ["category"], [F.desc("occurrences"), F.asc("tag")], "tag", n)
+    return ranked.select("category", "rank", "tag", "occurrences")
 
 
 def markup_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,12 +213,8 @@ def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_terms_by_label(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent message tokens per label."""
     counts = _tokens(spark, data_dir).groupBy("label", "token").agg(F.count(F.lit(1)).alias("occurrences"))
-    w = Window.partitionBy("label").orderBy(F.desc("occurrences"), F.asc("token"))
-    return (
-        counts.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= n)
-        .select("label", "rank", "token", "occurrences")
-    )
+    ranked = top_k_per_group(counts, ["label"], [F.desc("occurrences"), F.asc("token")], "token", n)
+    return ranked.select("label", "rank", "token", "occurrences")
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,14 +97,19 @@ def confusion_by_category(spark: SparkSession, data_dir: str, seed: int = 42) ->
     return scored.groupBy("category").agg(*confusion_counts(scored))
 
 
-def classify_messages(model: PipelineModel, messages: DataFrame, id_col: str = "id", clean: bool = False) -> DataFrame:
-    """Score new messages on title + " " + message (uncleaned by default): class probabilities and prediction."""
+def classify_messages(
+    model: PipelineModel, messages: DataFrame, id_col: str = "id", clean: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Score new messages on title + " " + message (uncleaned by default): class probabilities and prediction.
+
+    ``keep`` names extra input columns carried into the result.
+    """
     from topicflow.functions.text import clean_text
 
     title = clean_text(F.col("title")) if clean else F.col("title")
     message = clean_text(F.col("message")) if clean else F.col("message")
     text = messages.withColumn(ml.TEXT, compose_text(title, message, " "))
-    return ml.score(model, text).select(id_col, "p_negative", "p_positive", "prediction")
+    return ml.score(model, text).select(id_col, *keep, "p_negative", "p_positive", "prediction")
 
 
 def fixed_model(spark: SparkSession, data_dir: str, seed: int = 42) -> PipelineModel:
@@ -190,10 +195,8 @@ def score_new_messages(spark: SparkSession, data_dir: str, seed: int = 42, out_d
 def score_drift_by_month(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Monthly (UTC) mean topic probability and predicted on-topic share of incoming messages."""
     model, _info = tuned(spark, data_dir, seed)
-    msgs = new_messages(spark, data_dir)
-    scored = classify_messages(model, msgs.select("msg_id", "title", "message", "sent_at"), id_col="msg_id")
-    # The scored rows keep msg_id; sent_at is joined back from the same deduplicated messages.
-    joined = scored.join(msgs.select("msg_id", "sent_at"), "msg_id")
+    msgs = new_messages(spark, data_dir).select("msg_id", "title", "message", "sent_at")
+    joined = classify_messages(model, msgs, id_col="msg_id", keep=("sent_at",))
     day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("sent_at")) / F.lit(86400000000)).cast("int"))
     return joined.groupBy(F.date_format(day, "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("messages"),
