@@ -7,6 +7,7 @@ listing pages -> topic pages, so it is two frontier-to-pages joins rather than a
 from __future__ import annotations
 
 import functools
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
