@@ -48,3 +48,23 @@ def test_gap_free_ids_skip_records_without_id(spark):
     recs = load_topic_file(lines_df(spark))
     numbered = assign_ids(recs, ["link"], eligible=F.col("has_id"))
     assert [(r.link, r.id) for r in numbered.orderBy("link").collect()] == [("u1", 1), ("u2", None), ("u3", 2)]
+
+
+def test_numbered_topic_files_read_back(spark, tmp_dir):
+    from tests.tables import write_tables
+    from topicflow.plans.topic_files import load_topic_file as load_job
+    from topicflow.plans.topic_files import number_topic_records
+    from topicflow.sources.lines import read_numbered_lines
+
+    rows = [("f1.xml", i + 1, v) for i, v in enumerate(FILE)]
+    d = write_tables(spark, tmp_dir + "/data", topic_lines=rows)
+    got = {r.line_no: (r.old_id, r.id) for r in number_topic_records(spark, d, xml_dir=tmp_dir + "/xml").collect()}
+    assert got == {3: ("", 1), 4: (None, None), 5: ("99", 2)}
+    back = read_numbered_lines(spark, tmp_dir + "/xml/category=food").select(
+        F.col("file_path").alias("file_name"), "line_no", "value"
+    )
+    reloaded = sorted((r.link, r.id, r.has_id) for r in load_topic_file(back).collect())
+    assert reloaded == [("u1", "1", True), ("u2", "", False), ("u3", "2", True)]
+    loaded = load_job(spark, d, quarantine_dir=tmp_dir + "/q")
+    assert loaded.count() == 3
+    assert {r.line_no: r.reason for r in spark.read.parquet(tmp_dir + "/q").collect()} == {7: "blank", 8: "malformed"}

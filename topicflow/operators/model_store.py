@@ -53,4 +53,5 @@ def load_or_fit(
     model, info = fit()
     model.write().overwrite().save(path + "/model")
     spark.createDataFrame([info]).coalesce(1).write.mode("overwrite").json(path + "/info")
-    return model, info, path
+    # Callers always score with the model as saved, the same one later jobs will load.
+    return PipelineModel.load(path + "/model"), info, path

@@ -16,7 +16,8 @@ from topicflow.operators.ranking import top_k_per_group
 from topicflow.operators.posts import DEFAULT_TARGET, TUNING_TARGET, prepare_posts, preview
 from topicflow.operators.sequence import assign_ids
 from topicflow.operators.split import fold_of, is_train, require_both_classes
-from topicflow.session import write_output
+from topicflow.session import fresh_path, write_output
+from topicflow.sources import topic_xml
 from topicflow.sources import topic_lines as tl
 from topicflow.sources.tables import read_table
 
@@ -31,9 +32,18 @@ def labelled_posts(spark: SparkSession, data_dir: str, target: str = DEFAULT_TAR
     return prepare_posts(topic_records(spark, data_dir), target)
 
 
-def load_topic_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic records of all topic files, attributes kept as strings, with the file's category."""
-    return topic_records(spark, data_dir).drop("has_id")
+def load_topic_file(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Topic records of all topic files, attributes kept as strings, with the file's category.
+
+    Lines are parsed once and written; the unparsable ones go to a quarantine table and
+    the records are read from the written parse.
+    """
+    lines = read_table(spark, data_dir, "topic_lines")
+    parsed = write_output(tl.parsed_topic_lines(lines), spark, "parsed_topic_lines", out_dir)
+    write_output(tl.quarantined(parsed), spark, "quarantine_topic_lines", quarantine_dir)
+    return tl.records_from_parsed(parsed, lines).drop("has_id")
 
 
 def quarantine_bad_topic_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,13 +64,23 @@ def prepare_labelled_posts(
     )
 
 
-def number_topic_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Gap-free ids 1..N in (file_name, line_no) order for records that have an id attribute."""
-    records = topic_records(spark, data_dir).select(
-        "file_name", "line_no", F.when(F.col("has_id"), F.col("id")).alias("old_id"), "has_id"
-    )
-    numbered = assign_ids(records, ["file_name", "line_no"], eligible=F.col("has_id")).drop("has_id")
-    return write_output(numbered, spark, "numbered_topics", out_dir)
+def number_topic_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, xml_dir: str | None = None
+) -> DataFrame:
+    """Gap-free ids 1..N in (file_name, line_no) order for records that have an id attribute.
+
+    The numbered records are written as a table and as topic files, one folder of XML
+    documents per category (a record without a number keeps no id attribute).
+    """
+    records = topic_records(spark, data_dir).withColumn("old_id", F.when(F.col("has_id"), F.col("id")))
+    numbered = assign_ids(records.drop("id"), ["file_name", "line_no"], eligible=F.col("has_id")).drop("has_id")
+    table = write_output(numbered, spark, "numbered_topics", out_dir)
+    xml_root = xml_dir or fresh_path(spark, "numbered_topic_files")
+    for row in table.select("category").distinct().collect():
+        part = table.filter(F.col("category").eqNullSafe(F.lit(row["category"])))
+        name = "none" if row["category"] is None else row["category"]
+        topic_xml.write_topic_documents(part, f"{xml_root}/category={name}", row["category"] or "")
+    return table.select("file_name", "line_no", "old_id", "id")
 
 
 def topic_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,22 @@ def parsed_topic_lines(lines: DataFrame) -> DataFrame:
     return with_parsed_element(body, "trimmed")
 
 
+def records_from_parsed(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Topic records from parsed lines (see ``parsed_topic_lines``) with each file's category."""
+    ok = parsed.filter(F.col("ok"))
+    attrs = [F.coalesce(F.col("attr_" + a), F.lit("")).alias(a) for a in ("id", "title", "message", "date", "link")]
+    records = ok.select("file_name", "line_no", *attrs, F.col("attr_id").isNotNull().alias("has_id"))
+    out = records.join(file_categories(lines), "file_name", "left")
+    return out.select("file_name", "line_no", "id", "title", "message", "date", "link", "category", "has_id")
+
+
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that are not one well-formed element: (file_name, line_no, raw, reason)."""
+    bad = parsed.filter(~F.col("ok"))
+    reason = F.when(F.col("trimmed") == F.lit(""), F.lit("blank")).otherwise(F.lit("malformed"))
+    return bad.select("file_name", "line_no", F.col("value").alias("raw"), reason.alias("reason"))
+
+
 def load_topic_file(lines: DataFrame) -> DataFrame:
     """Training load of topic-file lines.
 
@@ -87,15 +103,9 @@ def load_topic_file(lines: DataFrame) -> DataFrame:
     "" (``has_id`` tells a missing id from an empty one). The category of each file is
     a small table (one row per file) joined on file_name.
     """
-    parsed = parsed_topic_lines(lines.select("file_name", "line_no", "value")).filter(F.col("ok"))
-    attrs = [F.coalesce(F.col("attr_" + a), F.lit("")).alias(a) for a in ("id", "title", "message", "date", "link")]
-    records = parsed.select("file_name", "line_no", *attrs, F.col("attr_id").isNotNull().alias("has_id"))
-    out = records.join(file_categories(lines), "file_name", "left")
-    return out.select("file_name", "line_no", "id", "title", "message", "date", "link", "category", "has_id")
+    return records_from_parsed(parsed_topic_lines(lines.select("file_name", "line_no", "value")), lines)
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither envelope nor one parsable element: (file_name, line_no, raw, reason)."""
-    parsed = parsed_topic_lines(lines.select("file_name", "line_no", "value")).filter(~F.col("ok"))
-    reason = F.when(F.col("trimmed") == F.lit(""), F.lit("blank")).otherwise(F.lit("malformed"))
-    return parsed.select("file_name", "line_no", F.col("value").alias("raw"), reason.alias("reason"))
+    return quarantined(parsed_topic_lines(lines.select("file_name", "line_no", "value")))
