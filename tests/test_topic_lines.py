@@ -68,3 +68,12 @@ def test_numbered_topic_files_read_back(spark, tmp_dir):
     loaded = load_job(spark, d, quarantine_dir=tmp_dir + "/q")
     assert loaded.count() == 3
     assert {r.line_no: r.reason for r in spark.read.parquet(tmp_dir + "/q").collect()} == {7: "blank", 8: "malformed"}
+
+
+def test_strict_load_fails_on_bad_line(spark):
+    import pytest
+
+    from topicflow.sources.topic_lines import require_parsable
+
+    with pytest.raises(ValueError, match="f1.xml:7"):
+        require_parsable(lines_df(spark))

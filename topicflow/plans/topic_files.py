@@ -33,16 +33,25 @@ def labelled_posts(spark: SparkSession, data_dir: str, target: str = DEFAULT_TAR
 
 
 def load_topic_file(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    quarantine_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Topic records of all topic files, attributes kept as strings, with the file's category.
 
     Lines are parsed once and written; the unparsable ones go to a quarantine table and
-    the records are read from the written parse.
+    the records are read from the written parse. With ``strict`` the job fails instead
+    when any line is unparsable.
     """
     lines = read_table(spark, data_dir, "topic_lines")
     parsed = write_output(tl.parsed_topic_lines(lines), spark, "parsed_topic_lines", out_dir)
-    write_output(tl.quarantined(parsed), spark, "quarantine_topic_lines", quarantine_dir)
+    bad = write_output(tl.quarantined(parsed), spark, "quarantine_topic_lines", quarantine_dir)
+    if strict:
+        first = bad.orderBy("file_name", "line_no").limit(1).collect()
+        if first:
+            raise ValueError(f"{first[0]['file_name']}:{first[0]['line_no']} is not one well-formed XML element")
     return tl.records_from_parsed(parsed, lines).drop("has_id")
 
 

@@ -95,6 +95,14 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return bad.select("file_name", "line_no", F.col("value").alias("raw"), reason.alias("reason"))
 
 
+def require_parsable(lines: DataFrame) -> None:
+    """Strict load: raise ValueError naming the first line that is neither envelope nor one element."""
+    bad = quarantine_lines(lines).orderBy("file_name", "line_no").limit(1).collect()
+    if bad:
+        r = bad[0]
+        raise ValueError(f"{r['file_name']}:{r['line_no']} is not one well-formed XML element ({r['reason']})")
+
+
 def load_topic_file(lines: DataFrame) -> DataFrame:
     """Training load of topic-file lines.
 
