@@ -16,7 +16,7 @@ from topicflow.operators.model_store import load_or_fit
 from topicflow.operators.posts import DEFAULT_TARGET, TUNING_TARGET
 from topicflow.operators.split import fold_of, is_train, require_both_classes
 from topicflow.plans.topic_files import POST_KEY, labelled_posts
-from topicflow.session import write_output
+from topicflow.session import fresh_path, write_output, write_table
 from topicflow.sources.tables import read_table, table_path
 
 HOLDOUT_COLUMNS = ["n_train", "n_test", "tp", "fp", "tn", "fn", "auc_pred", "auc_score"]
@@ -61,7 +61,10 @@ def holdout_metrics(posts: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _fixed(spark: SparkSession, data_dir: str, seed: int = 42):
-    posts = split_posts(labelled_posts(spark, data_dir, DEFAULT_TARGET), POST_KEY, seed)
+    # The split posts are written once and read back, so the class check, the fit and
+    # the evaluation scan a Parquet table instead of parsing the topic files again.
+    split = split_posts(labelled_posts(spark, data_dir, DEFAULT_TARGET), POST_KEY, seed)
+    posts = write_table(split, fresh_path(spark, "split_posts"))
     inputs = [table_path(data_dir, "topic_lines")]
     model, _info, path = holdout_model(posts, "holdout", inputs, {"target": DEFAULT_TARGET, "seed": seed, **ml.FIXED_PARAMS})
     return posts, model, path
