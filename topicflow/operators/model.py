@@ -6,6 +6,8 @@ score batch or streaming DataFrames alike. Features stay sparse vectors througho
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -49,11 +51,23 @@ def as_text(df: DataFrame, col: str = "message") -> DataFrame:
     return df.withColumn(TEXT, F.coalesce(F.col(col), F.lit("")))
 
 
+# Training rows per partition: each optimiser iteration is one distributed pass, so
+# partitions much smaller than this cost more in task overhead than they save.
+ROWS_PER_PARTITION = 100_000
+
+
+def sized_for_fitting(data: DataFrame, rows: int) -> DataFrame:
+    """``data`` coalesced to about one partition per ``ROWS_PER_PARTITION`` rows (never more than it has)."""
+    want = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    return data.coalesce(want) if want < data.rdd.getNumPartitions() else data
+
+
 def fit_text_classifier(train: DataFrame, num_features: int, reg_param: float, max_iter: int) -> PipelineModel:
     """Fit on ``train`` (columns text, label); the input is persisted for the iterations and released."""
     data = train.select(TEXT, "label").persist()
     try:
-        return text_classifier(num_features, reg_param, max_iter).fit(data)
+        rows = data.count()
+        return text_classifier(num_features, reg_param, max_iter).fit(sized_for_fitting(data, rows))
     finally:
         data.unpersist()
 
@@ -90,6 +104,7 @@ def cross_validate(
     tok = tokenizer()
     words = tok.transform(posts.select(TEXT, "label", "fold")).select("words", "label", "fold").persist()
     try:
+        words_sized = sized_for_fitting(words, words.count())
         htf = HashingTF(inputCol="words", outputCol="features")
         lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, elasticNetParam=0.0)
         grid = ParamGridBuilder().addGrid(htf.numFeatures, list(features)).addGrid(lr.regParam, list(penalties)).build()
@@ -104,7 +119,7 @@ def cross_validate(
             foldCol="fold",
             parallelism=parallelism,
         )
-        cv_model = cv.fit(words)
+        cv_model = cv.fit(words_sized)
     finally:
         words.unpersist()
     metrics = list(cv_model.avgMetrics)
