@@ -120,3 +120,84 @@ def test_incremental_ids_match_brute_force(spark, folder):
                 ids[key] = (top, int(run))
     got = {r.link: (r.id, r.first_run) for r in items.number_new_topics_incremental(spark, folder).collect()}
     assert got == ids
+
+
+def test_corpus_reports_match_brute_force(spark, folder):
+    import datetime
+    import math
+    from collections import Counter
+
+    posts = topic_files.labelled_posts(spark, folder).collect()
+    tag_lists = {(p.file_name, p.line_no): re.findall(r"<([^>]*)>", p.tags) for p in posts}
+    occ = Counter(t for tags in tag_lists.values() for t in tags)
+    holders = Counter(t for tags in tag_lists.values() for t in set(tags))
+    got = {r.tag: (r.occurrences, r.posts) for r in topic_files.tag_frequencies(spark, folder).collect()}
+    assert got == {t: (occ[t], holders[t]) for t in occ}
+
+    per_cat = {}
+    for p in posts:
+        for t in tag_lists[(p.file_name, p.line_no)]:
+            per_cat.setdefault(p.category, Counter())[t] += 1
+    expected_top = {
+        (c, i + 1, t, n)
+        for c, cnt in per_cat.items()
+        for i, (t, n) in enumerate(sorted(cnt.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10])
+    }
+    got_top = {(r.category, r.rank, r.tag, r.occurrences) for r in topic_files.top_tags_per_category(spark, folder).collect()}
+    assert got_top == expected_top
+
+    toks = {(p.file_name, p.line_no): (p.label, [t for t in re.split("[ \t\n\x0b\x0c\r]+", p.message.lower()) if t]) for p in posts}
+    tf, df_, pos = Counter(), Counter(), Counter()
+    for label, ts in toks.values():
+        tf.update(ts)
+        df_.update(set(ts))
+        if label == 1.0:
+            pos.update(set(ts))
+    got_terms = {r.token: (r.df, r.tf, r.pos_df) for r in topic_files.term_document_frequency(spark, folder).collect()}
+    assert got_terms == {t: (df_[t], tf[t], pos[t]) for t in tf}
+
+    for r in topic_files.message_length_by_label(spark, folder).collect():
+        lengths = sorted(len(ts) for label, ts in toks.values() if label == r.label)
+        assert (r.posts, r.total_tokens, r.min_tokens, r.max_tokens) == (len(lengths), sum(lengths), lengths[0], lengths[-1])
+        assert r.median_tokens == lengths[math.ceil(len(lengths) / 2) - 1]
+        assert abs(r.mean_tokens - sum(lengths) / len(lengths)) < 1e-9
+
+    def month(date):
+        m = re.match(r"^Posté le ([0-9]{2})/([0-9]{2})/([0-9]{4})", date)
+        if not m:
+            return None
+        try:
+            return datetime.date(int(m.group(3)), int(m.group(2)), int(m.group(1))).strftime("%Y-%m")
+        except ValueError:
+            return None
+
+    months = Counter(month(p.date) for p in posts)
+    positives = Counter(month(p.date) for p in posts if p.label == 1.0)
+    got_months = {r.month: (r.posts, r.positives) for r in topic_files.posts_per_month(spark, folder).collect()}
+    assert got_months == {m: (n, positives[m]) for m, n in months.items()}
+
+    sweep = {r.target: r.positives for r in topic_files.keyword_label_sweep(spark, folder).collect()}
+    assert sweep == {t: sum(t in p.tags for p in posts) for t in ("Alimentation", "alimentation", "alimentaire")}
+
+
+def test_id_anomalies_match_brute_force(spark, folder):
+    from collections import Counter
+
+    recs = topic_files.topic_records(spark, folder).collect()
+    digits = lambda s: re.fullmatch(r"0|[1-9][0-9]*", s) is not None
+    held = Counter((r.file_name, r.id) for r in recs if r.has_id and digits(r.id))
+    expected = {}
+    for r in recs:
+        if not r.has_id:
+            kind = "missing"
+        elif r.id == "":
+            kind = "empty"
+        elif not digits(r.id):
+            kind = "not_numeric"
+        elif held[(r.file_name, r.id)] > 1:
+            kind = "repeated"
+        else:
+            continue
+        expected[(r.file_name, r.line_no)] = (r.id if r.has_id else None, kind)
+    got = {(r.file_name, r.line_no): (r.id, r.problem) for r in topic_files.topic_id_anomalies(spark, folder).collect()}
+    assert got == expected
