@@ -71,3 +71,27 @@ def test_fetch_status_counts(spark, tmp_dir):
         (ts(2), 404): (0, 1),
         (ts(3), 200): (1, 0),
     }
+
+
+def test_stream_scores_equal_batch_scores(spark, data_root, tmp_dir):
+    import os
+
+    from topicflow.plans import training
+
+    folder = os.path.join(data_root, "sf0.001")
+    msgs = spark.read.parquet(os.path.join(folder, "incoming_messages.parquet")).orderBy("received_at").collect()
+    src, out, chk = tmp_dir + "/src", tmp_dir + "/out", tmp_dir + "/chk"
+    half = len(msgs) // 2
+    # Copies of one message arrive together, so the cut falls between two msg_ids.
+    while 0 < half < len(msgs) and msgs[half].msg_id == msgs[half - 1].msg_id:
+        half += 1
+    arrive(spark, src, "incoming_messages", [tuple(r) for r in msgs[:half]], 0)
+    jobs.score_messages_stream(spark, folder, source=src, out_dir=out, checkpoint_dir=chk)
+    arrive(spark, src, "incoming_messages", [tuple(r) for r in msgs[half:]], 1)
+    streamed = {r.msg_id: r for r in jobs.score_messages_stream(spark, folder, source=src, out_dir=out, checkpoint_dir=chk).collect()}
+    batch = {r.msg_id: r for r in training.score_new_messages(spark, folder).collect()}
+    assert set(streamed) == set(batch) and len(streamed) == len({r.msg_id for r in msgs})
+    for k, b in batch.items():
+        s = streamed[k]
+        assert abs(s.p_positive - b.p_positive) < 1e-9 and s.prediction == b.prediction
+        assert abs(s.p_negative + s.p_positive - 1) < 1e-9
