@@ -102,7 +102,8 @@ def approx_auc_binned(
     error is at most half the share of pairs that share a group. The per-group table has
     at most ``max_bins`` rows, so the final ordered sum runs on a bounded table.
     """
-    scored = df.select(F.col(score).cast("double").alias("_score"), F.col(label).alias("_label"))
+    # Two narrow columns, kept for the quantile pass and the binning pass.
+    scored = df.select(F.col(score).cast("double").alias("_score"), F.col(label).alias("_label")).persist()
     disc = QuantileDiscretizer(
         numBuckets=max_bins, inputCol="_score", outputCol="_bin", relativeError=relative_error, handleInvalid="keep"
     )
@@ -118,4 +119,6 @@ def approx_auc_binned(
         F.sum("n").alias("tot_n"),
     )
     auc = F.when((F.col("tot_p") > 0) & (F.col("tot_n") > 0), F.col("w") / (F.col("tot_p") * F.col("tot_n")))
-    return agg.select(auc.cast("double").alias("auc"))
+    value = agg.select(auc.cast("double").alias("auc")).first()["auc"]
+    scored.unpersist()
+    return df.sparkSession.createDataFrame([(value,)], "auc double")

@@ -10,6 +10,7 @@ partitions, so broadcasting it is safe at any data size.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,10 +39,16 @@ def running_sum(
     each row belongs to is fixed for both the local sums and the offsets.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = df.repartitionByRange(_partitions(df, num_partitions), *order).withColumn(
-        _PART, F.spark_partition_id()
-    )
-    ranged = reliable_checkpoint(ranged)
+    # Range partitioning samples its input in a job of its own before the shuffle; the
+    # input is kept for that one reuse and released once the ranged rows are saved.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = source.repartitionByRange(_partitions(df, num_partitions), *order).withColumn(
+            _PART, F.spark_partition_id()
+        )
+        ranged = reliable_checkpoint(ranged)
+    finally:
+        source.unpersist()
     local_window = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged
     for v in value_cols:

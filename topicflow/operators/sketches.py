@@ -29,17 +29,23 @@ def _reduce(counts: dict, k: int) -> dict:
 def _summaries(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
+        seen = 0
         for batch in batches:
-            for token, c in batch["token"].value_counts().items():
+            tokens = batch["token"].dropna()
+            seen += len(tokens)
+            for token, c in tokens.value_counts().items():
                 counts[token] = counts.get(token, 0) + int(c)
             counts = _reduce(counts, k)
-        yield pd.DataFrame({"token": list(counts.keys()), "count": pd.Series(list(counts.values()), dtype="int64")})
+        # The partition's token count travels as the row with a null token.
+        keys = list(counts.keys()) + [None]
+        values = list(counts.values()) + [seen]
+        yield pd.DataFrame({"token": keys, "count": pd.Series(values, dtype="int64")})
 
     return run
 
 
 def misra_gries(tokens: DataFrame, k: int = 10000) -> DataFrame:
-    """(token, est): merged summaries of the ``token`` column; est <= true count <= est + N/(k+1)."""
+    """(token, est) merged summaries; est <= true count <= est + N/(k+1). The null token's est is N."""
     ship_package(SparkSession.active())
     partial = tokens.select("token").mapInPandas(_summaries(k), "token string, count long")
     return partial.groupBy("token").agg(F.sum("count").alias("est"))
@@ -49,8 +55,15 @@ def heavy_hitters(tokens: DataFrame, max_rows: int = 50, min_share: float = 0.00
     """At most ``max_rows`` tokens with estimated counts, each estimate at least ``min_share`` of all tokens.
 
     With ``k`` = 10,000 the estimates are within N/10,001 of the truth, so every token
-    above N/50 is kept and none below N/1000 appears.
+    above N/50 is kept and none below N/1000 appears. The tokens are read once: the
+    merged summaries (at most k per partition) are kept, and N comes from them.
     """
-    total = tokens.agg(F.count(F.lit(1))).first()[0]
-    est = misra_gries(tokens, k).filter(F.col("est") >= F.lit(min_share * total))
-    return est.orderBy(F.desc("est"), F.asc("token")).limit(max_rows)
+    merged = misra_gries(tokens, k).persist()
+    try:
+        total = merged.filter(F.col("token").isNull()).select("est").first()
+        n = total["est"] if total else 0
+        est = merged.filter(F.col("token").isNotNull() & (F.col("est") >= F.lit(min_share * n)))
+        rows = est.orderBy(F.desc("est"), F.asc("token")).limit(max_rows).collect()
+    finally:
+        merged.unpersist()
+    return tokens.sparkSession.createDataFrame(rows, "token string, est long")
