@@ -11,3 +11,5 @@ def test_cli_lists_jobs_and_runs_one(spark, data_root, tmp_dir):
     assert spark.read.parquet(out).count() >= 1
 def test_cli_skips_non_table_helpers():
     assert "fixed_model" not in cli.job_functions() and "tuned" not in cli.job_functions()
+def test_cli_skips_helpers_needing_more_arguments():
+    assert "read_stream" not in cli.job_functions()

@@ -31,7 +31,9 @@ def job_functions() -> dict:
                 continue
             sig = inspect.signature(fn)
             returns_table = sig.return_annotation in ("DataFrame", DataFrame)
-            if list(sig.parameters)[:2] == ["spark", "data_dir"] and returns_table:
+            params = list(sig.parameters.values())
+            defaulted = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "data_dir"] and returns_table and defaulted:
                 found[name] = fn
     return found
 
