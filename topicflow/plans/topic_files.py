@@ -73,6 +73,10 @@ def prepare_labelled_posts(
     )
 
 
+# Topic files get one folder per forum category; a forum has a handful of sections.
+MAX_XML_CATEGORIES = 1000
+
+
 def number_topic_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, xml_dir: str | None = None
 ) -> DataFrame:
@@ -85,7 +89,10 @@ def number_topic_records(
     numbered = assign_ids(records.drop("id"), ["file_name", "line_no"], eligible=F.col("has_id")).drop("has_id")
     table = write_output(numbered, spark, "numbered_topics", out_dir)
     xml_root = xml_dir or fresh_path(spark, "numbered_topic_files")
-    for row in table.select("category").distinct().collect():
+    categories = table.select("category").distinct().limit(MAX_XML_CATEGORIES + 1).collect()
+    if len(categories) > MAX_XML_CATEGORIES:
+        raise ValueError(f"more than {MAX_XML_CATEGORIES} categories; topic files are written one folder per category")
+    for row in categories:
         part = table.filter(F.col("category").eqNullSafe(F.lit(row["category"])))
         name = "none" if row["category"] is None else row["category"]
         topic_xml.write_topic_documents(part, f"{xml_root}/category={name}", row["category"] or "")
