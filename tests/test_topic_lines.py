@@ -77,3 +77,24 @@ def test_strict_load_fails_on_bad_line(spark):
 
     with pytest.raises(ValueError, match="f1.xml:7"):
         require_parsable(lines_df(spark))
+
+
+def test_numbered_lines_across_file_blocks(spark, tmp_dir):
+    from topicflow.sources.lines import read_numbered_lines
+
+    lines = [f"line {i} " + "x" * (i % 37) for i in range(1, 3001)]
+    with open(f"{tmp_dir}/big.txt", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    with open(f"{tmp_dir}/small.txt", "w") as f:
+        f.write("a\nb\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_numbered_lines(spark, tmp_dir)
+        assert df.rdd.getNumPartitions() > 5
+        got = {(r.file_name, r.line_no): r.value for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = {("big.txt", i + 1): v for i, v in enumerate(lines)}
+    expected.update({("small.txt", 1): "a", ("small.txt", 2): "b"})
+    assert got == expected
