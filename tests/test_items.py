@@ -84,3 +84,14 @@ def test_duplicate_opening_posts(spark, tmp_dir):
     got = sorted((r.link, r.n_links) for r in jobs.duplicate_opening_posts(spark, d).collect())
     # Items 1 and 6 share a message; the blank messages of 7 and 8 do not count.
     assert got == [(L.format(1), 2), (L.format(9), 2)]
+
+
+def test_merge_resumes_after_a_stop(spark, tmp_dir):
+    full = write_tables(spark, tmp_dir + "/full", scraped_items=ITEMS)
+    first = write_tables(spark, tmp_dir + "/first", scraped_items=[r for r in ITEMS if r[1] == 1])
+    table = tmp_dir + "/topics"
+    # The first job stops after run 1; the next one finds run 1 committed and applies the rest.
+    jobs.merge_rescraped_items(spark, first, table_dir=table)
+    resumed = sorted(map(tuple, jobs.merge_rescraped_items(spark, full, table_dir=table).collect()))
+    fresh = sorted(map(tuple, jobs.merge_rescraped_items(spark, full, table_dir=tmp_dir + "/fresh").collect()))
+    assert resumed == fresh
