@@ -3,6 +3,7 @@ import datetime as dt
 from topicflow.operators.normalize import items_to_topics
 from topicflow.plans import items as jobs
 from topicflow.sources import feeds
+from topicflow.sources.tables import SCRAPED_ITEMS
 from tests.tables import write_tables
 
 L = "http://forum.example.org/food/t{}.htm"
@@ -23,7 +24,7 @@ SEEDS = [(1, "food", "food", "http://forum.example.org/food/liste_sujet-1.htm",
 
 
 def test_normalisation(spark):
-    df = spark.createDataFrame(ITEMS, "item_seq long, crawl_run int, scraped_at timestamp, link string, title array<string>, date string, message array<string>")
+    df = spark.createDataFrame(ITEMS, SCRAPED_ITEMS)
     got = {r.item_seq: r for r in items_to_topics(df).collect()}
     assert got[1].message == "Du rizet du pain" and got[1].date == "Posté le 02/03/2016" and got[1].id == ""
     assert got[3].title == "" and got[3].message == "" and got[3].date == "Posté le 31/02/2016 "
@@ -32,7 +33,7 @@ def test_normalisation(spark):
 
 
 def test_feed_round_trip_is_exact(spark, tmp_dir):
-    df = spark.createDataFrame(ITEMS, "item_seq long, crawl_run int, scraped_at timestamp, link string, title array<string>, date string, message array<string>")
+    df = spark.createDataFrame(ITEMS, SCRAPED_ITEMS)
     feeds.write_item_feed(df, tmp_dir + "/feed")
     back = {r.item_seq: (r.link, r.title, r.date, r.message) for r in feeds.read_item_feed(spark, tmp_dir + "/feed").collect()}
     assert back == {r[0]: (r[3], r[4], r[5], r[6]) for r in ITEMS}

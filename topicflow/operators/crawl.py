@@ -31,6 +31,7 @@ LINK = StructType(
 )
 LINKS = ArrayType(LINK)
 
+
 def _links_batch(urls: pd.Series, pages: pd.Series) -> pd.Series:
     return pd.Series(
         [
