@@ -101,3 +101,20 @@ def test_crawl_end_to_end(spark, tmp_dir):
     assert latest[f"{HOST}/food/sujet_1_1.htm"] == (4, 3)
     top = crawl.top_fetched_urls(spark, d, n=1).first()
     assert (top.rank, top.url, top.fetches) == (1, f"{HOST}/food/sujet_1_1.htm", 3)
+
+
+def test_parser_recovers_common_breakage():
+    # Invented broken markup: unclosed inner divs, upper-case tags, single quotes, repeated attributes.
+    page = (
+        "<DIV ID='topic'><TABLE CLASS='main'><TR><TD><H3>Titre &amp; co</H3></TD></TR></TABLE>"
+        "<table class='messagetable' class='other'><tr><td><span class=topic_posted>Posté le 01/02/2016  </span>"
+        "<div class='post_content'><div>un<div>deux</div>trois<p>quatre</td></tr></table>"
+        "<table class='messagetable'><tr><td><div class='post_content'><div>reply</div></div></td></tr></table>"
+    )
+    f = topic_fields(page)
+    assert f["title"] == ["Titre & co"]
+    assert f["dates"] == ["Posté le 01/02/2016  "]
+    # "quatre" sits in a paragraph, not directly in a div; the reply table is not the first one.
+    assert f["message"] == ["un", "deux", "trois"]
+    links = page_links("http://h.example/a/b.htm", "<a class='cCatTopic' href='x.htm?a=1&amp;b=2#top'>x</a><a href='y'>y</a>")
+    assert links == [(1, "x.htm?a=1&b=2#top", "http://h.example/a/x.htm?a=1&b=2#top")]

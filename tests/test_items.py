@@ -96,3 +96,10 @@ def test_merge_resumes_after_a_stop(spark, tmp_dir):
     resumed = sorted(map(tuple, jobs.merge_rescraped_items(spark, full, table_dir=table).collect()))
     fresh = sorted(map(tuple, jobs.merge_rescraped_items(spark, full, table_dir=tmp_dir + "/fresh").collect()))
     assert resumed == fresh
+
+
+def test_null_text_nodes_count_as_empty(spark, tmp_dir):
+    rows = [item(9, 1, L.format(9), [None, "  "], "Posté le 01/01/2016  ", [None])]
+    d = write_tables(spark, tmp_dir, scraped_items=rows, crawl_seeds=SEEDS)
+    got = {r.item_seq: r.violations for r in jobs.validate_item_feed(spark, d).collect()}
+    assert got == {9: ["empty_title", "empty_message"]}

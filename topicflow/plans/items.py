@@ -61,7 +61,10 @@ def allowed_domain_test(spark: SparkSession, data_dir: str, host) -> F.Column |
 
 
 def _validation_rules(spark: SparkSession, data_dir: str) -> list[tuple[str, F.Column]]:
-    has_text = lambda c: F.exists(F.coalesce(F.col(c), F.array()), lambda x: x.rlike("[^ \\t\\n\\x0B\\f\\r]"))
+    has_text = lambda c: F.coalesce(
+        F.exists(F.coalesce(F.col(c), F.array()), lambda x: F.coalesce(x, F.lit("")).rlike("[^ \\t\\n\\x0B\\f\\r]")),
+        F.lit(False),
+    )
     host = F.lower(url_host(F.col("link")))
     allowed = allowed_domain_test(spark, data_dir, host)
     return [
