@@ -77,24 +77,24 @@ def _validation_rules(spark: SparkSession, data_dir: str) -> list[tuple[str, F.C
     ]
 
 
-def validate_item_feed(
-    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None, passed_dir: str | None = None
-) -> DataFrame:
+def validate_item_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Items breaking at least one feed rule, with the broken rule names in rule order.
 
-    Failing items are written to a quarantine table and the others to a table of items
-    that pass on to normalisation. Returns the quarantined (item_seq, link, violations).
+    The items are checked once and written as one table partitioned by outcome:
+    ``outcome=quarantine`` holds the failing items with their violations and
+    ``outcome=passed`` the items that go on to normalisation. Returns the quarantined
+    (item_seq, link, violations).
     """
     items = read_table(spark, data_dir, "scraped_items")
     rules = _validation_rules(spark, data_dir)
     broken = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull()
     )
-    checked = items.withColumn("violations", broken)
-    failing = checked.filter(F.size("violations") > 0).select("item_seq", "link", "violations")
-    passing = checked.filter(F.size("violations") == 0).drop("violations")
-    write_output(passing, spark, "items_passed", passed_dir)
-    return write_output(failing, spark, "items_quarantine", quarantine_dir)
+    checked = items.withColumn("violations", broken).withColumn(
+        "outcome", F.when(F.size("violations") > 0, F.lit("quarantine")).otherwise(F.lit("passed"))
+    )
+    table = write_output(checked, spark, "validated_items", out_dir, partition_by=["outcome"])
+    return table.filter(F.col("outcome") == "quarantine").select("item_seq", "link", "violations")
 
 
 MERGED_TOPIC = StructType(
