@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions.dates import posted_date
-from topicflow.functions.urls import page_kind, strip_fragment, url_host
+from topicflow.functions.urls import in_domain, page_kind, strip_fragment, url_host
 from topicflow.operators import crawl as ops
 from topicflow.plans.items import allowed_domain_test
 from topicflow.session import write_output
@@ -108,23 +108,23 @@ def orphan_topic_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per crawled listing page: topic anchors, anchors in domain, distinct in-domain topics."""
+    """Per crawled listing page: topic anchors, anchors in domain, distinct in-domain topics.
+
+    One pass: ``explode_outer`` keeps a page without anchors as a single null anchor, so
+    one aggregation per page gives all counts without joining the pages back.
+    """
     listing = _listing_pages(spark, data_dir)
-    anchors = ops.listing_anchors(listing)
-    per_page = anchors.groupBy("src_url").agg(
-        F.count(F.lit(1)).alias("anchors"),
-        F.count_if(F.col("in_domain")).alias("in_domain"),
-        F.count_distinct(F.when(F.col("in_domain"), strip_fragment(F.col("link_url")))).alias("distinct_topics"),
+    anchors = listing.select(
+        "url", "seed_id", "page_no", "allowed_domain",
+        F.explode_outer(ops.page_links(F.col("url"), F.col("html"))).alias("a"),
+    )
+    inside = F.col("a").isNotNull() & F.coalesce(
+        in_domain(url_host(F.col("a.url")), F.col("allowed_domain")), F.lit(False)
     )
-    pages = listing.select("url", "seed_id", "page_no")
-    out = pages.join(per_page, pages["url"] == per_page["src_url"], "left").drop("src_url")
-    return out.select(
-        "url",
-        "seed_id",
-        "page_no",
-        F.coalesce(F.col("anchors"), F.lit(0)).alias("anchors"),
-        F.coalesce(F.col("in_domain"), F.lit(0)).alias("in_domain"),
-        F.coalesce(F.col("distinct_topics"), F.lit(0)).alias("distinct_topics"),
+    return anchors.groupBy("url", "seed_id", "page_no").agg(
+        F.count("a").alias("anchors"),
+        F.count_if(inside).alias("in_domain"),
+        F.count_distinct(F.when(inside, strip_fragment(F.col("a.url")))).alias("distinct_topics"),
     )
 
 
