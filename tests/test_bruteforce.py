@@ -2,7 +2,6 @@
 
 import os
 import re
-from urllib.parse import urljoin
 
 import pandas as pd
 import pytest
