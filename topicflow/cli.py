@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --py-files topicflow.zip -m topicflow.cli JOB DATA_DIR OUT_DIR [--format parquet]
-    python -m topicflow.cli JOB DATA_DIR OUT_DIR
+    python -m topicflow.cli JOB DATA_DIR OUT_DIR [--format parquet]
+    spark-submit --py-files topicflow.zip topicflow/cli.py JOB DATA_DIR OUT_DIR
 
 JOB is the name of a job function in ``topicflow.plans`` or ``topicflow.streaming.jobs``
 (for example ``prepare_labelled_posts``, ``crawl_forum_topics``, ``tune_topic_classifier``).

@@ -77,8 +77,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``topicflow`` importable by Python workers (once per application).
 
     The Arrow-batched UDFs of this package run code from ``topicflow`` on the executors.
-    When the application was not started with the package on its Python path, a zip of
-    it is added with ``addPyFile``, which Spark copies to every executor.
+    When the package was not itself loaded from an archive given with ``--py-files``, a
+    zip of it (under a name of its own) is added with ``addPyFile``, which Spark copies to
+    every executor.
     """
     import os
     import zipfile
@@ -88,8 +89,12 @@ def ship_package(spark: SparkSession) -> None:
     if app in _shipped:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    if not os.path.isdir(pkg_dir):
+        # Imported from an archive given with --py-files: the executors already have it.
+        _shipped.add(app)
+        return
     zip_dir = tempfile.mkdtemp(prefix="topicflow-pkg-")
-    zip_path = os.path.join(zip_dir, "topicflow.zip")
+    zip_path = os.path.join(zip_dir, f"topicflow-{uuid.uuid4().hex[:8]}.zip")
     with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             for f in files:
