@@ -118,3 +118,10 @@ def test_parser_recovers_common_breakage():
     assert f["message"] == ["un", "deux", "trois"]
     links = page_links("http://h.example/a/b.htm", "<a class='cCatTopic' href='x.htm?a=1&amp;b=2#top'>x</a><a href='y'>y</a>")
     assert links == [(1, "x.htm?a=1&b=2#top", "http://h.example/a/x.htm?a=1&b=2#top")]
+
+
+def test_references_without_semicolon_stay_text():
+    cut = TOPIC[: TOPIC.index("du pain")] + "du pain &lt;b&gt"
+    assert topic_fields(cut)["message"][-1] == "du pain <b&gt"
+    links = page_links("http://h.example/a/b.htm", "<a class='cCatTopic' href='x?a=1&copy=2&amp;c=3'>x</a>")
+    assert links[0][1] == "x?a=1&copy=2&c=3"

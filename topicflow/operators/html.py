@@ -38,6 +38,10 @@ TOPIC_LINK_CLASS = "cCatTopic"
 
 _TRUNCATED_TAG = re.compile(r"<[A-Za-z/!?][^>]*\Z")
 
+# A named reference without its closing ";" (for example "&gt" where a body was cut, or
+# "&copy=2" in a query string) is text, not an entity; its "&" is escaped before parsing.
+_OPEN_NAMED_REF = re.compile(r"&(?=[A-Za-z][A-Za-z0-9]*(?![A-Za-z0-9;]))")
+
 
 class _Element:
     __slots__ = ("tag", "attrs", "in_topic", "in_main", "title_h3", "first_mt", "date_span", "in_post", "msg_div", "mt_children")
@@ -135,7 +139,7 @@ class _PageParser(HTMLParser):
                 return
 
     def finish(self, html: str):
-        self.feed(_TRUNCATED_TAG.sub("", html))
+        self.feed(_OPEN_NAMED_REF.sub("&amp;", _TRUNCATED_TAG.sub("", html)))
         self.close()
         self._flush()
 
