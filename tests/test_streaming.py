@@ -95,3 +95,19 @@ def test_stream_scores_equal_batch_scores(spark, data_root, tmp_dir):
         s = streamed[k]
         assert abs(s.p_positive - b.p_positive) < 1e-9 and s.prediction == b.prediction
         assert abs(s.p_negative + s.p_positive - 1) < 1e-9
+
+
+def test_hourly_counts_survive_restart(spark, tmp_dir):
+    src, out, chk = tmp_dir + "/pages", tmp_dir + "/out", tmp_dir + "/chk"
+    ordered = sorted(PAGES, key=lambda r: r[3])
+    arrive(spark, src, "fetched_pages", ordered[:3], 0)
+    jobs.fetch_status_counts_stream(spark, "", source=src, out_dir=out, checkpoint_dir=chk)
+    arrive(spark, src, "fetched_pages", ordered[3:], 1)
+    again = jobs.fetch_status_counts_stream(spark, "", source=src, out_dir=out, checkpoint_dir=chk)
+    got = {(r.window_start, r.http_status): (r.on_time, r.late) for r in again.collect()}
+    assert got == {
+        (ts(1), 200): (1, 2),
+        (ts(2), 200): (1, 0),
+        (ts(2), 404): (0, 1),
+        (ts(3), 200): (1, 0),
+    }
