@@ -125,3 +125,21 @@ def test_references_without_semicolon_stay_text():
     assert topic_fields(cut)["message"][-1] == "du pain <b&gt"
     links = page_links("http://h.example/a/b.htm", "<a class='cCatTopic' href='x?a=1&copy=2&amp;c=3'>x</a>")
     assert links[0][1] == "x?a=1&copy=2&c=3"
+
+
+def test_other_site_layout_and_pagination(spark):
+    from topicflow.operators.crawl import expand_pagination
+    from topicflow.operators.html import Layout
+
+    # Invented markup of another forum with its own ids and classes.
+    layout = Layout(link_class="t", topic_id="thread", main_class="head", message_table_class="msg", date_class="when", post_class="body")
+    page = (
+        '<div id="thread"><table class="head"><tr><td><h3>Titre</h3></td></tr></table>'
+        '<table class="msg"><tr><td><span class="when">le 01/02/2016</span><div class="body"><div>texte</div></div></td></tr></table></div>'
+    )
+    assert topic_fields(page, layout) == {"has_topic_div": True, "title": ["Titre"], "dates": ["le 01/02/2016"], "message": ["texte"]}
+    assert topic_fields(page)["dates"] == []
+    assert [u for _, _, u in page_links("http://h.example/f/", '<a class="t" href="p1.html">x</a>', layout)] == ["http://h.example/f/p1.html"]
+    seeds = spark.createDataFrame([(1, "c", "s", "http://h.example/f/page1.html", "h.example", 4)], "seed_id long, category string, section string, seed_url string, allowed_domain string, last_page int")
+    urls = sorted(r.url for r in expand_pagination(seeds, first=2, pattern="page[0-9]+\\.html$", prefix="page", suffix=".html", include_seed=False).collect())
+    assert urls == [f"http://h.example/f/page{n}.html" for n in (2, 3, 4)]

@@ -32,22 +32,22 @@ LINK = StructType(
 LINKS = ArrayType(LINK)
 
 
-def _links_batch(urls: pd.Series, pages: pd.Series) -> pd.Series:
-    return pd.Series(
-        [
-            [{"pos": p, "href": h, "url": u} for p, h, u in html_helpers.page_links(url, page)]
-            for url, page in zip(urls, pages)
-        ]
-    )
-
+def _links_udf(layout: html_helpers.Layout):
+    def batch(urls: pd.Series, pages: pd.Series) -> pd.Series:
+        return pd.Series(
+            [
+                [{"pos": p, "href": h, "url": u} for p, h, u in html_helpers.page_links(url, page, layout)]
+                for url, page in zip(urls, pages)
+            ]
+        )
 
-_links_udf = pandas_udf(_links_batch, LINKS)
+    return pandas_udf(batch, LINKS)
 
 
-def page_links(url: Column, html: Column) -> Column:
+def page_links(url: Column, html: Column, layout: html_helpers.Layout = html_helpers.DEFAULT_LAYOUT) -> Column:
     """array<struct<pos, href, url>>: topic anchors of a page, resolved against ``url`` (RFC 3986)."""
     ship_package(SparkSession.active())
-    return _links_udf(url, html)
+    return _links_udf(layout)(url, html)
 
 
 def successful_fetches(pages: DataFrame) -> DataFrame:
@@ -67,25 +67,41 @@ def latest_per_url(fetches: DataFrame, keep: list[str]) -> DataFrame:
     return fetches.groupBy("page_url").agg(best.alias("b")).select("page_url", *[F.col("b." + k).alias(k) for k in keep])
 
 
-def expand_pagination(seeds: DataFrame, first: int = 3) -> DataFrame:
-    """Listing URLs per seed: the seed URL plus pages ``first``..last_page of its pattern.
+# Page-number part at the end of a listing URL, and its replacement with page n.
+LISTING_PATTERN = "liste_sujet-[0-9]+\\.htm$"
+LISTING_PREFIX, LISTING_SUFFIX = "liste_sujet-", ".htm"
+
+
+def expand_pagination(
+    seeds: DataFrame,
+    first: int = 3,
+    last: str = "last_page",
+    pattern: str = LISTING_PATTERN,
+    prefix: str = LISTING_PREFIX,
+    suffix: str = LISTING_SUFFIX,
+    include_seed: bool = True,
+) -> DataFrame:
+    """Listing URLs per seed: the seed URL plus pages ``first``..``last`` (a column) of its pattern.
 
-    Page 2 is not produced (the crawl skips it), and no pages are added when
-    last_page < first. A seed URL without the pattern yields only itself.
+    The end of the seed URL matching ``pattern`` is replaced by prefix + n + suffix. With
+    the default ``first`` page 2 is not produced (the crawl skips it), no pages are added
+    when last < first, and a seed URL without the pattern yields only itself.
     Columns: seed_id, category, allowed_domain, url, page_no.
     """
-    pages = F.when(F.col("last_page") >= first, F.sequence(F.lit(first), F.col("last_page"))).otherwise(
+    pages = F.when(F.col(last) >= first, F.sequence(F.lit(first), F.col(last))).otherwise(
         F.array().cast("array<int>")
     )
     expanded = seeds.select(
         "seed_id", "category", "allowed_domain", "seed_url", F.explode_outer(pages).alias("n")
     )
     rewritten = F.regexp_replace(
-        F.col("seed_url"), "liste_sujet-[0-9]+\\.htm$", F.concat(F.lit("liste_sujet-"), F.col("n").cast("string"), F.lit(".htm"))
+        F.col("seed_url"), pattern, F.concat(F.lit(prefix), F.col("n").cast("string"), F.lit(suffix))
     )
     paged = expanded.filter(F.col("n").isNotNull()).select("seed_id", "category", "allowed_domain", rewritten.alias("url"))
-    firsts = seeds.select("seed_id", "category", "allowed_domain", F.col("seed_url").alias("url"))
-    listing = firsts.unionByName(paged)
+    listing = paged
+    if include_seed:
+        firsts = seeds.select("seed_id", "category", "allowed_domain", F.col("seed_url").alias("url"))
+        listing = firsts.unionByName(paged)
     # One row per listing URL; a URL shared by seeds belongs to the smallest seed_id.
     best = F.min_by(F.struct("seed_id", "category", "allowed_domain"), F.col("seed_id"))
     return listing.groupBy("url").agg(best.alias("s")).select(
@@ -105,11 +121,11 @@ def stored_pages_for(frontier: DataFrame, fetches: DataFrame, url_col: str = "ur
     return frontier.join(latest, frontier[url_col] == latest["page_url"], "inner").drop("page_url")
 
 
-def listing_anchors(listing_pages: DataFrame) -> DataFrame:
+def listing_anchors(listing_pages: DataFrame, layout: html_helpers.Layout = html_helpers.DEFAULT_LAYOUT) -> DataFrame:
     """One row per topic anchor of each stored listing page: + pos, href, link_url (resolved), in_domain."""
     exploded = listing_pages.select(
         "seed_id", "page_no", "allowed_domain", F.col("url").alias("src_url"),
-        F.explode(page_links(F.col("url"), F.col("html"))).alias("a"),
+        F.explode(page_links(F.col("url"), F.col("html"), layout)).alias("a"),
     )
     return exploded.select(
         "seed_id",
@@ -146,16 +162,16 @@ ITEM_COLUMNS = StructType(
 
 
 @functools.lru_cache(maxsize=64)
-def _cached_fields(page: str | None) -> dict:
+def _cached_fields(page: str | None, layout: html_helpers.Layout) -> dict:
     # A pinned topic is fetched again and again with the same body; a small per-worker
     # cache parses each repeated body once instead of once per fetch.
-    return html_helpers.topic_fields(page)
+    return html_helpers.topic_fields(page, layout)
 
 
-def _item_lists(pages: list) -> dict:
+def _item_lists(pages: list, layout: html_helpers.Layout = html_helpers.DEFAULT_LAYOUT) -> dict:
     out = {"has_topic_div": [], "has_date": [], "title": [], "date": [], "message": []}
     for page in pages:
-        f = _cached_fields(page)
+        f = _cached_fields(page, layout)
         out["has_topic_div"].append(f["has_topic_div"])
         out["has_date"].append(bool(f["dates"]))
         out["title"].append(f["title"])
@@ -164,9 +180,9 @@ def _item_lists(pages: list) -> dict:
     return out
 
 
-def extract_items(pages: DataFrame) -> DataFrame:
+def extract_items(pages: DataFrame, layout: html_helpers.Layout = html_helpers.DEFAULT_LAYOUT) -> DataFrame:
     """Topic pages parsed once each: the html column is replaced by has_topic_div, has_date, title, date, message."""
-    return append_columns(pages, ["html"], ITEM_COLUMNS, _item_lists, drop=("html",))
+    return append_columns(pages, ["html"], ITEM_COLUMNS, functools.partial(_item_lists, layout=layout), drop=("html",))
 
 
 def is_topic_url(url: Column) -> Column:

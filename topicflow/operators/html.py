@@ -6,7 +6,8 @@ standard library's ``html.parser`` and an element stack, and answer the fixed se
 paths of the forum layout. They run inside Arrow-batched pandas UDFs, so Spark still
 partitions, filters and joins the pages; Python only sees the columns it parses.
 
-Selector paths (each step is "descendant of"; attribute tests are whole-string equality):
+Selector paths, with the ids and classes of ``Layout`` (each step is "descendant of";
+attribute tests are whole-string equality):
 
 - links: every ``a`` with ``class="cCatTopic"``, its ``href``;
 - title: direct text nodes of ``h3`` under ``table class=main`` under ``div id=topic``;
@@ -19,6 +20,7 @@ Selector paths (each step is "descendant of"; attribute tests are whole-string e
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -33,8 +35,25 @@ CLOSES_P = frozenset(
     "header hr main menu nav ol p pre section table ul".split()
 )
 
-# Anchor class of topic links on listing pages.
-TOPIC_LINK_CLASS = "cCatTopic"
+@dataclass(frozen=True)
+class Layout:
+    """Element ids and classes of a forum's pages; the defaults are those of the forum's layout."""
+
+    # Class of topic anchors on listing pages.
+    link_class: str = "cCatTopic"
+    # Id of the div holding a topic page's thread.
+    topic_id: str = "topic"
+    # Class of the table holding the heading (h3).
+    main_class: str = "main"
+    # Class of each message table; the first one is the opening post.
+    message_table_class: str = "messagetable"
+    # Class of the span holding the display date.
+    date_class: str = "topic_posted"
+    # Class of the div holding the post's text divs.
+    post_class: str = "post_content"
+
+
+DEFAULT_LAYOUT = Layout()
 
 _TRUNCATED_TAG = re.compile(r"<[A-Za-z/!?][^>]*\Z")
 
@@ -60,8 +79,9 @@ class _Element:
 
 
 class _PageParser(HTMLParser):
-    def __init__(self, want_links: bool, want_topic: bool):
+    def __init__(self, want_links: bool, want_topic: bool, layout: Layout = DEFAULT_LAYOUT):
         super().__init__(convert_charrefs=True)
+        self.layout = layout
         self.want_links = want_links
         self.want_topic = want_topic
         self.stack: list[_Element] = [_Element("#root", {})]
@@ -97,7 +117,8 @@ class _PageParser(HTMLParser):
         for k, v in attrs:
             if k not in first:
                 first[k] = "" if v is None else v
-        if self.want_links and tag == "a" and first.get("class") == TOPIC_LINK_CLASS and "href" in first:
+        lay = self.layout
+        if self.want_links and tag == "a" and first.get("class") == lay.link_class and "href" in first:
             self.hrefs.append(first["href"])
         parent = self.stack[-1]
         if tag in CLOSES_P and parent.tag == "p":
@@ -113,18 +134,19 @@ class _PageParser(HTMLParser):
             return
         el = _Element(tag, first)
         cls = first.get("class")
-        el.in_topic = parent.in_topic or (tag == "div" and first.get("id") == "topic")
-        if tag == "div" and first.get("id") == "topic":
+        is_topic_div = tag == "div" and first.get("id") == lay.topic_id
+        el.in_topic = parent.in_topic or is_topic_div
+        if is_topic_div:
             self.has_topic_div = True
-        el.in_main = parent.in_main or (el.in_topic and tag == "table" and cls == "main")
+        el.in_main = parent.in_main or (el.in_topic and tag == "table" and cls == lay.main_class)
         el.title_h3 = tag == "h3" and el.in_main
         el.first_mt = parent.first_mt
-        if tag == "table" and cls == "messagetable":
+        if tag == "table" and cls == lay.message_table_class:
             parent.mt_children += 1
             if parent.mt_children == 1 and el.in_topic:
                 el.first_mt = True
-        el.date_span = tag == "span" and cls == "topic_posted" and el.first_mt
-        el.in_post = parent.in_post or (tag == "div" and cls == "post_content" and el.first_mt)
+        el.date_span = tag == "span" and cls == lay.date_class and el.first_mt
+        el.in_post = parent.in_post or (tag == "div" and cls == lay.post_class and el.first_mt)
         el.msg_div = tag == "div" and parent.in_post
         self.stack.append(el)
 
@@ -144,11 +166,13 @@ class _PageParser(HTMLParser):
         self._flush()
 
 
-def page_links(page_url: str | None, html: str | None) -> list[tuple[int, str, str | None]]:
+def page_links(
+    page_url: str | None, html: str | None, layout: Layout = DEFAULT_LAYOUT
+) -> list[tuple[int, str, str | None]]:
     """(pos, href, resolved URL) of each topic anchor, in document order (pos from 1)."""
     if not html:
         return []
-    p = _PageParser(want_links=True, want_topic=False)
+    p = _PageParser(want_links=True, want_topic=False, layout=layout)
     p.finish(html)
     out = []
     for i, href in enumerate(p.hrefs, start=1):
@@ -160,10 +184,10 @@ def page_links(page_url: str | None, html: str | None) -> list[tuple[int, str, s
     return out
 
 
-def topic_fields(html: str | None) -> dict:
-    """Title, date and message text nodes of a topic page, and whether it has div#topic."""
+def topic_fields(html: str | None, layout: Layout = DEFAULT_LAYOUT) -> dict:
+    """Title, date and message text nodes of a topic page, and whether it has the topic div."""
     if not html:
         return {"has_topic_div": False, "title": [], "dates": [], "message": []}
-    p = _PageParser(want_links=False, want_topic=True)
+    p = _PageParser(want_links=False, want_topic=True, layout=layout)
     p.finish(html)
     return {"has_topic_div": p.has_topic_div, "title": p.titles, "dates": p.dates, "message": p.messages}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topicflow.functions.dates import posted_date
 from topicflow.functions.urls import in_domain, page_kind, strip_fragment, url_host
 from topicflow.operators import crawl as ops
+from topicflow.operators.html import DEFAULT_LAYOUT, Layout
 from topicflow.plans.items import allowed_domain_test
 from topicflow.session import write_output
 from topicflow.sources.tables import read_table
@@ -19,39 +20,41 @@ def _listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stored_pages_for(listing, read_table(spark, data_dir, "fetched_pages"))
 
 
-def _anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.listing_anchors(_listing_pages(spark, data_dir))
+def _anchors(spark: SparkSession, data_dir: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    return ops.listing_anchors(_listing_pages(spark, data_dir), layout)
 
 
-def build_crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_crawl_frontier(spark: SparkSession, data_dir: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Topic URLs to visit, found on the seed-derived listing pages."""
-    return ops.frontier_from_anchors(_anchors(spark, data_dir))
+    return ops.frontier_from_anchors(_anchors(spark, data_dir, layout))
 
 
-def crawl_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_items(spark: SparkSession, data_dir: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """One item per reachable topic page with an opening-post date: (link, title, date, message)."""
-    frontier = build_crawl_frontier(spark, data_dir).select("url")
+    frontier = build_crawl_frontier(spark, data_dir, layout).select("url")
     pages = ops.stored_pages_for(frontier, read_table(spark, data_dir, "fetched_pages"))
-    items = ops.extract_items(pages.select("url", "html")).filter(F.col("has_date"))
+    items = ops.extract_items(pages.select("url", "html"), layout).filter(F.col("has_date"))
     return items.select(F.col("url").alias("link"), "title", "date", "message")
 
 
-def crawl_forum_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def crawl_forum_topics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layout: Layout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Whole crawl: seeds -> listing pages -> topic links -> topic pages -> items, written as a table."""
-    return write_output(crawl_items(spark, data_dir), spark, "crawl_items", out_dir)
+    return write_output(crawl_items(spark, data_dir, layout), spark, "crawl_items", out_dir)
 
 
-def extract_topic_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_topic_items(spark: SparkSession, data_dir: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """One item per successful topic fetch (every fetch) that has the opening post's date."""
     fetches = ops.successful_fetches(read_table(spark, data_dir, "fetched_pages")).filter(ops.is_topic_url(F.col("url")))
-    items = ops.extract_items(fetches.select("fetch_id", F.col("page_url").alias("link"), "fetched_at", "html"))
+    items = ops.extract_items(fetches.select("fetch_id", F.col("page_url").alias("link"), "fetched_at", "html"), layout)
     return items.filter(F.col("has_date")).select("fetch_id", "link", "fetched_at", "title", "date", "message")
 
 
-def pages_missing_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def pages_missing_date(spark: SparkSession, data_dir: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Successful topic fetches that give no item because the opening post has no date span."""
     fetches = ops.successful_fetches(read_table(spark, data_dir, "fetched_pages")).filter(ops.is_topic_url(F.col("url")))
-    items = ops.extract_items(fetches.select("fetch_id", "url", "html"))
+    items = ops.extract_items(fetches.select("fetch_id", "url", "html"), layout)
     return items.filter(~F.col("has_date")).select("fetch_id", "url", "has_topic_div")
 
 
@@ -189,7 +192,7 @@ def top_fetched_urls(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
     return ranked.select(F.col("rank").cast("int"), "url", "fetches", share.alias("share"))
 
 
-def extract_topics_html_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_topics_html_recovery(spark: SparkSession, data_dir: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """What the page parser recovers from every successful topic fetch, broken pages included.
 
     One row per fetch: the title, first date (null when the opening post has none) and
@@ -197,7 +200,7 @@ def extract_topics_html_recovery(spark: SparkSession, data_dir: str) -> DataFram
     Truncated bodies are read as far as they go; an unfinished tag at the cut is dropped.
     """
     fetches = ops.successful_fetches(read_table(spark, data_dir, "fetched_pages")).filter(ops.is_topic_url(F.col("url")))
-    items = ops.extract_items(fetches.select("fetch_id", F.col("page_url").alias("link"), "html"))
+    items = ops.extract_items(fetches.select("fetch_id", F.col("page_url").alias("link"), "html"), layout)
     return items.select("fetch_id", "link", "has_topic_div", "title", "date", "message")
 
 
