@@ -103,3 +103,18 @@ def test_holdout_roc_curve_integrates_to_auc(spark, folder):
     pts = [(0.0, 0.0)] + pts
     area = sum((x2 - x1) * (y1 + y2) / 2 for (x1, y1), (x2, y2) in zip(pts, pts[1:]))
     assert abs(area - auc) < 1e-9
+
+
+def test_top_terms_weights_match_coefficients(spark, folder):
+    from pyspark.ml.feature import HashingTF
+
+    model, _ = training.tuned(spark, folder)
+    lr, htf = model.stages[-1], model.stages[1]
+    coef = lr.coefficients.toArray()
+    hasher = HashingTF(numFeatures=htf.getNumFeatures())
+    rows = training.tuned_model_top_terms(spark, folder, n=5).collect()
+    assert {r.direction for r in rows} == {"positive", "negative"}
+    for r in rows:
+        assert abs(r.weight - coef[hasher.indexOf(r.token)]) < 1e-9
+    pos = [r.weight for r in sorted(rows, key=lambda r: r.rank) if r.direction == "positive"]
+    assert pos == sorted(pos, reverse=True)

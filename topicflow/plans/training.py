@@ -220,3 +220,28 @@ def holdout_roc_curve(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     posts, model, _ = _fixed(spark, data_dir, seed)
     test = ml.score(model, posts.filter(~F.col("is_train")).select("label", ml.TEXT))
     return roc_points(test.select("label", F.col("p_positive").alias("score")))
+
+
+def tuned_model_top_terms(spark: SparkSession, data_dir: str, seed: int = 42, n: int = 20) -> DataFrame:
+    """Message tokens with the largest positive and negative weights in the tuned model.
+
+    Each distinct token of the tuning posts (the model's own tokenisation) is scored as a
+    one-word text; its margin minus the intercept is the coefficient of the hashed bucket
+    it falls in, so tokens sharing a bucket share a weight. One row per (direction, rank):
+    direction 'positive' ranks by weight descending, 'negative' ascending; ties by token.
+    """
+    from topicflow.operators.ranking import top_k_per_group
+
+    model, _info = tuned(spark, data_dir, seed)
+    intercept = float(model.stages[-1].intercept)
+    posts = ml.as_text(labelled_posts(spark, data_dir, TUNING_TARGET), "message")
+    words = ml.tokenizer().transform(posts.select(ml.TEXT)).select(F.explode("words").alias("token"))
+    vocab = words.filter(F.col("token") != "").groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
+    weights = ml.score(model, vocab.withColumn(ml.TEXT, F.col("token"))).select(
+        "token", "occurrences", (F.col("margin") - F.lit(intercept)).alias("weight")
+    )
+    signed = weights.select(
+        "token", "occurrences", "weight", F.explode(F.array(F.lit("positive"), F.lit("negative"))).alias("direction")
+    ).withColumn("_key", F.when(F.col("direction") == "positive", -F.col("weight")).otherwise(F.col("weight")))
+    ranked = top_k_per_group(signed, ["direction"], [F.asc("_key"), F.asc("token")], "token", n)
+    return ranked.select("direction", "rank", "token", "weight", "occurrences")
