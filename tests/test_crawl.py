@@ -143,3 +143,22 @@ def test_other_site_layout_and_pagination(spark):
     seeds = spark.createDataFrame([(1, "c", "s", "http://h.example/f/page1.html", "h.example", 4)], "seed_id long, category string, section string, seed_url string, allowed_domain string, last_page int")
     urls = sorted(r.url for r in expand_pagination(seeds, first=2, pattern="page[0-9]+\\.html$", prefix="page", suffix=".html", include_seed=False).collect())
     assert urls == [f"http://h.example/f/page{n}.html" for n in (2, 3, 4)]
+
+
+def test_frontier_changes_between_runs(spark, tmp_dir):
+    seeds = [(1, "food", "food", f"{HOST}/food/liste_sujet-1.htm", "forum.example.org", 1)]
+    page = lambda *ids: "".join(f'<a class="cCatTopic" href="sujet_{i}_1.htm#last">t</a>' for i in ids)
+    pages = [
+        (1, f"{HOST}/food/liste_sujet-1.htm", ts(1), ts(1), 200, "text/html", 1, page(1, 2)),
+        (2, f"{HOST}/food/liste_sujet-1.htm", ts(2), ts(2), 200, "text/html", 2, page(2, 3)),
+        (3, f"{HOST}/food/liste_sujet-1.htm", ts(3), ts(3), 500, None, 2, None),
+        (4, f"{HOST}/food/sujet_2_1.htm", ts(4), ts(4), 200, "text/html", 3, TOPIC),
+    ]
+    d = write_tables(spark, tmp_dir, crawl_seeds=seeds, fetched_pages=pages)
+    got = sorted((r.url.rsplit("/", 1)[1], r.crawl_run, r.change) for r in crawl.frontier_changes_by_run(spark, d).collect())
+    assert got == [
+        ("sujet_1_1.htm", 2, "left"),
+        ("sujet_2_1.htm", 3, "left"),
+        ("sujet_3_1.htm", 2, "entered"),
+        ("sujet_3_1.htm", 3, "left"),
+    ]

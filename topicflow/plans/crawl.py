@@ -267,3 +267,47 @@ FROM c, t
 ORDER BY rank
 LIMIT 10
 """
+
+
+def frontier_changes_by_run(spark: SparkSession, data_dir: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Topic URLs that enter or leave the crawl frontier from one crawl run to the next.
+
+    The frontier of a run is built from the seed-derived listing pages as that run
+    fetched them (each page's latest successful fetch within the run), with the same
+    resolution, domain filter and fragment-free dedup as the crawl. One row per
+    (url, crawl_run, change): 'entered' when the URL is in this run's frontier and not in
+    the previous run's, 'left' for the reverse. The first run has no predecessor. Runs
+    are compared through anti-joins on (url, neighbouring run), so no step gathers a run.
+    """
+    listing = ops.expand_pagination(read_table(spark, data_dir, "crawl_seeds"))
+    fetches = read_table(spark, data_dir, "fetched_pages")
+    wanted = listing.select(F.col("url").alias("page_url")).distinct()
+    ok = ops.successful_fetches(fetches).join(wanted, "page_url", "left_semi")
+    per_run = ok.groupBy("page_url", "crawl_run").agg(
+        F.max_by(F.col("html"), F.struct("fetched_at", "fetch_id")).alias("html")
+    )
+    pages = listing.join(per_run, listing["url"] == per_run["page_url"]).drop("page_url")
+    links = pages.select(
+        "crawl_run", "allowed_domain", F.explode(ops.page_links(F.col("url"), F.col("html"), layout)).alias("a")
+    )
+    inside = F.coalesce(in_domain(url_host(F.col("a.url")), F.col("allowed_domain")), F.lit(False))
+    frontier = links.filter(inside).select("crawl_run", strip_fragment(F.col("a.url")).alias("url")).distinct()
+    # The crawl runs are a short list (one per crawl); neighbours are inlined as expressions.
+    runs = [r[0] for r in fetches.select("crawl_run").distinct().orderBy("crawl_run").collect() if r[0] is not None]
+    prev_of, next_of = F.lit(None).cast("int"), F.lit(None).cast("int")
+    for before, after in zip(runs, runs[1:]):
+        prev_of = F.when(F.col("crawl_run") == after, F.lit(before)).otherwise(prev_of)
+        next_of = F.when(F.col("crawl_run") == before, F.lit(after)).otherwise(next_of)
+    entered = (
+        frontier.withColumn("other_run", prev_of)
+        .filter(F.col("other_run").isNotNull())
+        .join(frontier.select("url", F.col("crawl_run").alias("other_run")), ["url", "other_run"], "left_anti")
+        .select("url", F.col("crawl_run").cast("int"), F.lit("entered").alias("change"))
+    )
+    left = (
+        frontier.withColumn("other_run", next_of)
+        .filter(F.col("other_run").isNotNull())
+        .join(frontier.select("url", F.col("crawl_run").alias("other_run")), ["url", "other_run"], "left_anti")
+        .select("url", F.col("other_run").cast("int").alias("crawl_run"), F.lit("left").alias("change"))
+    )
+    return entered.unionByName(left)
