@@ -42,8 +42,7 @@ def holdout_model(posts: DataFrame, name: str, inputs: list[str], params: dict)
 
 def holdout_metrics(posts: DataFrame, model: PipelineModel) -> DataFrame:
     """One row: split sizes, hold-out confusion counts, ROC area of predictions and of scores."""
-    test = ml.score(model, posts.filter(~F.col("is_train")).select("label", ml.TEXT), )
-    test = test.persist()
+    test = ml.score(model, posts.filter(~F.col("is_train")).select("label", ml.TEXT)).persist()
     try:
         counts = test.agg(*confusion_counts(test)).first()
         auc_score = auc_from_scores(test.select("label", F.col("p_positive").alias("score"))).first()["auc"]
