@@ -53,3 +53,11 @@ def test_cross_validation_rows(spark):
     assert len(rows) == 4 and sum(r[3] for r in rows) == 1
     assert best[2] == max(r[2] for r in rows) and all(0 <= r[2] <= 1 for r in rows)
     assert model.stages[0].getOutputCol() == "words"
+
+
+def test_single_class_fit_is_refused(spark):
+    import pytest
+
+    one_class = corpus(spark).filter("label = 1.0")
+    with pytest.raises(ValueError, match="both classes"):
+        ml.fit_text_classifier(one_class, 1000, 0.1, 5)

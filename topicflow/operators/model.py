@@ -63,11 +63,20 @@ def sized_for_fitting(data: DataFrame, rows: int) -> DataFrame:
 
 
 def fit_text_classifier(train: DataFrame, num_features: int, reg_param: float, max_iter: int) -> PipelineModel:
-    """Fit on ``train`` (columns text, label); the input is persisted for the iterations and released."""
+    """Fit on ``train`` (columns text, label); the input is persisted for the iterations and released.
+
+    One pass counts both classes: a fit without positives or without negatives would give
+    a meaningless model, so it raises ValueError instead.
+    """
     data = train.select(TEXT, "label").persist()
     try:
-        rows = data.count()
-        return text_classifier(num_features, reg_param, max_iter).fit(sized_for_fitting(data, rows))
+        c = data.agg(
+            F.count_if(F.col("label") == 1.0).alias("pos"), F.count_if(F.col("label") == 0.0).alias("neg"),
+            F.count(F.lit(1)).alias("rows"),
+        ).first()
+        if not c["pos"] or not c["neg"]:
+            raise ValueError(f"training set needs both classes; found {c['pos']} positive and {c['neg']} negative rows")
+        return text_classifier(num_features, reg_param, max_iter).fit(sized_for_fitting(data, c["rows"]))
     finally:
         data.unpersist()
 

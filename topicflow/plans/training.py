@@ -33,7 +33,6 @@ def holdout_model(posts: DataFrame, name: str, inputs: list[str], params: dict)
 
     def fit():
         train = posts.filter(F.col("is_train"))
-        require_both_classes(train, what="training set")
         p = ml.FIXED_PARAMS
         return ml.fit_text_classifier(train, p["num_features"], p["reg_param"], p["max_iter"]), {"kind": "holdout"}
 
