@@ -103,3 +103,16 @@ def test_null_text_nodes_count_as_empty(spark, tmp_dir):
     d = write_tables(spark, tmp_dir, scraped_items=rows, crawl_seeds=SEEDS)
     got = {r.item_seq: r.violations for r in jobs.validate_item_feed(spark, d).collect()}
     assert got == {9: ["empty_title", "empty_message"]}
+
+
+def test_feed_reader_modes(spark, tmp_dir):
+    import pytest
+
+    # An invented feed whose second item holds a bare "&", which is not well-formed XML.
+    with open(f"{tmp_dir}/feed.xml", "w", encoding="utf-8") as f:
+        f.write('<?xml version="1.0"?>\n<items>\n<item><item_seq>1</item_seq><link>a</link></item>\n'
+                "<item><item_seq>2</item_seq><link>b &</link></item>\n</items>\n")
+    with pytest.raises(Exception):
+        feeds.read_item_feed(spark, tmp_dir, mode="FAILFAST").collect()
+    kept = feeds.read_item_feed(spark, tmp_dir, mode="DROPMALFORMED").collect()
+    assert [r.link for r in kept] == ["a"]

@@ -50,9 +50,12 @@ def write_item_feed(items: DataFrame, path: str, with_seq: bool = True, mode: st
     )
 
 
-def read_item_feed(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
+def read_item_feed(spark: SparkSession, path: str, with_position: bool = False, mode: str = "FAILFAST") -> DataFrame:
     """Items of the XML feed files under ``path``: item_seq (when present), link, title, date, message.
 
+    ``mode`` is the XML source's parse mode: FAILFAST stops at a malformed item,
+    PERMISSIVE gives it null fields and DROPMALFORMED leaves it out.
+
     With ``with_position`` the columns ``file_path``, ``_block`` and ``_row`` give each
     item's place in its file (block start and a within-block increasing number).
     """
@@ -60,7 +63,7 @@ def read_item_feed(spark: SparkSession, path: str, with_position: bool = False)
         spark.read.format("xml")
         .option("rowTag", "item")
         .option("ignoreSurroundingSpaces", "false")
-        .option("mode", "FAILFAST")
+        .option("mode", mode)
         .schema(FEED_ITEM)
         .load(path)
     )

@@ -38,18 +38,19 @@ def write_topic_documents(topics: DataFrame, path: str, category: str, mode: str
     )
 
 
-def read_topic_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_topic_documents(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
     """Topic elements of whole documents: (file_path, _block, _row, id, date, message, link, title, category).
 
     Attributes are decoded by the XML parser and not trimmed; a missing attribute is
     null. ``file_path``, ``_block`` and ``_row`` order the elements as in their files.
+    ``mode`` is the XML source's parse mode (FAILFAST, PERMISSIVE or DROPMALFORMED).
     """
     topics = (
         spark.read.format("xml")
         .option("rowTag", "topic")
         .option("attributePrefix", "_")
         .option("ignoreSurroundingSpaces", "false")
-        .option("mode", "FAILFAST")
+        .option("mode", mode)
         .schema(TOPIC_ELEMENT)
         .load(path)
         .select(
