@@ -1,3 +1,5 @@
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -41,3 +43,19 @@ def test_salted_top_k_matches_plain_window(spark):
     assert sorted(map(tuple, got.select("g", "rank", "item", "c").collect())) == sorted(
         map(tuple, plain.select("g", "rank", "item", "c").collect())
     )
+
+
+@settings(max_examples=4, deadline=None)
+@given(
+    st.sets(st.tuples(st.sampled_from(["a", "b", "é", "Z"]), st.integers(0, 10**6)), min_size=1, max_size=300),
+    st.integers(1, 9),
+    st.integers(1, 6),
+)
+def test_ids_random_inputs(spark, keys, parts, ranges):
+    rows = [(f, n, (n + len(f)) % 4 != 0) for f, n in keys]
+    df = spark.createDataFrame(rows, "f string, n long, ok boolean").repartition(parts)
+    got = {(r.f, r.n): r.id for r in assign_ids(df, ["f", "n"], eligible=F.col("ok"), num_partitions=ranges).collect()}
+    eligible = sorted(((f.encode("utf-8"), n), (f, n)) for f, n, ok in rows if ok)
+    expected = {key: i + 1 for i, (_, key) in enumerate(eligible)}
+    expected.update({(f, n): None for f, n, ok in rows if not ok})
+    assert got == expected
