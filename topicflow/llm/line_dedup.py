@@ -38,7 +38,9 @@ def line_bitmaps(
     """
     spark = docs.sparkSession
     lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.posexplode(_lines(F.col(text_col))).alias("at", "line"))
-    key = F.translate(F.btrim("line", F.lit(WHITE_SPACE)), UPPER, LOWER)
+    bare = F.btrim("line", F.lit(WHITE_SPACE))
+    # lower() is much faster than translate(), and the same for lines of ASCII characters alone.
+    key = F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
     hashed = lines.select("id", "at", key.alias("key")).where(F.length("key") >= min_chars)
     hashed = hashed.select(F.xxhash64("key").alias("h1"), F.hash("key").alias("h2"), "id", "at")
     ranged = hashed.repartitionByRange("h1", "h2", "id").sortWithinPartitions("h1", "h2", "id", "at")

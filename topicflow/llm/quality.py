@@ -2,50 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+import math
+from collections.abc import Iterator
+from itertools import repeat
+
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.session import fresh_path, write_table
+from topicflow.llm.words import parts_of, words_of
+from topicflow.session import fresh_path, ship_package, write_table
 
 MAX_LABELLED = 20_000
-FEATURES = 1 << 15
-SYMBOLS = "#$%&*!|<>{}[]=~^\\_"
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+MIN_DEVIATIONS = 3
+SYMBOLS, CAPITALS = b"#$%&*!|<>{}[]=~^\\_", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Add the words of ``_text`` and, as words of their own, its shares of symbols, capitals and repeated words in steps of 5 %."""
-    text, chars = F.col("_text"), F.greatest(F.length("_text"), F.lit(1))
-    share = lambda marks: (F.length(text) - F.length(F.translate(text, marks, ""))) / chars
-    rows = rows.withColumn("_words", F.split(F.translate(F.lower(text), ".,;:!?\"()" + SYMBOLS, ""), r"\s+"))
-    shares = {"symbols": share(SYMBOLS), "capitals": share(UPPER), "repeats": 1 - F.size(F.array_distinct("_words")) / F.size("_words")}
-    steps = [F.concat(F.lit(f"{name} "), F.floor(value * 20).cast("string")) for name, value in shares.items()]
-    return rows.withColumn("_words", F.concat(F.array(*steps), "_words"))
+def traits(text: str | None) -> set[str]:
+    """The different words of a text, and its shares of symbols, capitals and repeated words in steps of 5 %."""
+    found: set[bytes] = set()
+    words = size = symbols = capitals = 0
+    for part in parts_of(text):
+        data, new = part.encode("utf-8", "surrogatepass"), words_of(part)
+        found.update(new)
+        words, size = words + len(new), size + len(data)
+        symbols += len(data) - len(data.translate(None, SYMBOLS))
+        capitals += len(data) - len(data.translate(None, CAPITALS))
+    shares = ("symbols", symbols, size), ("capitals", capitals, size), ("repeats", words - len(found), words)
+    steps = {f"{name} {20 * part // max(1, whole)}" for name, part, whole in shares}
+    return steps | set(b" ".join(found).decode("utf-8", "replace").split(" "))
 
 
-def fit_text_quality(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labelled: int = MAX_LABELLED) -> PipelineModel | float:
-    """Fit a logistic model of ``labels`` (id, good) on at most ``max_labelled`` labelled documents.
+def fit_text_quality(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labelled: int = MAX_LABELLED) -> tuple[float, dict[str, float]]:
+    """Intercept and trait weights of a logistic model of ``labels`` (id, good).
 
-    These are the ones with the smallest id hashes. A penalty on the weights' sum leaves only telling
-    words. If the labels name one class only, its probability (1.0 without labels) takes the model's place.
+    It is fitted on at most ``max_labelled`` labelled documents, those with the smallest id hashes, and on
+    the traits whose shares of good documents and of others differ, in logarithms, by more than
+    MIN_DEVIATIONS standard errors. If the labels name one class only, there are no weights and the
+    intercept stands for this class (good without any labels).
     """
     spark = docs.sparkSession
+    ship_package(spark)
     chosen = labels.where("id is not null and good is not null").groupBy("id").agg(F.min("good").alias("good"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(max_labelled)
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text")).join(F.broadcast(chosen), "id")
-    texts = write_table(texts.select("_text", F.col("good").cast("double").alias("label")), fresh_path(spark, "labelled-texts"))
-    classes = [r[0] for r in texts.select("label").distinct().collect()]
-    if len(classes) < 2:
-        return classes[0] if classes else 1.0
-    stages = [
-        HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(featuresCol="_features", labelCol="label", elasticNetParam=1.0, regParam=0.001, maxIter=25),
-    ]
-    return Pipeline(stages=stages).fit(_with_features(texts))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([list(traits(text.as_py())) for text in batch.column(0)], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([found, batch.column(1)], ["traits", "label"])
+
+    sample = texts.select("text", F.col("good").cast("double").alias("label")).mapInArrow(run, "traits array<string>, label double")
+    sample = write_table(sample, fresh_path(spark, "labelled-traits"))
+    good, bad = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    if not (good and bad):
+        return (-20.0 if bad else 20.0), {}
+    counts = sample.select(F.explode("traits").alias("trait"), "label").groupBy("trait").agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad"))
+    apart = F.ln((F.col("good") + 0.5) / (good + 1)) - F.ln((F.col("bad") + 0.5) / (bad + 1))
+    error = F.sqrt(1 / (F.col("good") + 0.5) + 1 / (F.col("bad") + 0.5))
+    telling = [r[0] for r in counts.where(F.abs(apart) > MIN_DEVIATIONS * error).select("trait").collect()]
+    if not telling:
+        return math.log(good / bad), {}
+    words = CountVectorizerModel.from_vocabulary(sorted(telling), inputCol="traits", outputCol="features").setBinary(True)
+    model = LogisticRegression(regParam=0.001, maxIter=30).fit(words.transform(sample).select("features", "label"))
+    return float(model.intercept), dict(zip(words.vocabulary, model.coefficients.toArray().tolist()))
 
 
 def _logit(p: Column) -> Column:
@@ -73,13 +95,17 @@ def judge_quality(
     counts as empty; ids may be null or repeat.
     """
     spark = docs.sparkSession
-    model = fit_text_quality(docs, labels, id_col, text_col, max_labelled)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.col(section_col).alias("section"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    if isinstance(model, float):
-        rows = rows.withColumn("p", F.lit(model))
-    else:
-        rows = model.transform(_with_features(rows)).withColumn("p", vector_to_array("probability")[1])
-    rows = write_table(rows.select("id", "site", "section", "p"), fresh_path(spark, "text-quality"))
+    intercept, weights = fit_text_quality(docs, labels, id_col, text_col, max_labelled)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odds = [intercept + sum(map(weights.get, traits(text.as_py()), repeat(0.0))) for text in batch.column(3)]
+            p = [1 / (1 + math.exp(-max(-30.0, min(30.0, x)))) for x in odds]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(p, pa.float64())], ["id", "site", "section", "p"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.col(section_col).alias("section"), F.col(text_col).alias("text"))
+    kinds = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in ("id", "site", "section"))
+    rows = write_table(rows.mapInArrow(score, f"{kinds}, p double"), fresh_path(spark, "text-quality"))
     sections = rows.groupBy("site", "section").agg(F.sum("p").alias("good"), F.count("*").alias("n"))
     sections = write_table(sections, fresh_path(spark, "section-quality"))
     sites = sections.groupBy(F.col("site").alias("whole_site")).agg(F.sum("good").alias("site_good"), F.sum("n").alias("site_n"))
