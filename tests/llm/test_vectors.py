@@ -36,3 +36,13 @@ def test_no_usable_vector(spark):
     table = spark.createDataFrame([(1, None, 1, 1), (2, [0.0], 1, 1)], TABLE)
     assert sorted(map(tuple, vectors.cosine_groups(table).collect())) == [(1, 0, 1), (2, 0, 2)]
     assert vectors.cosine_groups(table.where("vec_id > 5")).collect() == []
+
+
+def test_clustered_trees_prune_and_find_every_pair():
+    rng = np.random.default_rng(17)
+    units = vectors.units_of(np.repeat(rng.normal(size=(6, 8)), 120, axis=0) + rng.normal(size=(720, 8)) * 0.1)
+    order, levels = vectors.plant(units)
+    tree = vectors.CoverTree(units[order], levels)
+    assert len(levels[0]) * 8 < len(units)
+    found = sorted((int(a), int(b)) for i, j in vectors.near_pairs(tree, tree, 0.95) for a, b in zip(i, j))
+    assert found == [(i, j) for i, j in np.argwhere(np.triu(tree.units @ tree.units.T >= 0.95, 1)).tolist()]

@@ -19,32 +19,37 @@ RADII = (1.0, 0.5, 0.25, 0.125)  # of the nested levels; unit vectors are at mos
 PAIRS_AT_ONCE = 2_000_000
 
 
+def plant(units: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Order unit vectors as a cover tree, and give the first positions of the nodes of each level.
+
+    Each level halves the radius of the one above and splits its nodes: a node's members lie within
+    the level's radius of its first member.
+    """
+    order, starts, levels = np.arange(len(units)), np.array([0]), []
+    for radius in RADII:
+        cuts = []
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(units)]):
+            at, rest = start, order[start:end].copy()
+            while len(rest):
+                near = units[rest] @ units[rest[0]] >= 1 - radius * radius / 2 if len(rest) > 1 else np.array([True])
+                near[0] = True
+                cuts.append(at)
+                members = rest[near]
+                order[at : at + len(members)] = members
+                at, rest = at + len(members), rest[~near]
+        starts = np.array(cuts)
+        levels.append(starts)
+    return order, levels
+
+
 class CoverTree:
-    """Nested levels over unit vectors: each node's members lie within its level's radius of its first member."""
-
-    def __init__(self, units: np.ndarray):
-        self.order = np.arange(len(units))
-        starts, self.levels = np.array([0]), []
-        for radius in RADII:
-            ends, cuts = np.append(starts[1:], len(units)), []
-            for start, end in zip(starts.tolist(), ends.tolist()):
-                rest = self.order[start:end].copy()
-                at = start
-                while len(rest):
-                    near = units[rest] @ units[rest[0]] >= 1 - radius * radius / 2 if len(rest) > 1 else np.array([True])
-                    near[0] = True
-                    cuts.append(at)
-                    members = rest[near]
-                    self.order[at : at + len(members)] = members
-                    at, rest = at + len(members), rest[~near]
-            starts = np.array(cuts)
-            self.levels.append(starts)
-        self.levels.append(np.arange(len(units)))  # the vectors themselves
-        self.units = units[self.order]
-        self.radii = []
+    """Unit vectors in the order of ``plant``, its levels with the vectors themselves as the last, and covering radii."""
+
+    def __init__(self, units: np.ndarray, levels: list[np.ndarray]):
+        self.units, self.levels, self.radii = units, [*levels, np.arange(len(units))], []
         for starts in self.levels:
-            centre = self.units[np.repeat(starts, np.diff(np.append(starts, len(units))))]
-            self.radii.append(np.maximum.reduceat(np.linalg.norm(self.units - centre, axis=1), starts))
+            centre = units[np.repeat(starts, np.diff(np.append(starts, len(units))))]
+            self.radii.append(np.maximum.reduceat(np.linalg.norm(units - centre, axis=1), starts))
 
     def nodes(self, level: int, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First and last position and covering radius of nodes of a level."""
@@ -59,12 +64,19 @@ def near_pairs(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[np.n
     further apart than both covering radii and the threshold distance together.
     """
     reach = math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
-    top_a, top_b, rows = a.levels[0], b.levels[0], max(1, PAIRS_AT_ONCE // len(b.levels[0]))
-    todo = []
-    for k in range(0, len(top_a), rows):  # the top levels meet in blocks
-        apart = np.sqrt(np.maximum(0, 2 - 2 * (a.units[top_a[k : k + rows]] @ b.units[top_b].T)))
-        i, j = np.nonzero(apart <= a.radii[0][k : k + rows, None] + b.radii[0] + reach)
-        todo.append((0, i + k, j))
+    # Trees that hardly branch above their vectors, as in many dimensions, meet at the vectors.
+    flat = len(a.levels[0]) * len(b.levels[0]) * 64 > len(a.units) * len(b.units)
+    top = len(RADII) if flat else 0
+    top_a, top_b = a.units[a.levels[top]].astype(np.float32), b.units[b.levels[top]].astype(np.float32)
+    # First one bound for all nodes of this level, in single precision with a margin; then each pair's own.
+    widest = min(2.0, a.radii[top].max() + b.radii[top].max() + reach)
+    rows, todo = max(1, PAIRS_AT_ONCE // len(top_b)), []
+    for k in range(0, len(top_a), rows):
+        i, j = np.nonzero(top_a[k : k + rows] @ top_b.T >= 1 - widest * widest / 2 - 1e-4)
+        i += k
+        apart = np.linalg.norm(a.units[a.levels[top][i]] - b.units[b.levels[top][j]], axis=1)
+        live = apart <= a.radii[top][i] + b.radii[top][j] + reach
+        todo.append((top, i[live], j[live]))
     while todo:
         level, i, j = todo.pop()
         if a is b:
@@ -160,32 +172,41 @@ def _links(distinct: DataFrame, cosine: float) -> DataFrame:
     dealt = placed.join(F.broadcast(pieces), "centre")  # at most MAX_CENTRES rows
     dealt = dealt.withColumn("piece", F.pmod(F.xxhash64("node"), "pieces"))
     blocks = dealt.groupBy("centre", "piece").agg(F.collect_list(F.struct("vector", "node", "copies")).alias("members"))
-    blocks = blocks.select(F.col("centre").alias("centre"), "piece", F.col("members.vector").alias("vectors"), F.col("members.node").alias("nodes"), F.col("members.copies").alias("copies"))
-    blocks = write_table(blocks.repartition("centre", "piece"), fresh_path(spark, "vector-blocks"))
-    blocks = blocks.select(F.struct("centre", "piece").alias("block"), "vectors", "nodes", "copies")
-    return _pair_links(blocks, centres, cosine)
+    blocks = blocks.select("centre", "piece", "members.vector", "members.node", "members.copies")
 
-
-def _pair_links(blocks: DataFrame, centres, cosine: float) -> DataFrame:
-    """Work on each pair of blocks that may hold links."""
-    spark = blocks.sparkSession
-
-    def radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, vectors in zip(batch.column(0), batch.column(1)):
-                far = np.linalg.norm(units_of(_matrix(vectors.values)) - centres.value[block["centre"].as_py()], axis=1).max()
-                yield pa.RecordBatch.from_pydict({"centre": [block["centre"].as_py()], "piece": [block["piece"].as_py()], "radius": [far]})
-
-    sizes = blocks.select("block", "vectors").mapInArrow(radius, "centre long, piece long, radius double").orderBy("centre", "piece").collect()
+            for centre, piece, vectors, nodes, copies in zip(*batch.columns):
+                units = units_of(_matrix(vectors.values))
+                order, levels = plant(units)
+                far = np.linalg.norm(units - centres.value[centre.as_py()], axis=1).max()
+                yield pa.RecordBatch.from_pydict({
+                    "block": [{"centre": centre.as_py(), "piece": piece.as_py()}], "radius": [far],
+                    "units": [units[order].ravel()], "nodes": [nodes.values.to_numpy()[order]], "copies": [copies.values.to_numpy()[order]], "levels": [levels],
+                }, planted)
+
+    planted = pa.schema([
+        ("block", pa.struct([("centre", pa.int64()), ("piece", pa.int64())])), ("radius", pa.float64()), ("units", pa.list_(pa.float64())),
+        ("nodes", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())), ("levels", pa.list_(pa.list_(pa.int64()))),
+    ])
+    kinds = "block struct<centre:long,piece:long>, radius double, units array<double>, nodes array<long>, copies array<long>, levels array<array<long>>"
+    blocks = write_table(blocks.repartition("centre", "piece").mapInArrow(trees, kinds), fresh_path(spark, "vector-trees"))
+    return _pair_links(blocks, centres.value, cosine)
+
+
+def _pair_links(blocks: DataFrame, centres: np.ndarray, cosine: float) -> DataFrame:
+    """Work on each pair of blocks that may hold links."""
+    spark, parts = blocks.sparkSession, ("units", "nodes", "copies", "levels")
+    sizes = blocks.select("block.*", "radius").orderBy("centre", "piece").collect()
     centre, covering = np.array([r["centre"] for r in sizes]), np.array([r["radius"] for r in sizes])
     reach, pairs = math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9, []
     for i, row in enumerate(sizes):  # one row per block, each of thousands of vectors
-        apart = np.linalg.norm(centres.value[centre[i:]] - centres.value[centre[i]], axis=1)
+        apart = np.linalg.norm(centres[centre[i:]] - centres[centre[i]], axis=1)
         near = np.flatnonzero(apart <= covering[i:] + covering[i] + reach) + i
         pairs += [((row["centre"], row["piece"]), (sizes[j]["centre"], sizes[j]["piece"])) for j in near.tolist()]
     key = "struct<centre:long,piece:long>"
     pairs = spark.createDataFrame(pairs, f"one {key}, other {key}")
-    named = lambda side: blocks.select(F.col("block").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("vectors", "nodes", "copies")])
+    named = lambda side: blocks.select(F.col("block").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in parts])
     work = pairs.join(named("one"), "one").join(named("other"), "other").repartition(F.col("one"), F.col("other"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,9 +216,11 @@ def _pair_links(blocks: DataFrame, centres, cosine: float) -> DataFrame:
                 same = get("one").as_py() == get("other").as_py()
                 trees, nodes, copies = [], [], []
                 for side in ("one",) if same else ("one", "other"):
-                    trees.append(CoverTree(units_of(_matrix(get(f"{side}_vectors").values))))
-                    nodes.append(get(f"{side}_nodes").values.to_numpy()[trees[-1].order])
-                    copies.append(get(f"{side}_copies").values.to_numpy()[trees[-1].order])
+                    node = get(f"{side}_nodes").values.to_numpy()
+                    levels = [level.values.to_numpy() for level in get(f"{side}_levels").values]
+                    trees.append(CoverTree(get(f"{side}_units").values.to_numpy().reshape(len(node), -1), levels))
+                    nodes.append(node)
+                    copies.append(get(f"{side}_copies").values.to_numpy())
                 shift = 0 if same else len(nodes[0])
                 node, copy = np.concatenate(nodes), np.concatenate(copies)
                 root, n = np.arange(len(node)), np.zeros(len(node), np.int64)
