@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from topicflow.session import ship_package
 
 SPACE = "▁"  # how the vocabulary writes a space
-CACHED_WORDS = 1_000_000
-CHARS_AT_ONCE = 8_000_000  # of the texts whose words are looked up together
+CACHED_WORDS = 400_000
+CHARS_AT_ONCE = 2_000_000  # of the texts whose words are looked up together
 CHECK_EVERY = 256  # characters between two looks for a common boundary
 ONE = (1,)
 
@@ -56,7 +56,7 @@ class PieceCodec:
             ends.setdefault(piece[-2:], {1}).add(len(piece))
         # By their last two characters: the lengths that a piece can have, longest first.
         self.lengths = {end: sorted(found, reverse=True) for end, found in ends.items()}
-        self.stays_apart = lru_cache(2_000_000)(self._stays_apart)
+        self.stays_apart = lru_cache(500_000)(self._stays_apart)
         self.words: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
