@@ -197,6 +197,6 @@ def test_id_anomalies_match_brute_force(spark, folder):
             kind = "repeated"
         else:
             continue
-        expected[(r.file_name, r.line_no)] = (r.id if r.has_id else None, kind)
+        expected[(r.file_name, r.line_no)] = (r.id if r.has_id else "", kind)
     got = {(r.file_name, r.line_no): (r.id, r.problem) for r in topic_files.topic_id_anomalies(spark, folder).collect()}
     assert got == expected

@@ -111,3 +111,26 @@ def test_hourly_counts_survive_restart(spark, tmp_dir):
         (ts(2), 404): (0, 1),
         (ts(3), 200): (1, 0),
     }
+
+
+def test_folder_tables_and_old_files_lose_no_message(spark, tmp_dir):
+    """Made-up messages in three part files; the last to be read is the oldest by far."""
+    import os
+    from datetime import datetime
+
+    from topicflow.sources.tables import SCHEMAS
+    from topicflow.streaming import jobs
+
+    table = f"{tmp_dir}/incoming_messages.parquet"
+    for n, day in enumerate((20, 21, 1)):
+        when = datetime(2016, 5, day)
+        rows = [(n, when, when, "Alimentation", "text", "x")] * 2
+        spark.createDataFrame(rows, SCHEMAS["incoming_messages"]).coalesce(1).write.mode("append").parquet(table)
+        new = [f for f in os.listdir(table) if f.endswith(".parquet") and os.path.getmtime(f"{table}/{f}") > 1_000_000_000 + 10]
+        for f in new:
+            os.utime(f"{table}/{f}", (1_000_000_000 + n, 1_000_000_000 + n))
+    stream = jobs.read_stream(spark, tmp_dir, "incoming_messages", max_files_per_trigger=1)
+    jobs.run_append(jobs.dedup_messages(stream), f"{tmp_dir}/out", f"{tmp_dir}/checkpoint")
+    assert sorted(r["msg_id"] for r in spark.read.parquet(f"{tmp_dir}/out").collect()) == [0, 1, 2]
+    counted = jobs.keyword_mentions_stream(spark, tmp_dir)
+    assert counted.agg({"keyword": "sum"}).first()[0] == 3

@@ -66,7 +66,7 @@ def auc_from_scores(df: DataFrame, score: str = "score", label: str = "label") -
         F.coalesce(F.max("tot_n"), F.lit(0)).cast("long").alias("negatives"),
     )
     auc = F.when(
-        (F.col("positives") > 0) & (F.col("negatives") > 0), F.col("w") / (F.col("positives") * F.col("negatives"))
+        (F.col("positives") > 0) & (F.col("negatives") > 0), F.col("w") / (F.col("positives").cast("double") * F.col("negatives"))
     )
     return agg.select("positives", "negatives", auc.cast("double").alias("auc"))
 
@@ -118,7 +118,7 @@ def approx_auc_binned(
         F.sum("p").alias("tot_p"),
         F.sum("n").alias("tot_n"),
     )
-    auc = F.when((F.col("tot_p") > 0) & (F.col("tot_n") > 0), F.col("w") / (F.col("tot_p") * F.col("tot_n")))
+    auc = F.when((F.col("tot_p") > 0) & (F.col("tot_n") > 0), F.col("w") / (F.col("tot_p").cast("double") * F.col("tot_n")))
     value = agg.select(auc.cast("double").alias("auc")).first()["auc"]
     scored.unpersist()
     return df.sparkSession.createDataFrame([(value,)], "auc double")

@@ -9,7 +9,7 @@ from topicflow.functions.dates import posted_date
 from topicflow.functions.urls import in_domain, page_kind, strip_fragment, url_host
 from topicflow.operators import crawl as ops
 from topicflow.operators.html import DEFAULT_LAYOUT, Layout
-from topicflow.plans.items import allowed_domain_test
+from topicflow.plans.items import with_allowed_domain
 from topicflow.session import write_output
 from topicflow.sources.tables import read_table
 
@@ -137,8 +137,7 @@ def offsite_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = ops.latest_per_url(fetches, ["fetch_id", "fetched_at", "html"])
     anchors = latest.select("page_url", F.explode(ops.page_links(F.col("page_url"), F.col("html"))).alias("a"))
     hosts = anchors.select("page_url", F.nullif(F.lower(url_host(F.col("a.url"))), F.lit("")).alias("host"))
-    allowed = allowed_domain_test(spark, data_dir, F.col("host"))
-    off = hosts.filter(~F.coalesce(allowed, F.lit(False)))
+    off = with_allowed_domain(spark, data_dir, hosts, F.col("host")).filter(F.col("allowed_domain").isNull())
     return off.groupBy("host").agg(F.count(F.lit(1)).alias("n_links"), F.count_distinct("page_url").alias("n_pages"))
 
 

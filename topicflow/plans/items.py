@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from topicflow.functions.dates import posted_date
-from topicflow.functions.urls import in_domain, strip_fragment, url_host
+from topicflow.functions.urls import strip_fragment, url_host
 from topicflow.operators import runs
+from topicflow.operators.lookup import host_suffixes, with_longest_key
 from topicflow.operators.normalize import DEFAULT_CATEGORY, items_to_topics
 from topicflow.operators.posts import DEFAULT_TARGET, prepare_posts
 from topicflow.operators.sequence import assign_ids
@@ -17,9 +18,6 @@ from topicflow.sources import feeds, topic_lines, topic_xml
 from topicflow.sources.lines import read_numbered_lines
 from topicflow.sources.tables import read_table
 
-# Above this many allowed domains the domain test becomes a join instead of an expression.
-MAX_INLINE_DOMAINS = 10000
-
 
 def normalize_item_feed(
     spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY, out_dir: str | None = None
@@ -38,42 +36,24 @@ def label_scraped_items(
     return write_output(posts, spark, "labelled_items", out_dir)
 
 
-def allowed_domain_test(spark: SparkSession, data_dir: str, host) -> F.Column | None:
-    """Expression: host is an allowed domain of the seeds or a subdomain of one.
+def with_allowed_domain(spark: SparkSession, data_dir: str, df: DataFrame, host: F.Column) -> DataFrame:
+    """Add ``allowed_domain``: the seeds' domain that the host is or lies below, or null."""
+    domains = read_table(spark, data_dir, "crawl_seeds").select(F.lower("allowed_domain").alias("key"))
+    return with_longest_key(df, F.lower(host), host_suffixes, domains.withColumn("value", F.col("key")), "allowed_domain")
 
-    The seeds name a handful of domains; they are read once (checked against
-    ``MAX_INLINE_DOMAINS``) and inlined, so the test needs no join. None if too many.
-    """
-    rows = (
-        read_table(spark, data_dir, "crawl_seeds")
-        .select(F.lower("allowed_domain").alias("d"))
-        .distinct()
-        .limit(MAX_INLINE_DOMAINS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_INLINE_DOMAINS:
-        return None
-    test = F.lit(False)
-    for r in rows:
-        if r["d"] is not None:
-            test = test | in_domain(host, F.lit(r["d"]))
-    return test
 
-
-def _validation_rules(spark: SparkSession, data_dir: str) -> list[tuple[str, F.Column]]:
+def _validation_rules() -> list[tuple[str, F.Column]]:
     has_text = lambda c: F.coalesce(
         F.exists(F.coalesce(F.col(c), F.array()), lambda x: F.coalesce(x, F.lit("")).rlike("[^ \\t\\n\\x0B\\f\\r]")),
         F.lit(False),
     )
-    host = F.lower(url_host(F.col("link")))
-    allowed = allowed_domain_test(spark, data_dir, host)
     return [
         ("empty_title", ~has_text("title")),
         ("empty_message", ~has_text("message")),
         ("bad_date", posted_date(F.col("date")).isNull()),
         ("date_suffix", ~F.coalesce(F.col("date"), F.lit("")).rlike("(^|[^ ])  \\z")),
         ("fragment", F.col("link").contains("#")),
-        ("off_domain", ~F.coalesce(allowed, F.lit(False))),
+        ("off_domain", F.col("allowed_domain").isNull()),
     ]
 
 
@@ -85,12 +65,12 @@ def validate_item_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``outcome=passed`` the items that go on to normalisation. Returns the quarantined
     (item_seq, link, violations).
     """
-    items = read_table(spark, data_dir, "scraped_items")
-    rules = _validation_rules(spark, data_dir)
+    items = with_allowed_domain(spark, data_dir, read_table(spark, data_dir, "scraped_items"), url_host(F.col("link")))
+    rules = _validation_rules()
     broken = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull()
     )
-    checked = items.withColumn("violations", broken).withColumn(
+    checked = items.withColumn("violations", broken).drop("allowed_domain").withColumn(
         "outcome", F.when(F.size("violations") > 0, F.lit("quarantine")).otherwise(F.lit("passed"))
     )
     table = write_output(checked, spark, "validated_items", out_dir, partition_by=["outcome"])

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.dates import posted_month
 from topicflow.functions.text import char_length, is_blank, label_by_tag, tag_list, word_count, word_tokens
 from topicflow.functions.urls import url_path
+from topicflow.operators.lookup import path_prefixes, with_longest_key
 from topicflow.operators.metrics import auc_from_predictions as _auc_from_predictions
 from topicflow.operators.metrics import auc_from_scores as _auc_from_scores
 from topicflow.operators.metrics import approx_auc_binned as _approx_auc_binned
@@ -64,17 +67,11 @@ def quarantine_bad_topic_lines(spark: SparkSession, data_dir: str, out_dir: str
 def prepare_labelled_posts(
     spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, out_dir: str | None = None
 ) -> DataFrame:
-    """Cleaned, tagged and labelled posts, written as a table partitioned by category."""
+    """Cleaned, tagged and labelled posts, written as a table."""
     posts = labelled_posts(spark, data_dir, target).select(
         "file_name", "line_no", "id", "category", "title", "message", "tags", "date", "label"
     )
-    return write_output(posts, spark, "labelled_posts", out_dir, partition_by=["category"]).select(
-        "file_name", "line_no", "id", "category", "title", "message", "tags", "date", "label"
-    )
-
-
-# Topic files get one folder per forum category; a forum has a handful of sections.
-MAX_XML_CATEGORIES = 1000
+    return write_output(posts, spark, "labelled_posts", out_dir)
 
 
 def number_topic_records(
@@ -89,13 +86,11 @@ def number_topic_records(
     numbered = assign_ids(records.drop("id"), ["file_name", "line_no"], eligible=F.col("has_id")).drop("has_id")
     table = write_output(numbered, spark, "numbered_topics", out_dir)
     xml_root = xml_dir or fresh_path(spark, "numbered_topic_files")
-    categories = table.select("category").distinct().limit(MAX_XML_CATEGORIES + 1).collect()
-    if len(categories) > MAX_XML_CATEGORIES:
-        raise ValueError(f"more than {MAX_XML_CATEGORIES} categories; topic files are written one folder per category")
-    for row in categories:
+    for row in table.select("category").distinct().toLocalIterator():
         part = table.filter(F.col("category").eqNullSafe(F.lit(row["category"])))
-        name = "none" if row["category"] is None else row["category"]
-        topic_xml.write_topic_documents(part, f"{xml_root}/category={name}", row["category"] or "")
+        # A marked name for null, and no character in a folder name that a path would read otherwise.
+        name = "no-category" if row["category"] is None else f"category={quote(row['category'], safe='')}"
+        topic_xml.write_topic_documents(part, f"{xml_root}/{name}", row["category"] or "")
     return table.select("file_name", "line_no", "old_id", "id")
 
 
@@ -122,7 +117,7 @@ def topic_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         joined.withColumn("problem", problem)
         .filter(F.col("problem").isNotNull())
-        .select("file_name", "line_no", F.when(F.col("has_id"), F.col("id")).alias("id"), "problem")
+        .select("file_name", "line_no", F.coalesce("id", F.lit("")).alias("id"), "problem")
     )
 
 
@@ -351,45 +346,15 @@ def cv_fold_assignment(spark: SparkSession, data_dir: str, seed: int = 42, k: in
     return posts.select(*POST_KEY, "label", fold_of(POST_KEY, seed, k).alias("fold"))
 
 
-# Above this many forum sections the section lookup becomes a join instead of an expression.
-MAX_INLINE_SECTIONS = 10000
-
-
-def link_section_category(spark: SparkSession, data_dir: str, link) -> F.Column | None:
-    """Category of the forum section a link's path starts with ("/" + section + "/"), as an expression.
+def category_link_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose link points into a different forum section than their file's category.
 
-    The seeds table holds one row per forum section; it is read once, checked against
-    ``MAX_INLINE_SECTIONS`` and turned into a CASE expression, longest section first, so
-    the lookup needs no join or shuffle. Returns None when there are too many sections.
+    A link's section is the longest one that its path starts with.
     """
-    seeds = read_table(spark, data_dir, "crawl_seeds").select("section", "category").distinct()
-    rows = seeds.limit(MAX_INLINE_SECTIONS + 1).collect()
-    if len(rows) > MAX_INLINE_SECTIONS:
-        return None
-    path = url_path(link)
-    expr = None
-    for r in sorted(rows, key=lambda r: (-len(r["section"] or ""), r["section"] or "", r["category"] or "")):
-        cond = path.startswith("/" + (r["section"] or "") + "/")
-        value = F.lit(r["category"]).cast("string")
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr if expr is not None else F.lit(None).cast("string")
-
-
-def category_link_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose link points into a different forum section than their file's category."""
     recs = topic_records(spark, data_dir).select("file_name", "line_no", "category", "link")
-    lookup = link_section_category(spark, data_dir, F.col("link"))
-    if lookup is not None:
-        out = recs.withColumn("link_category", lookup)
-    else:
-        seeds = read_table(spark, data_dir, "crawl_seeds").select("section", F.col("category").alias("link_category"))
-        with_path = recs.withColumn("_path", url_path(F.col("link")))
-        matched = with_path.join(
-            seeds, with_path["_path"].startswith(F.concat(F.lit("/"), seeds["section"], F.lit("/"))), "left"
-        )
-        out = matched.groupBy("file_name", "line_no", "category").agg(
-            F.max_by(F.col("link_category"), F.length(F.col("section"))).alias("link_category")
-        )
+    section = F.concat(F.lit("/"), F.coalesce("section", F.lit("")), F.lit("/")).alias("key")
+    sections = read_table(spark, data_dir, "crawl_seeds").select(section, F.col("category").alias("value"))
+    out = with_longest_key(recs, url_path(F.col("link")), path_prefixes, sections, "link_category")
     return out.filter(~F.col("category").eqNullSafe(F.col("link_category"))).select(
         "file_name", "line_no", "category", "link_category"
     )

@@ -2,7 +2,7 @@
 
 Jobs write their outputs and lineage cuts under the folder that the cluster names in
 ``spark.checkpoint.dir``. Only when that setting is absent (a local session, a test) does
-the library create a folder of its own and register it as the checkpoint folder.
+the library create a folder of its own; on a cluster it stops instead and register it as the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="topicflow-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -105,6 +107,13 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(app)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists and is a folder, in whatever store it lies."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(store.exists(place)) and bool(store.getFileStatus(place).isDirectory())
+
+
 def path_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
     jvm = spark.sparkContext._jvm

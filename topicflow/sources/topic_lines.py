@@ -56,7 +56,10 @@ def file_categories(lines: DataFrame) -> DataFrame:
         F.nullif(F.regexp_extract(F.col("trimmed"), "\\scategory\\s*=\\s*'([^']*)'", 1), F.lit("")),
         F.when(F.col("trimmed").rlike("\\scategory\\s*=\\s*(\"\"|'')"), F.lit("")),
     )
-    decoded = _decode_basic_entities(value)
+    # Values whose references are all known are decoded by the XML parser, others as far as possible.
+    safe = value.rlike('^([^&<"]|&(lt|gt|amp|quot|apos|#(3[2-9]|[4-9][0-9]|[1-9][0-9]{2,3})|#x([2-9A-Fa-f][0-9A-Fa-f]|[1-9A-Fa-f][0-9A-Fa-f]{2}));)*$')
+    element = F.concat(F.lit('<a b="'), value, F.lit('"/>'))
+    decoded = F.when(safe & value.contains("&#"), F.xpath_string(element, F.lit("/a/@b"))).otherwise(_decode_basic_entities(value))
     return roots.groupBy("file_name").agg(
         F.min_by(F.struct(decoded.alias("category")), F.col("line_no")).getField("category").alias("category")
     )

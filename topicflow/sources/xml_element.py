@@ -25,17 +25,30 @@ def parse_element(text: str | None) -> dict | None:
     if text is None or text.strip(" \t\r\n") == "":
         return None
     found: list = []
+    depth = 0
 
     def start(name, attrs):
+        nonlocal depth
+        depth += 1
         if not found:
             found.append((name, attrs))
 
+    def end(_name):
+        nonlocal depth
+        depth -= 1
+
     def refuse(*_args):
         raise _Refused()
 
+    def refuse_outside(*_args):
+        if depth == 0:
+            raise _Refused()
+
     parser = expat.ParserCreate()
     parser.StartElementHandler = start
-    parser.StartDoctypeDeclHandler = refuse
+    parser.EndElementHandler = end
+    parser.CommentHandler = parser.ProcessingInstructionHandler = refuse_outside
+    parser.StartDoctypeDeclHandler = parser.XmlDeclHandler = refuse
     parser.EntityDeclHandler = refuse
     try:
         parser.Parse(text, True)

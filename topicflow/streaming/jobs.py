@@ -8,8 +8,8 @@ Running a job again with the same checkpoint resumes where it stopped:
 - counting jobs keep one small state row per (hour, key) and rewrite their result table
   from the complete state in each batch, which is idempotent if a batch is replayed.
 
-Late rows are never dropped: the counts are kept in complete mode, and the watermark
-only bounds the state of the dedup step, whose copies arrive together.
+Late rows are never dropped, in whatever order files arrive: the counts are kept in
+complete mode, and the dedup step remembers the id of every message it has seen.
 """
 
 from __future__ import annotations
@@ -22,11 +22,8 @@ from topicflow.functions.text import clean_text, tags_of_title
 from topicflow.functions.urls import strip_fragment
 from topicflow.operators import crawl as ops
 from topicflow.operators.posts import DEFAULT_TARGET
-from topicflow.session import fresh_path
-from topicflow.sources.tables import SCHEMAS
-
-# How long a redelivered message copy can trail the first copy (by arrival time).
-DEDUP_DELAY = "1 hour"
+from topicflow.session import fresh_path, is_folder
+from topicflow.sources.tables import SCHEMAS, table_path
 
 
 def read_stream(
@@ -35,13 +32,15 @@ def read_stream(
     """A file stream with the fixed schema of ``table``.
 
     ``source`` is a folder that receives the table's Parquet files as they arrive; when
-    absent, the stream watches ``data_dir`` for the table's own file.
+    absent, the stream reads the table in ``data_dir``, a single file or a folder of part files.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if source:
         return reader.parquet(source)
+    if is_folder(spark, table_path(data_dir, table)):
+        return reader.parquet(table_path(data_dir, table))
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
 
 
@@ -84,8 +83,8 @@ def ingest_items(pages: DataFrame) -> DataFrame:
 
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
-    """One row per msg_id; copies share msg_id and arrival time, so state is dropped behind the watermark."""
-    return messages.withWatermark("received_at", DEDUP_DELAY).dropDuplicates(["msg_id", "received_at"])
+    """One row per msg_id. The state is one id per message, and no message is too late for it."""
+    return messages.dropDuplicates(["msg_id"])
 
 
 def keyword_mentions(messages: DataFrame, target: str = DEFAULT_TARGET, late_after: str = "2 hours") -> DataFrame:
