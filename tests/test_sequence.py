@@ -32,17 +32,18 @@ def test_running_sum_matches_cumsum(spark):
         assert got[k] == total
 
 
-def test_salted_top_k_matches_plain_window(spark):
+def test_top_k_per_group(spark):
     from topicflow.operators.ranking import top_k_per_group
 
     rows = [(g, f"t{i}", (i * 31 + g * 7) % 23) for g in range(3) for i in range(400)]
     df = spark.createDataFrame(rows, "g int, item string, c long")
     order = [F.desc("c"), F.asc("item")]
-    plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).filter("rank <= 7")
-    got = top_k_per_group(df, ["g"], order, "item", 7, salts=5)
-    assert sorted(map(tuple, got.select("g", "rank", "item", "c").collect())) == sorted(
-        map(tuple, plain.select("g", "rank", "item", "c").collect())
-    )
+    got = top_k_per_group(df, ["g"], order, 7)
+    expected = []
+    for g in range(3):
+        best = sorted((-c, item) for group, item, c in rows if group == g)[:7]
+        expected += [(g, k + 1, item, -c) for k, (c, item) in enumerate(best)]
+    assert sorted(map(tuple, got.select("g", "rank", "item", "c").collect())) == expected
 
 
 @settings(max_examples=4, deadline=None)

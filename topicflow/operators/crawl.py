@@ -112,13 +112,14 @@ def expand_pagination(
 def stored_pages_for(frontier: DataFrame, fetches: DataFrame, url_col: str = "url") -> DataFrame:
     """The stored page (latest successful fetch) of each frontier URL, matched without fragment.
 
-    The frontier is joined before the latest fetch is chosen, so only fetches of wanted
-    URLs are aggregated. Columns: the frontier's columns plus fetch_id, fetched_at, html.
+    The latest fetch is chosen from narrow columns; bodies are then joined by fetch_id, so those
+    of a page fetched very often never meet under its URL. Columns: the frontier's columns plus
+    fetch_id, fetched_at, html.
     """
-    wanted = frontier.select(F.col(url_col).alias("page_url")).distinct()
-    candidates = successful_fetches(fetches).join(wanted, "page_url", "left_semi")
-    latest = latest_per_url(candidates, ["fetch_id", "fetched_at", "html"])
-    return frontier.join(latest, frontier[url_col] == latest["page_url"], "inner").drop("page_url")
+    ok = successful_fetches(fetches)
+    latest = latest_per_url(ok.select("page_url", "fetch_id", "fetched_at"), ["fetch_id", "fetched_at"])
+    chosen = frontier.join(latest, frontier[url_col] == latest["page_url"], "inner").drop("page_url")
+    return chosen.join(ok.select("fetch_id", "html"), "fetch_id").select(*frontier.columns, "fetch_id", "fetched_at", "html")
 
 
 def listing_anchors(listing_pages: DataFrame, layout: html_helpers.Layout = html_helpers.DEFAULT_LAYOUT) -> DataFrame:

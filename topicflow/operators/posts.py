@@ -26,25 +26,6 @@ def prepare_posts(records: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame
     return out.withColumn("label", label_by_tag(F.col("tags"), target))
 
 
-def to_posts(labelled: DataFrame, keep_title: bool = True) -> DataFrame:
-    """Project labelled posts on the post schema: id, title, message, tags, date, label (title optional)."""
-    cols = ["id"] + (["title"] if keep_title else []) + ["message", "tags", "date", "label"]
-    return labelled.select(*cols)
-
-
-def union_classes(*parts: DataFrame) -> DataFrame:
-    """Bag union of class samples, matched by column name."""
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def split_by_label(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(positive, negative) posts."""
-    return posts.filter(F.col("label") > 0.0), posts.filter(F.col("label") < 1.0)
-
-
 def preview(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
     """The first ``n`` rows in a stated order (a distributed top-k, not a global sort)."""
     return df.orderBy(*order_by).limit(n)

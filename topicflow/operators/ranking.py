@@ -1,11 +1,4 @@
-"""Exact top-k per group without sorting a whole hot group in one task.
-
-A window partitioned by the group alone sends every candidate of a large group (all
-tokens of one label, all tags of the main category) to one task. Ranking first within
-(group, salt) sub-groups, where the salt is a hash of the ranked item, keeps at most
-k candidates per sub-group; the global top k of a group is always among them, so the
-final window sees at most k * salts rows per group.
-"""
+"""Top-k rows per group."""
 
 from __future__ import annotations
 
@@ -13,12 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k_per_group(
-    df: DataFrame, group_cols: list[str], order: list[Column], item_col: str, k: int, salts: int = 32
-) -> DataFrame:
-    """Rows of ``df`` ranked 1..k within each group by ``order`` (a total order), with ``rank`` (int)."""
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(item_col)), F.lit(salts)))
-    first = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
-    survivors = salted.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= k).drop("_r", "_salt")
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return survivors.withColumn("rank", F.row_number().over(final).cast("int")).filter(F.col("rank") <= k)
+def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int) -> DataFrame:
+    """Rows of ``df`` ranked 1..k within each group by ``order`` (a total order), with ``rank`` (int).
+
+    Spark keeps k rows per group in each task before the shuffle, so a hot group is never sorted in one task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order))
+    return df.withColumn("rank", rank).filter(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))

@@ -13,6 +13,7 @@ from topicflow.operators.lookup import host_suffixes, with_longest_key
 from topicflow.operators.normalize import DEFAULT_CATEGORY, items_to_topics
 from topicflow.operators.posts import DEFAULT_TARGET, prepare_posts
 from topicflow.operators.sequence import assign_ids
+from topicflow.operators.split import holdout_complement, stratified_sample
 from topicflow.session import fresh_path, write_output
 from topicflow.sources import feeds, topic_lines, topic_xml
 from topicflow.sources.lines import read_numbered_lines
@@ -36,6 +37,30 @@ def label_scraped_items(
     return write_output(posts, spark, "labelled_items", out_dir)
 
 
+def sample_training_topics(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = DEFAULT_TARGET,
+    fractions: tuple[tuple[float, float], ...] = ((0.0, 0.9), (1.0, 0.9)),
+    seed: int = 42,
+    train_dir: str | None = None,
+    holdout_dir: str | None = None,
+) -> DataFrame:
+    """Training items sampled per label, and all items whose topic no training item has.
+
+    ``fractions`` pairs each label with its training share. An item's draw is a hash of its item_seq and
+    the seed. Other versions of a training topic are on neither side, so no topic is on both. Both
+    sides are written as tables.
+    """
+    posts = label_scraped_items(spark, data_dir, target)
+    items = posts.select("item_seq", strip_fragment(F.col("link")).alias("topic"), "label")
+    train = stratified_sample(items, ["item_seq"], dict(fractions), seed)
+    train = write_output(train, spark, "training_topics", train_dir)
+    holdout = write_output(holdout_complement(items, train, ["topic"]), spark, "holdout_topics", holdout_dir)
+    sides = train.withColumn("is_train", F.lit(True)).unionByName(holdout.withColumn("is_train", F.lit(False)))
+    return sides.select("item_seq", "topic", "label", "is_train")
+
+
 def with_allowed_domain(spark: SparkSession, data_dir: str, df: DataFrame, host: F.Column) -> DataFrame:
     """Add ``allowed_domain``: the seeds' domain that the host is or lies below, or null."""
     domains = read_table(spark, data_dir, "crawl_seeds").select(F.lower("allowed_domain").alias("key"))

@@ -147,21 +147,34 @@ def _exploded_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select("file_name", "line_no", "category", F.explode(tag_list(F.col("tags"))).alias("tag"))
 
 
+def _occurrences_and_posts(posts: DataFrame, items: F.Column, *keep: str) -> DataFrame:
+    """Counters (item, occurrence, post): one row per occurrence of an item and one per post that holds it.
+
+    Summed by item they give both totals in one shuffle, after partial sums in each task.
+    """
+    counter = lambda occurrence, post: lambda item: F.struct(
+        item.alias("item"), F.lit(occurrence).cast("long").alias("occurrence"), F.lit(post).cast("long").alias("post")
+    )
+    listed = posts.select(*keep, items.alias("_items"))
+    both = F.concat(F.transform("_items", counter(1, 0)), F.transform(F.array_distinct("_items"), counter(0, 1)))
+    return listed.select(*keep, F.inline(both))
+
+
 def tag_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each title tag and the number of posts holding it."""
-    tags = _exploded_tags(spark, data_dir)
-    per_post = tags.groupBy("tag", "file_name", "line_no").agg(F.count(F.lit(1)).alias("k"))
-    return per_post.groupBy("tag").agg(F.sum("k").alias("occurrences"), F.count(F.lit(1)).alias("posts"))
+    counts = _occurrences_and_posts(labelled_posts(spark, data_dir), tag_list(F.col("tags")))
+    return counts.groupBy(F.col("item").alias("tag")).agg(
+        F.sum("occurrence").alias("occurrences"), F.sum("post").alias("posts")
+    )
 
 
 def top_tags_per_category(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent title tags of each category.
 
-    Counts are aggregated per (category, tag) first, then ranked with the salted
-    two-stage top-k, so the main category's tags are not sorted in one task.
+    Counts are aggregated per (category, tag) first, then ranked.
     """
     counts = _exploded_tags(spark, data_dir).groupBy("category", "tag").agg(F.count(F.lit(1)).alias("occurrences"))
-    ranked = top_k_per_group(counts, ["category"], [F.desc("occurrences"), F.asc("tag")], "tag", n)
+    ranked = top_k_per_group(counts, ["category"], [F.desc("occurrences"), F.asc("tag")], n)
     return ranked.select("category", "rank", "tag", "occurrences")
 
 
@@ -244,19 +257,17 @@ def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_terms_by_label(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent message tokens per label."""
     counts = _tokens(spark, data_dir).groupBy("label", "token").agg(F.count(F.lit(1)).alias("occurrences"))
-    ranked = top_k_per_group(counts, ["label"], [F.desc("occurrences"), F.asc("token")], "token", n)
+    ranked = top_k_per_group(counts, ["label"], [F.desc("occurrences"), F.asc("token")], n)
     return ranked.select("label", "rank", "token", "occurrences")
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token: posts containing it, total occurrences, positive posts containing it."""
-    per_post = _tokens(spark, data_dir).groupBy("token", "file_name", "line_no", "label").agg(
-        F.count(F.lit(1)).alias("k")
-    )
-    return per_post.groupBy("token").agg(
-        F.count(F.lit(1)).alias("df"),
-        F.sum("k").alias("tf"),
-        F.count_if(F.col("label") == 1.0).alias("pos_df"),
+    counts = _occurrences_and_posts(labelled_posts(spark, data_dir), word_tokens(F.col("message")), "label")
+    return counts.groupBy(F.col("item").alias("token")).agg(
+        F.sum("post").alias("df"),
+        F.sum("occurrence").alias("tf"),
+        F.sum(F.when(F.col("label") == 1.0, F.col("post")).otherwise(F.lit(0))).alias("pos_df"),
     )
 
 
@@ -360,8 +371,16 @@ def category_link_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_top_terms(spark: SparkSession, data_dir: str, max_rows: int = 50) -> DataFrame:
-    """Heavy-hitter message tokens with estimated counts, from bounded-memory summaries."""
-    from topicflow.operators.sketches import heavy_hitters
+def approx_top_terms(
+    spark: SparkSession, data_dir: str, max_rows: int = 50, min_share: float = 0.002, max_tracked: int = 10000
+) -> DataFrame:
+    """Heavy-hitter message tokens with estimated counts, from one bounded-memory sketch per task.
 
-    return heavy_hitters(_tokens(spark, data_dir), max_rows=max_rows).select("token", F.col("est").cast("long"))
+    With 10,000 tracked tokens an estimate is off by less than 1/2000 of all tokens, so a token with an
+    estimated share of ``min_share`` has a true share of at least 0.0015.
+    """
+    sketch = F.expr(f"approx_top_k(token, {max_rows}, {max_tracked})").alias("top")
+    found = _tokens(spark, data_dir).agg(sketch, F.count("token").alias("n")).select("n", F.inline("top"))
+    return found.filter(F.col("count") >= F.col("n") * F.lit(min_share)).select(
+        F.col("item").alias("token"), F.col("count").cast("long").alias("est")
+    )

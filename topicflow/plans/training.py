@@ -33,7 +33,7 @@ def holdout_model(posts: DataFrame, name: str, inputs: list[str], params: dict)
 
     def fit():
         train = posts.filter(F.col("is_train"))
-        p = ml.FIXED_PARAMS
+        p = ml.FIXED_PARAMS | params
         return ml.fit_text_classifier(train, p["num_features"], p["reg_param"], p["max_iter"]), {"kind": "holdout"}
 
     return load_or_fit(spark, name, inputs, params, fit)
@@ -58,19 +58,30 @@ def holdout_metrics(posts: DataFrame, model: PipelineModel) -> DataFrame:
     ).select("*", balanced_auc().alias("auc_pred"), F.lit(auc_score).cast("double").alias("auc_score"))
 
 
-def _fixed(spark: SparkSession, data_dir: str, seed: int = 42):
+def _fixed(spark: SparkSession, data_dir: str, seed: int = 42, target: str = DEFAULT_TARGET, **params):
     # The split posts are written once and read back, so the class check, the fit and
     # the evaluation scan a Parquet table instead of parsing the topic files again.
-    split = split_posts(labelled_posts(spark, data_dir, DEFAULT_TARGET), POST_KEY, seed)
+    split = split_posts(labelled_posts(spark, data_dir, target), POST_KEY, seed)
     posts = write_table(split, fresh_path(spark, "split_posts"))
     inputs = [table_path(data_dir, "topic_lines")]
-    model, _info, path = holdout_model(posts, "holdout", inputs, {"target": DEFAULT_TARGET, "seed": seed, **ml.FIXED_PARAMS})
+    params = {"target": target, "seed": seed, **ml.FIXED_PARAMS, **params}
+    model, _info, path = holdout_model(posts, "holdout", inputs, params)
     return posts, model, path
 
 
-def train_holdout_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Fixed-parameter classifier: train on 90% of labelled posts, report hold-out counts and ROC areas."""
-    posts, model, _ = _fixed(spark, data_dir, seed)
+def train_holdout_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = 42,
+    target: str = DEFAULT_TARGET,
+    num_features: int = ml.FIXED_PARAMS["num_features"],
+    reg_param: float = ml.FIXED_PARAMS["reg_param"],
+    max_iter: int = ml.FIXED_PARAMS["max_iter"],
+) -> DataFrame:
+    """Classifier of posts about ``target``: train on 90% of labelled posts, report hold-out counts and ROC areas."""
+    posts, model, _ = _fixed(
+        spark, data_dir, seed, target, num_features=num_features, reg_param=reg_param, max_iter=max_iter
+    )
     return holdout_metrics(posts, model)
 
 
@@ -241,5 +252,5 @@ def tuned_model_top_terms(spark: SparkSession, data_dir: str, seed: int = 42, n:
     signed = weights.select(
         "token", "occurrences", "weight", F.explode(F.array(F.lit("positive"), F.lit("negative"))).alias("direction")
     ).withColumn("_key", F.when(F.col("direction") == "positive", -F.col("weight")).otherwise(F.col("weight")))
-    ranked = top_k_per_group(signed, ["direction"], [F.asc("_key"), F.asc("token")], "token", n)
+    ranked = top_k_per_group(signed, ["direction"], [F.asc("_key"), F.asc("token")], n)
     return ranked.select("direction", "rank", "token", "weight", "occurrences")
