@@ -2,7 +2,8 @@
 
 Jobs write their outputs and lineage cuts under the folder that the cluster names in
 ``spark.checkpoint.dir``. Only when that setting is absent (a local session, a test) does
-the library create a folder of its own; on a cluster it stops instead and register it as the checkpoint folder.
+the library create a folder of its own and register it as the checkpoint folder; on a
+cluster it stops instead.
 """
 
 from __future__ import annotations
