@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -14,10 +16,9 @@ from pyspark.sql import functions as F
 from topicflow.session import ship_package
 
 SPACE = "▁"  # how the vocabulary writes a space
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000  # after so many, words not met again are forgotten
 CHARS_AT_ONCE = 2_000_000  # of the texts whose words are looked up together
 CHECK_EVERY = 256  # characters between two looks for a common boundary
-ONE = (1,)
 
 
 def _ordinary(text: str) -> bool:
@@ -51,13 +52,13 @@ class PieceCodec:
             self.texts[i] = piece.replace(SPACE, " ").encode()
         for piece, i in self.bytes.items():
             self.texts[i] = bytes([int(piece[3:-1], 16)])
-        ends: dict[str, set[int]] = {}
+        self.pieces = ahocorasick.Automaton()
         for piece in self.ids:
-            ends.setdefault(piece[-2:], {1}).add(len(piece))
-        # By their last two characters: the lengths that a piece can have, longest first.
-        self.lengths = {end: sorted(found, reverse=True) for end, found in ends.items()}
+            self.pieces.add_word(piece, piece)
+        self.pieces.make_automaton()
         self.stays_apart = lru_cache(500_000)(self._stays_apart)
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Merge neighbours into the best-scored piece, leftmost first, until none is left. For short texts."""
@@ -74,17 +75,16 @@ class PieceCodec:
 
     def _extend(self, last: list[str], text: str, end: int, done: int = 0) -> None:
         """Add to ``last`` the last piece at each position up to ``end``; last[k] ends at ``done + k``."""
-        ids, lengths, apart = self.ids, self.lengths, self.stays_apart
-        for at in range(done + len(last), end + 1):
-            for size in lengths.get(text[at - 2 : at], ONE) if at > 1 else ONE:
-                if at - size >= done:
-                    piece = text[at - size : at]
-                    before = last[at - size - done]
-                    if piece in ids and apart(before if before in ids else "", piece):
-                        last.append(piece)
-                        break
-            else:
-                last.append(text[at - 1])  # outside the vocabulary: merges with nothing
+        apart, at = self.stays_apart, done + len(last)
+        for stop, piece in self.pieces.iter(text, max(done, at - self.longest), end):  # the longest at each position first
+            if stop + 1 >= at:
+                while at <= stop:
+                    last.append(text[at - 1])  # outside the vocabulary: merges with nothing
+                    at += 1
+                if apart(last[at - len(piece) - done], piece):
+                    last.append(piece)
+                    at += 1
+        last += text[at - 1 : end]
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of a text in the vocabulary's own writing (spaces as U+2581)."""
@@ -131,16 +131,19 @@ class PieceCodec:
                 same += 1
             del last[same + 1 :]
             self._extend(last, new, len(new))
-            self.words[word] = np.array(self._path(last, len(new)), np.int32).tobytes()
+            self.words[word] = array("i", self._path(last, len(new))).tobytes()
             text = new
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of several texts, whose ordinary words are looked up together."""
         split = [text.split(" ") if _ordinary(text) else None for text in texts]
         words = set().union(*filter(None, split))
-        if len(self.words) + len(new := words - self.words.keys()) > CACHED_WORDS:
-            self.words, new = {}, words
-        self.learn(new)
+        if len(self.words) > CACHED_WORDS:
+            self.words, self.older_words = {}, self.words
+        new = words - self.words.keys()
+        again = new & self.older_words.keys()
+        self.words |= {word: self.older_words[word] for word in again}
+        self.learn(new - again)
         known = self.words
         return [self.encode(text) if row is None else np.frombuffer(b"".join([known[w] for w in row]), np.int32) for text, row in zip(texts, split)]
 
