@@ -1,8 +1,8 @@
 """Saved models keyed by their training input, so scoring jobs load instead of refitting.
 
 A model is saved under ``<work folder>/models/<name>-<key>``, where the key hashes the
-input folder, the size and modification time of its files, and the parameters. A job
-loads a committed model with that key, or fits, saves and then loads it.
+input folder, the size and modification time of its files, the parameters and
+PIPELINE_VERSION. A job loads a committed model with that key, or fits, saves and then loads it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 from topicflow.session import path_committed, work_dir
 
+# Raise this with every change to parsing, cleaning, labels or features, so that no model of the older code is loaded.
+PIPELINE_VERSION = 2
+
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Sizes and modification times of the files under ``paths`` (from the file system, not the data)."""
@@ -37,7 +40,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 def model_path(spark: SparkSession, name: str, inputs: list[str], params: dict) -> str:
     key = hashlib.sha256(
-        (input_fingerprint(spark, inputs) + json.dumps(params, sort_keys=True)).encode("utf-8")
+        (f"{PIPELINE_VERSION}|" + input_fingerprint(spark, inputs) + json.dumps(params, sort_keys=True)).encode("utf-8")
     ).hexdigest()[:16]
     return f"{work_dir(spark)}/models/{name}-{key}"
 

@@ -48,7 +48,7 @@ def pages_to_holdout_metrics(
     split = split_posts(posts, ["id"], seed).persist()
     inputs = [table_path(data_dir, "crawl_seeds"), table_path(data_dir, "fetched_pages")]
     params = {"target": target, "seed": seed, "category": category, **ml.FIXED_PARAMS}
-    model, _info, _path = holdout_model(split, "pages_holdout", inputs, params)
+    model, _info, _path = holdout_model(spark, lambda: split, "pages_holdout", inputs, params)
     try:
         return holdout_metrics(split, model)
     finally:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,13 @@ def split_posts(posts: DataFrame, keys: list[str], seed: int = 42) -> DataFrame:
     return ml.as_text(posts.withColumn("is_train", is_train(keys, seed)), "message")
 
 
-def holdout_model(posts: DataFrame, name: str, inputs: list[str], params: dict) -> tuple[PipelineModel, dict, str]:
-    """The fixed-parameter model trained on the training side of ``posts`` (loaded when saved before)."""
-    spark = posts.sparkSession
+def holdout_model(
+    spark: SparkSession, posts: Callable[[], DataFrame], name: str, inputs: list[str], params: dict
+) -> tuple[PipelineModel, dict, str]:
+    """The fixed-parameter model trained on the training side of ``posts()``, which a saved model makes needless."""
 
     def fit():
-        train = posts.filter(F.col("is_train"))
+        train = posts().filter(F.col("is_train"))
         p = ml.FIXED_PARAMS | params
         return ml.fit_text_classifier(train, p["num_features"], p["reg_param"], p["max_iter"]), {"kind": "holdout"}
 
@@ -58,15 +60,36 @@ def holdout_metrics(posts: DataFrame, model: PipelineModel) -> DataFrame:
     ).select("*", balanced_auc().alias("auc_pred"), F.lit(auc_score).cast("double").alias("auc_score"))
 
 
-def _fixed(spark: SparkSession, data_dir: str, seed: int = 42, target: str = DEFAULT_TARGET, **params):
+def _split_table(spark: SparkSession, data_dir: str, seed: int, target: str) -> DataFrame:
     # The split posts are written once and read back, so the class check, the fit and
     # the evaluation scan a Parquet table instead of parsing the topic files again.
     split = split_posts(labelled_posts(spark, data_dir, target), POST_KEY, seed)
-    posts = write_table(split, fresh_path(spark, "split_posts"))
+    return write_table(split, fresh_path(spark, "split_posts"))
+
+
+def fixed_model(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = 42,
+    target: str = DEFAULT_TARGET,
+    posts: DataFrame | None = None,
+    **params,
+) -> PipelineModel:
+    """The fixed hold-out model of a data folder; topic files are parsed only if it is not saved yet.
+
+    ``posts`` are the split posts, if the caller has them already.
+    """
     inputs = [table_path(data_dir, "topic_lines")]
     params = {"target": target, "seed": seed, **ml.FIXED_PARAMS, **params}
-    model, _info, path = holdout_model(posts, "holdout", inputs, params)
-    return posts, model, path
+    table = (lambda: _split_table(spark, data_dir, seed, target)) if posts is None else (lambda: posts)
+    return holdout_model(spark, table, "holdout", inputs, params)[0]
+
+
+def _fixed(
+    spark: SparkSession, data_dir: str, seed: int = 42, target: str = DEFAULT_TARGET, **params
+) -> tuple[DataFrame, PipelineModel]:
+    posts = _split_table(spark, data_dir, seed, target)
+    return posts, fixed_model(spark, data_dir, seed, target, posts, **params)
 
 
 def train_holdout_classifier(
@@ -79,7 +102,7 @@ def train_holdout_classifier(
     max_iter: int = ml.FIXED_PARAMS["max_iter"],
 ) -> DataFrame:
     """Classifier of posts about ``target``: train on 90% of labelled posts, report hold-out counts and ROC areas."""
-    posts, model, _ = _fixed(
+    posts, model = _fixed(
         spark, data_dir, seed, target, num_features=num_features, reg_param=reg_param, max_iter=max_iter
     )
     return holdout_metrics(posts, model)
@@ -87,14 +110,14 @@ def train_holdout_classifier(
 
 def holdout_predictions(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The fixed model's probability and prediction for every hold-out post."""
-    posts, model, _ = _fixed(spark, data_dir, seed)
+    posts, model = _fixed(spark, data_dir, seed)
     test = posts.filter(~F.col("is_train")).select(*POST_KEY, "label", ml.TEXT)
     return ml.score(model, test).select(*POST_KEY, "label", "p_positive", "prediction")
 
 
 def score_corpus_batch(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Every labelled post scored by the fixed model: margin, class probabilities, prediction."""
-    posts, model, _ = _fixed(spark, data_dir, seed)
+    posts, model = _fixed(spark, data_dir, seed)
     scored = ml.score(model, posts.select(*POST_KEY, "label", ml.TEXT)).select(
         *POST_KEY, "label", "margin", "p_negative", "p_positive", "prediction"
     )
@@ -103,7 +126,7 @@ def score_corpus_batch(spark: SparkSession, data_dir: str, seed: int = 42, out_d
 
 def confusion_by_category(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Hold-out confusion counts of the fixed model per forum category."""
-    posts, model, _ = _fixed(spark, data_dir, seed)
+    posts, model = _fixed(spark, data_dir, seed)
     test = posts.filter(~F.col("is_train")).select("category", "label", ml.TEXT)
     scored = ml.score(model, test)
     return scored.groupBy("category").agg(*confusion_counts(scored))
@@ -124,11 +147,6 @@ def classify_messages(
     return ml.score(model, text).select(id_col, *keep, "p_negative", "p_positive", "prediction")
 
 
-def fixed_model(spark: SparkSession, data_dir: str, seed: int = 42) -> PipelineModel:
-    """The fixed hold-out model of a data folder (loaded when saved before)."""
-    return _fixed(spark, data_dir, seed)[1]
-
-
 # Tuning ---------------------------------------------------------------------------------
 
 TUNING_ROW = StructType(
@@ -226,7 +244,7 @@ def holdout_roc_curve(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     """
     from topicflow.operators.metrics import roc_points
 
-    posts, model, _ = _fixed(spark, data_dir, seed)
+    posts, model = _fixed(spark, data_dir, seed)
     test = ml.score(model, posts.filter(~F.col("is_train")).select("label", ml.TEXT))
     return roc_points(test.select("label", F.col("p_positive").alias("score")))
 
