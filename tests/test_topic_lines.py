@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from topicflow.operators.sequence import assign_ids
-from topicflow.sources.topic_lines import load_topic_file, quarantine_lines
+from topicflow.sources import topic_xml
+from topicflow.sources.topic_lines import decode_references, load_topic_file, quarantine_lines
 from topicflow.sources.xml_element import parse_element
 
 # A small topic file as stored lines; the last two lines are deliberately broken.
@@ -98,3 +99,19 @@ def test_numbered_lines_across_file_blocks(spark, tmp_dir):
     expected = {("big.txt", i + 1): v for i, v in enumerate(lines)}
     expected.update({("small.txt", 1): "a", ("small.txt", 2): "b"})
     assert got == expected
+
+
+def test_references_in_a_category_are_decoded(spark, tmp_dir):
+    # Made-up values as a file would write them.
+    written = {
+        "caf&#233;": "café", "&#x1F600; &amp;amp; &lt;b&gt;": "😀 &amp; <b>", "&#128512;&quot;": '😀"', "&#8364;&#x20AC;": "€€",
+        "a&amp;lt;": "a&lt;", "&#xD800;&amp;": "&#xD800;&", "": "",  # a lone surrogate is no character
+    }
+    df = spark.createDataFrame(list(written.items()), "raw string, expected string")
+    assert all(r.got == r.expected for r in df.select("expected", decode_references(F.col("raw")).alias("got")).collect())
+    lines = ['<forum category="caf&#233;">', '<topic id="1" title="t"/>', '<!-- made up --><topic id="2"/>', "</forum>"]
+    rows = spark.createDataFrame([("a", i, x) for i, x in enumerate(lines)], "file_name string, line_no long, value string")
+    assert [(r.id, r.category) for r in load_topic_file(rows).collect()] == [("1", "café")]
+    with open(f"{tmp_dir}/a.xml", "w", encoding="utf-8") as f:
+        f.write("\n".join([*lines[:2], lines[3]]))
+    assert [(r.id, r.category) for r in topic_xml.read_topic_documents(spark, f"{tmp_dir}/a.xml").collect()] == [("1", "café")]

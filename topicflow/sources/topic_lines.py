@@ -8,7 +8,7 @@ as strings. Lines that are not one well-formed element are set aside (quarantine
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicflow.sources.xml_element import with_parsed_element
@@ -56,20 +56,25 @@ def file_categories(lines: DataFrame) -> DataFrame:
         F.nullif(F.regexp_extract(F.col("trimmed"), "\\scategory\\s*=\\s*'([^']*)'", 1), F.lit("")),
         F.when(F.col("trimmed").rlike("\\scategory\\s*=\\s*(\"\"|'')"), F.lit("")),
     )
-    # Values whose references are all known are decoded by the XML parser, others as far as possible.
-    safe = value.rlike('^([^&<"]|&(lt|gt|amp|quot|apos|#(3[2-9]|[4-9][0-9]|[1-9][0-9]{2,3})|#x([2-9A-Fa-f][0-9A-Fa-f]|[1-9A-Fa-f][0-9A-Fa-f]{2}));)*$')
-    element = F.concat(F.lit('<a b="'), value, F.lit('"/>'))
-    decoded = F.when(safe & value.contains("&#"), F.xpath_string(element, F.lit("/a/@b"))).otherwise(_decode_basic_entities(value))
     return roots.groupBy("file_name").agg(
-        F.min_by(F.struct(decoded.alias("category")), F.col("line_no")).getField("category").alias("category")
+        F.min_by(F.struct(decode_references(value).alias("category")), F.col("line_no")).getField("category").alias("category")
     )
 
 
-def _decode_basic_entities(col) -> F.Column:
-    out = col
-    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+def decode_references(value: Column) -> Column:
+    """An attribute value as written in a file, with its character and entity references decoded.
+
+    The XML parser decodes a value that it is sure to accept; in any other, such as one that refers to a
+    surrogate, the five named entities are decoded and the rest stays as written.
+    """
+    decimal = "3[2-9]|[4-9][0-9]|[1-9][0-9]{2,3}|[1-4][0-9]{4}|[7-9][0-9]{4}|[1-9][0-9]{5}"
+    hexadecimal = "[2-9A-Fa-f][0-9A-Fa-f]|[1-9A-Fa-f][0-9A-Fa-f]{2}|[1-9A-Ca-c][0-9A-Fa-f]{3}|[1-9A-Fa-f][0-9A-Fa-f]{4}"
+    known = value.rlike(f'^([^&<"]|&(lt|gt|amp|quot|apos|#({decimal})|#x0*({hexadecimal}));)*$')
+    element = F.concat(F.lit('<a b="'), value, F.lit('"/>'))
+    named = value
+    for reference, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")):
+        named = F.replace(named, F.lit(reference), F.lit(character))
+    return F.when(known & value.contains("&#"), F.xpath_string(element, F.lit("/a/@b"))).otherwise(named)
 
 
 def parsed_topic_lines(lines: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from topicflow.sources.lines import read_numbered_lines
+from topicflow.sources.topic_lines import decode_references
 
 TOPIC_FIELDS = ("id", "date", "message", "link", "title")
 
@@ -70,14 +71,7 @@ def document_categories(spark: SparkSession, path: str) -> DataFrame:
     roots = lines.filter(F.col("value").rlike(pattern)).select(
         "file_path", "line_no", F.regexp_extract("value", pattern, 1).alias("category")
     )
-    decoded = roots.withColumn("category", _unescape(F.col("category")))
+    decoded = roots.withColumn("category", decode_references(F.col("category")))
     return decoded.groupBy("file_path").agg(
         F.min_by(F.col("category"), F.col("line_no")).alias("category")
     )
-
-
-def _unescape(col) -> F.Column:
-    out = col
-    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
