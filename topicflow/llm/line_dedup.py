@@ -22,12 +22,13 @@ def line_bitmaps(
     min_documents: int = 10,
     min_chars: int = 1,
     keep_first: bool = False,
+    min_words: int = 0,
 ) -> DataFrame:
     """(id, kept): which lines of a document stay, for documents that lose any.
 
     Lines are equal if they are so without ASCII white space at the ends and with A-Z lower-cased.
-    Lines of at least ``min_chars`` such characters that are found in at least ``min_documents``
-    documents go; with ``keep_first``, their first occurrence (by document id, then position) stays.
+    Lines of at least ``min_chars`` such characters and ``min_words`` words that are found in at least
+    ``min_documents`` documents go; with ``keep_first``, their first occurrence (by document id, then position) stays.
     ``kept`` maps a word number w to 64 bits for the lines 64 w to 64 w + 63, lowest bit first, 1 for
     kept; words without a dropped line are left out, which keeps the bitmaps of long texts small.
 
@@ -42,6 +43,9 @@ def line_bitmaps(
     # lower() is much faster than translate(), and the same for lines of ASCII characters alone.
     key = F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
     hashed = lines.select("id", "at", key.alias("key")).where(F.length("key") >= min_chars)
+    if min_words:
+        long = F.length("key") >= 2 * min_words - 1  # no shorter line holds so many words
+        hashed = hashed.where(F.when(long, F.size(F.split("key", r"\s+")) >= min_words))
     hashed = hashed.select(F.xxhash64("key").alias("h1"), F.hash("key").alias("h2"), "id", "at")
     ranged = hashed.repartitionByRange("h1", "h2", "id").sortWithinPartitions("h1", "h2", "id", "at")
     held = ranged.groupBy("h1", "h2", "id").agg(F.collect_list("at").alias("places"))
