@@ -32,6 +32,17 @@ def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch):
         assert result == plain(rows, 0.95)
 
 
+def test_pairs_of_blocks_are_made_in_tasks(spark, monkeypatch):
+    rng = np.random.default_rng(18)
+    rows = [(i, v.tolist(), None, 1) for i, v in enumerate(rng.normal(size=(200, 4)).astype(np.float32))]
+    table, sent = spark.createDataFrame(rows, TABLE), []
+    make = type(spark).createDataFrame
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda self, data, *a, **b: sent.append(data) or make(self, data, *a, **b))
+    assert {r["id"]: (r["n_links"], r["component_id"]) for r in vectors.cosine_groups(table).collect()} == plain(rows, 0.95)
+    assert not sent
+
+
 def test_no_usable_vector(spark):
     table = spark.createDataFrame([(1, None, 1, 1), (2, [0.0], 1, 1)], TABLE)
     assert sorted(map(tuple, vectors.cosine_groups(table).collect())) == [(1, 0, 1), (2, 0, 2)]

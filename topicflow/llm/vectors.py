@@ -199,13 +199,20 @@ def _pair_links(blocks: DataFrame, centres: np.ndarray, cosine: float) -> DataFr
     spark, parts = blocks.sparkSession, ("units", "nodes", "copies", "levels")
     sizes = blocks.select("block.*", "radius").orderBy("centre", "piece").collect()
     centre, covering = np.array([r["centre"] for r in sizes]), np.array([r["radius"] for r in sizes])
-    reach, pairs = math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9, []
-    for i, row in enumerate(sizes):  # one row per block, each of thousands of vectors
-        apart = np.linalg.norm(centres[centre[i:]] - centres[centre[i]], axis=1)
-        near = np.flatnonzero(apart <= covering[i:] + covering[i] + reach) + i
-        pairs += [((row["centre"], row["piece"]), (sizes[j]["centre"], sizes[j]["piece"])) for j in near.tolist()]
+    piece, reach = np.array([r["piece"] for r in sizes]), math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
+    known = spark.sparkContext.broadcast((centres, centre, piece, covering))  # one row per block, each of thousands of vectors
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres, centre, piece, covering = known.value
+        block = lambda at: pa.StructArray.from_arrays([pa.array(centre[at]), pa.array(piece[at])], ["centre", "piece"])
+        for batch in batches:
+            for i in batch.column(0).to_pylist():
+                apart = np.linalg.norm(centres[centre[i:]] - centres[centre[i]], axis=1)
+                near = np.flatnonzero(apart <= covering[i:] + covering[i] + reach) + i
+                yield pa.RecordBatch.from_arrays([block(np.full(len(near), i)), block(near)], ["one", "other"])
+
     key = "struct<centre:long,piece:long>"
-    pairs = spark.createDataFrame(pairs, f"one {key}, other {key}")
+    pairs = spark.range(len(sizes)).mapInArrow(meet, f"one {key}, other {key}")
     named = lambda side: blocks.select(F.col("block").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in parts])
     work = pairs.join(named("one"), "one").join(named("other"), "other").repartition(F.col("one"), F.col("other"))
 
