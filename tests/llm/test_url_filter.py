@@ -38,6 +38,17 @@ def test_models_tell_held_out_urls_apart(spark):
     assert len(found) == 500 and right / len(found) > 0.95
 
 
+def test_good_urls_under_an_unknown_domain_are_allowed(spark):
+    rng = random.Random(16)
+    name = lambda letters: "".join(rng.choices(letters, k=8))
+    # Made-up hosts: the rules know .com and .net, the others end in .info or .dev.
+    rows = [(i, f"https://{name('abcde')}.{'com' if i % 2 else 'info'}/a/{i}", "x") for i in range(600)]
+    rows += [(i, f"https://{name('vwxyz')}.{'net' if i % 2 else 'dev'}/es/{i}", "x") for i in range(600, 1200)]
+    found = judge_urls(spark.createDataFrame(rows, PAGES), "page_id", "url", ["com/"], ["net/"]).where("rule is null").collect()
+    right = sum((r["verdict"] == "allow") == (r["id"] < 600) for r in found)
+    assert len(found) == 600 and right / len(found) > 0.95
+
+
 def test_odds_equal_smoothing_in_plain_python(spark):
     rng = random.Random(15)
     grams = [("".join(rng.choices("abc", k=4)), rng.randint(0, 3), rng.randint(0, 3)) for _ in range(60)]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.llm import chat, decontaminate, line_dedup, pieces, quality, sharding, simhash, url_filter, vectors, warc
+from topicflow.llm import chat, decontaminate, line_dedup, packing, pieces, quality, sharding, simhash, url_filter, vectors, warc
 from topicflow.session import fresh_path
 from topicflow.sources.tables import table_path
 
@@ -96,3 +96,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints over three-word shingles differ in at most 3 bits."""
     found = simhash.simhash_groups(read(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in training sequences of at most 1024 tokens, with a checksum of each piece's ids."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = packing.pack_documents(read(spark, data_dir, "documents"), ranks, max_tokens=1024)
+    return found.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -73,13 +73,14 @@ def gram_odds(grams: DataFrame) -> DataFrame:
     return out.select("gram", (F.ln("accepted") - F.ln("rejected")).alias("odds"))
 
 
-def judge_urls(pages: DataFrame, id_col: str, url_col: str, allow: list[str], block: list[str], max_lost: float = 0.01) -> DataFrame:
+def judge_urls(pages: DataFrame, id_col: str, url_col: str, allow: list[str], block: list[str]) -> DataFrame:
     """(id, host, path, rule, score, verdict) for each row of ``pages``; verdict is allow or block.
 
     URLs that a rule fits get its verdict. They also train the two character models: four fifths of
-    their hosts give the counts, the rest the cut: the score that all but ``max_lost`` of the accepted
-    URLs reach. score is the mean log odds per symbol, less this cut; other URLs are allowed if it is
-    at least 0. If either class has no URL to count, every score is 0.
+    their hosts give the counts, the rest the cut: the middle between the median odds of accepted and of
+    rejected URLs. So a URL that looks like neither, for example under a top-level domain that no rule knows, is
+    judged by what else it holds. score is the mean log odds per symbol, less this cut; other URLs are allowed
+    if it is at least 0. If either class has no URL to count, every score is 0; without held-out URLs the cut is 0.
     A null URL has an empty host and path and is judged like an empty text; ids may be null or repeat.
     Counts cover all URLs. The odds table holds at most 40 ** 4 grams, whatever the number of URLs,
     so it may be broadcast.
@@ -101,7 +102,8 @@ def judge_urls(pages: DataFrame, id_col: str, url_col: str, allow: list[str], bl
     scored = scored.groupBy(*kept).agg(F.avg("odds").alias("mean"))
     scored = write_table(scored.drop("_row"), fresh_path(spark, "url-scores"))
     trained = counts.agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")).first()
-    cut = scored.where("held_out and ruled = 'allow'").agg(F.percentile_approx("mean", max_lost, 100_000)).first()[0]
-    score = F.col("mean") - F.lit(cut or 0.0) if trained["accepted"] and trained["rejected"] else F.lit(0.0)
+    medians = scored.where("held_out and ruled is not null").groupBy("ruled").agg(F.percentile_approx("mean", 0.5, 10_000)).collect()
+    cut = sum(m[1] for m in medians) / 2 if len(medians) == 2 else 0.0
+    score = F.col("mean") - F.lit(cut) if trained["accepted"] and trained["rejected"] else F.lit(0.0)
     scored = scored.withColumn("score", score)
     return scored.select("id", "host", "path", "rule", "score", F.coalesce("ruled", F.when(F.col("score") >= 0, "allow").otherwise("block")).alias("verdict"))
