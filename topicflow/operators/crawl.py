@@ -7,6 +7,7 @@ listing pages -> topic pages, so it is two frontier-to-pages joins rather than a
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql.types import (
 from topicflow.functions.urls import in_domain, listing_page_no, strip_fragment, url_host, url_path
 from topicflow.operators import html as html_helpers
 from topicflow.operators.arrow_columns import append_columns
-from topicflow.session import ship_package
+from topicflow.session import ship_package, write_table
 
 LINK = StructType(
     [StructField("pos", IntegerType()), StructField("href", StringType()), StructField("url", StringType())]
@@ -67,6 +68,16 @@ def latest_per_url(fetches: DataFrame, keep: list[str]) -> DataFrame:
     return fetches.groupBy("page_url").agg(best.alias("b")).select("page_url", *[F.col("b." + k).alias(k) for k in keep])
 
 
+def stored_pages(fetches: DataFrame) -> DataFrame:
+    """(url, html): the stored page, its latest successful fetch, of each URL without fragment.
+
+    As in ``stored_pages_for``, bodies are joined by fetch_id and don't meet under a hot URL.
+    """
+    ok = successful_fetches(fetches)
+    latest = latest_per_url(ok.select("page_url", "fetch_id", "fetched_at"), ["fetch_id"])
+    return latest.join(ok.select("fetch_id", "html"), "fetch_id").select(F.col("page_url").alias("url"), "html")
+
+
 # Page-number part at the end of a listing URL, and its replacement with page n.
 LISTING_PATTERN = "liste_sujet-[0-9]+\\.htm$"
 LISTING_PREFIX, LISTING_SUFFIX = "liste_sujet-", ".htm"
@@ -186,6 +197,59 @@ def extract_items(pages: DataFrame, layout: html_helpers.Layout = html_helpers.D
     return append_columns(pages, ["html"], ITEM_COLUMNS, functools.partial(_item_lists, layout=layout), drop=("html",))
 
 
+POSTS = StructType(
+    [StructField("posts", ArrayType(StructType([StructField("date", StringType()), StructField("message", ArrayType(StringType()))])))]
+)
+
+
+def extract_posts(pages: DataFrame, layout: html_helpers.Layout = html_helpers.DEFAULT_LAYOUT) -> DataFrame:
+    """One row per post of each page: the html column is replaced by position (from 1), date and message."""
+    fn = functools.partial(_post_lists, layout=layout)
+    found = append_columns(pages, ["html"], POSTS, fn, drop=("html",))
+    others = [c for c in found.columns if c != "posts"]
+    return found.select(*others, F.posexplode("posts").alias("place", "post")).select(
+        *others, (F.col("place") + 1).alias("position"), "post.date", "post.message"
+    )
+
+
+def _post_lists(pages: list, layout: html_helpers.Layout) -> dict:
+    return {"posts": [html_helpers.thread_posts(page, layout) for page in pages]}
+
+
+def _links_and_items(urls: list, pages: list, layout: html_helpers.Layout) -> dict:
+    parsed = [html_helpers.links_and_fields(url, page, layout) for url, page in zip(urls, pages)]
+    out = {"links": [links for links, _ in parsed], "has_date": [bool(f["dates"]) for _, f in parsed]}
+    out |= {"title": [f["title"] for _, f in parsed], "message": [f["message"] for _, f in parsed]}
+    return out | {"date": [f["dates"][0] if f["dates"] else None for _, f in parsed]}
+
+
+def extract_links_and_items(pages: DataFrame, layout: html_helpers.Layout = html_helpers.DEFAULT_LAYOUT) -> DataFrame:
+    """Pages (url, html) parsed once each: html is replaced by links (of all anchors, resolved), has_date, title, date and message."""
+    item = [f for f in ITEM_COLUMNS.fields if f.name != "has_topic_div"]
+    fields = StructType([StructField("links", ArrayType(StringType())), *item])
+    return append_columns(pages, ["url", "html"], fields, functools.partial(_links_and_items, layout=layout), drop=("html",))
+
+
+def reach(seeds: DataFrame, links: DataFrame, new_path: Callable[[], str]) -> DataFrame:
+    """(url, depth, seed_id) of every URL that links lead to from the seeds, however far and whatever cycles they form.
+
+    ``seeds`` has (url, seed_id), ``links`` (src, dst). Each round follows the links of the URLs found in the last one and
+    keeps those not found before, until nothing new appears. depth is the fewest links from a seed, seed_id the smallest
+    of the seeds at that distance. Each round is written to a new path, so a lost executor costs one round at most.
+    """
+    new = write_table(seeds.groupBy("url").agg(F.min("seed_id").alias("seed_id")), new_path())
+    found = new.withColumn("depth", F.lit(0))
+    depth = 0
+    while not new.isEmpty():
+        depth += 1
+        next_ = links.join(new, links["src"] == new["url"]).groupBy(F.col("dst").alias("url")).agg(F.min("seed_id").alias("seed_id"))
+        new = write_table(next_.join(found.select("url"), "url", "left_anti"), new_path())
+        found = found.unionByName(new.withColumn("depth", F.lit(depth)))
+        if depth % 20 == 0:  # keeps the plan small, however deep the crawl goes
+            found = write_table(found, new_path())
+    return found.select("url", "depth", "seed_id")
+
+
 def is_topic_url(url: Column) -> Column:
     return url_path(url).contains("/sujet_")
 

@@ -11,8 +11,8 @@ attribute tests are whole-string equality):
 
 - links: every ``a`` with ``class="cCatTopic"``, its ``href``;
 - title: direct text nodes of ``h3`` under ``table class=main`` under ``div id=topic``;
-- date: first direct text node of ``span class=topic_posted`` in the first
-  ``table class=messagetable`` among its siblings, under ``div id=topic``;
+- posts: every ``table class=messagetable`` under ``div id=topic``, the first being the opening post;
+- date: first direct text node of ``span class=topic_posted`` in a post's table;
 - message: direct text nodes of every ``div`` inside ``div class=post_content`` of that
   same table, in document order.
 """
@@ -20,7 +20,7 @@ attribute tests are whole-string equality):
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -39,8 +39,8 @@ CLOSES_P = frozenset(
 class Layout:
     """Element ids and classes of a forum's pages; the defaults are those of the forum's layout."""
 
-    # Class of topic anchors on listing pages.
-    link_class: str = "cCatTopic"
+    # Class of topic anchors on listing pages; None for all anchors.
+    link_class: str | None = "cCatTopic"
     # Id of the div holding a topic page's thread.
     topic_id: str = "topic"
     # Class of the table holding the heading (h3).
@@ -63,19 +63,15 @@ _OPEN_NAMED_REF = re.compile(r"&(?=[A-Za-z][A-Za-z0-9]*(?![A-Za-z0-9;]))")
 
 
 class _Element:
-    __slots__ = ("tag", "attrs", "in_topic", "in_main", "title_h3", "first_mt", "date_span", "in_post", "msg_div", "mt_children")
+    __slots__ = ("tag", "in_topic", "in_main", "title_h3", "posts", "contents", "date_of", "text_of")
 
-    def __init__(self, tag, attrs):
+    def __init__(self, tag):
         self.tag = tag
-        self.attrs = attrs
         self.in_topic = False
         self.in_main = False
         self.title_h3 = False
-        self.first_mt = False
-        self.date_span = False
-        self.in_post = False
-        self.msg_div = False
-        self.mt_children = 0
+        # Numbers of the posts whose table this element lies in, whose text part it lies in, whose date and whose text it holds.
+        self.posts = self.contents = self.date_of = self.text_of = ()
 
 
 class _PageParser(HTMLParser):
@@ -84,13 +80,13 @@ class _PageParser(HTMLParser):
         self.layout = layout
         self.want_links = want_links
         self.want_topic = want_topic
-        self.stack: list[_Element] = [_Element("#root", {})]
+        self.stack: list[_Element] = [_Element("#root")]
         self.text: list[str] = []
         self.hrefs: list[str] = []
         self.has_topic_div = False
         self.titles: list[str] = []
-        self.dates: list[str] = []
-        self.messages: list[str] = []
+        self.dates: list[list[str]] = []
+        self.messages: list[list[str]] = []
 
     # Text between two tags is one text node, however the parser splits it.
     def handle_data(self, data):
@@ -106,10 +102,10 @@ class _PageParser(HTMLParser):
         top = self.stack[-1]
         if top.title_h3:
             self.titles.append(node)
-        if top.date_span:
-            self.dates.append(node)
-        if top.msg_div:
-            self.messages.append(node)
+        for post in top.date_of:
+            self.dates[post].append(node)
+        for post in top.text_of:
+            self.messages[post].append(node)
 
     def handle_starttag(self, tag, attrs):
         self._flush()
@@ -118,7 +114,7 @@ class _PageParser(HTMLParser):
             if k not in first:
                 first[k] = "" if v is None else v
         lay = self.layout
-        if self.want_links and tag == "a" and first.get("class") == lay.link_class and "href" in first:
+        if self.want_links and tag == "a" and lay.link_class in (None, first.get("class")) and "href" in first:
             self.hrefs.append(first["href"])
         parent = self.stack[-1]
         if tag in CLOSES_P and parent.tag == "p":
@@ -132,7 +128,7 @@ class _PageParser(HTMLParser):
             parent = self.stack[-1]
         if tag in VOID_ELEMENTS:
             return
-        el = _Element(tag, first)
+        el = _Element(tag)
         cls = first.get("class")
         is_topic_div = tag == "div" and first.get("id") == lay.topic_id
         el.in_topic = parent.in_topic or is_topic_div
@@ -140,14 +136,14 @@ class _PageParser(HTMLParser):
             self.has_topic_div = True
         el.in_main = parent.in_main or (el.in_topic and tag == "table" and cls == lay.main_class)
         el.title_h3 = tag == "h3" and el.in_main
-        el.first_mt = parent.first_mt
-        if tag == "table" and cls == lay.message_table_class:
-            parent.mt_children += 1
-            if parent.mt_children == 1 and el.in_topic:
-                el.first_mt = True
-        el.date_span = tag == "span" and cls == lay.date_class and el.first_mt
-        el.in_post = parent.in_post or (tag == "div" and cls == lay.post_class and el.first_mt)
-        el.msg_div = tag == "div" and parent.in_post
+        el.posts = parent.posts
+        if tag == "table" and cls == lay.message_table_class and el.in_topic:
+            el.posts = (*parent.posts, len(self.dates))
+            self.dates.append([])
+            self.messages.append([])
+        el.date_of = el.posts if tag == "span" and cls == lay.date_class else ()
+        el.contents = el.posts if tag == "div" and cls == lay.post_class else parent.contents
+        el.text_of = parent.contents if tag == "div" else ()
         self.stack.append(el)
 
     def handle_startendtag(self, tag, attrs):
@@ -174,6 +170,10 @@ def page_links(
         return []
     p = _PageParser(want_links=True, want_topic=False, layout=layout)
     p.finish(html)
+    return _resolved(page_url, p)
+
+
+def _resolved(page_url: str | None, p: _PageParser) -> list[tuple[int, str, str | None]]:
     out = []
     for i, href in enumerate(p.hrefs, start=1):
         try:
@@ -190,4 +190,23 @@ def topic_fields(html: str | None, layout: Layout = DEFAULT_LAYOUT) -> dict:
         return {"has_topic_div": False, "title": [], "dates": [], "message": []}
     p = _PageParser(want_links=False, want_topic=True, layout=layout)
     p.finish(html)
-    return {"has_topic_div": p.has_topic_div, "title": p.titles, "dates": p.dates, "message": p.messages}
+    return _fields(p)
+
+
+def _fields(p: _PageParser) -> dict:
+    dates, message = (p.dates[0], p.messages[0]) if p.dates else ([], [])
+    return {"has_topic_div": p.has_topic_div, "title": p.titles, "dates": dates, "message": message}
+
+
+def thread_posts(html: str | None, layout: Layout = DEFAULT_LAYOUT) -> list[dict]:
+    """Date (or None) and message text nodes of every post of a topic page, in document order."""
+    p = _PageParser(want_links=False, want_topic=True, layout=layout)
+    p.finish(html or "")
+    return [{"date": dates[0] if dates else None, "message": message} for dates, message in zip(p.dates, p.messages)]
+
+
+def links_and_fields(page_url: str, html: str, layout: Layout = DEFAULT_LAYOUT) -> tuple[list[str], dict]:
+    """Resolved URLs of all anchors, whatever their class, and the opening post's fields, from one parse."""
+    p = _PageParser(want_links=True, want_topic=True, layout=replace(layout, link_class=None))
+    p.finish(html)
+    return [url for _, _, url in _resolved(page_url, p) if url], _fields(p)

@@ -16,14 +16,18 @@ def flat_text(col) -> F.Column:
     return flatten_whitespace(strip_quotes(flatten_values(col)))
 
 
+def flat_date(col) -> F.Column:
+    """A display date without its two trailing spaces, double quotes, tabs and line breaks."""
+    return flatten_whitespace(trim_date_suffix(strip_quotes(col)))
+
+
 def items_to_topics(items: DataFrame, category: str = DEFAULT_CATEGORY) -> DataFrame:
     """One topic record per item: (item_seq, id="", date, message, link, title, category)."""
-    date = flatten_whitespace(trim_date_suffix(strip_quotes(F.col("date"))))
     link = flatten_whitespace(strip_quotes(F.col("link")))
     return items.select(
         "item_seq",
         F.lit("").alias("id"),
-        date.alias("date"),
+        flat_date(F.col("date")).alias("date"),
         flat_text(F.col("message")).alias("message"),
         link.alias("link"),
         flat_text(F.col("title")).alias("title"),

@@ -10,7 +10,7 @@ from topicflow.functions.urls import in_domain, page_kind, strip_fragment, url_h
 from topicflow.operators import crawl as ops
 from topicflow.operators.html import DEFAULT_LAYOUT, Layout
 from topicflow.plans.items import with_allowed_domain
-from topicflow.session import write_output
+from topicflow.session import fresh_path, write_output, write_table
 from topicflow.sources.tables import read_table
 
 
@@ -51,6 +51,41 @@ def extract_topic_items(spark: SparkSession, data_dir: str, layout: Layout = DEF
     return items.filter(F.col("has_date")).select("fetch_id", "link", "fetched_at", "title", "date", "message")
 
 
+def extract_thread_posts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layout: Layout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Every post of every stored thread, replies included, with its calendar date; written as a table.
+
+    position numbers a page's posts from 1, the opening post. A post without date stays, with null.
+    """
+    topics = read_table(spark, data_dir, "fetched_pages").filter(ops.is_topic_url(F.col("url")))
+    posts = ops.extract_posts(ops.stored_pages(topics), layout)
+    posts = posts.select(F.col("url").alias("link"), "position", "date", posted_date(F.col("date")).alias("posted"), "message")
+    return write_output(posts, spark, "thread_posts", out_dir)
+
+
+def crawl_to_any_depth(
+    spark: SparkSession, data_dir: str, items_dir: str | None = None, layout: Layout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Crawl the stored pages from the seeds link by link until nothing new appears: (url, depth, seed_id, stored).
+
+    All anchors with an http(s) address in a seed's domain count, whatever their class. The items of the
+    reached topic pages are written as a table. Each stored page is parsed once, before the first round.
+    """
+    parsed = ops.extract_links_and_items(ops.stored_pages(read_table(spark, data_dir, "fetched_pages")), layout)
+    parsed = write_table(parsed, fresh_path(spark, "parsed_pages"))
+    links = parsed.select(F.col("url").alias("src"), F.explode("links").alias("dst")).filter(F.lower("dst").rlike("^https?://"))
+    links = links.withColumn("dst", strip_fragment(F.col("dst"))).distinct()
+    links = with_allowed_domain(spark, data_dir, links, url_host(F.col("dst"))).filter(F.col("allowed_domain").isNotNull())
+    links = write_table(links.select("src", "dst"), fresh_path(spark, "page_links"))
+    seeds = read_table(spark, data_dir, "crawl_seeds").select(strip_fragment(F.col("seed_url")).alias("url"), "seed_id")
+    reached = ops.reach(seeds, links, lambda: fresh_path(spark, "crawl_round"))
+    items = parsed.filter("has_date").join(reached.select("url"), "url", "left_semi")
+    write_output(items.select(F.col("url").alias("link"), "title", "date", "message"), spark, "reached_items", items_dir)
+    stored = parsed.select("url", F.lit(True).alias("stored"))
+    return reached.join(stored, "url", "left").select("url", "depth", "seed_id", F.coalesce("stored", F.lit(False)).alias("stored"))
+
+
 def pages_missing_date(spark: SparkSession, data_dir: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Successful topic fetches that give no item because the opening post has no date span."""
     fetches = ops.successful_fetches(read_table(spark, data_dir, "fetched_pages")).filter(ops.is_topic_url(F.col("url")))

@@ -123,14 +123,16 @@ TOPIC_ID = StructType(
 def merge_rescraped_items(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Topic table keyed by fragment-free link holding each topic's newest scraped version."""
     items = read_table(spark, data_dir, "scraped_items")
-    state = runs.apply_runs(spark, items, table_dir or fresh_path(spark, "topic_table"), runs.upsert_step, MERGED_TOPIC)
+    table_dir = table_dir or fresh_path(spark, "topic_table")
+    state = runs.apply_runs(spark, runs.crawl_runs(items), runs.by_link(items), table_dir, runs.upsert_step, MERGED_TOPIC)
     return state.select("link", "item_seq", "crawl_run", "title", "date", "message", "versions")
 
 
 def number_new_topics_incremental(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Stable topic ids across crawl runs: new links get ids after the largest existing id."""
     items = read_table(spark, data_dir, "scraped_items")
-    return runs.apply_runs(spark, items, table_dir or fresh_path(spark, "topic_ids"), runs.stable_ids_step, TOPIC_ID)
+    table_dir = table_dir or fresh_path(spark, "topic_ids")
+    return runs.apply_runs(spark, runs.crawl_runs(items), runs.by_link(items), table_dir, runs.stable_ids_step, TOPIC_ID)
 
 
 def item_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:

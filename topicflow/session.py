@@ -115,6 +115,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(store.exists(place)) and bool(store.getFileStatus(place).isDirectory())
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``, in whatever store it lies; none if it doesn't exist."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in store.listStatus(place)] if store.exists(place) else []
+
+
 def path_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
     jvm = spark.sparkContext._jvm
