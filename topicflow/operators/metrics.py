@@ -71,6 +71,24 @@ def auc_from_scores(df: DataFrame, score: str = "score", label: str = "label") -
     return agg.select("positives", "negatives", auc.cast("double").alias("auc"))
 
 
+def auc_by_group(df: DataFrame, group: str, score: str = "score", label: str = "label") -> DataFrame:
+    """(group, positives, negatives, auc): the exact ROC area within each group, ties counting half; null if a class is empty.
+
+    One running sum over all groups' distinct scores in order, so a group of any size is spread over tasks.
+    """
+    scores = df.groupBy(group, F.col(score).alias("score")).agg(
+        F.count_if(F.col(label) == 1.0).alias("p"), F.count_if(F.col(label) == 0.0).alias("n")
+    )
+    before = F.col("cum_n") - F.col("n")
+    found = running_sum(scores, [group, "score"], ["n"]).groupBy(group).agg(
+        F.sum("p").alias("positives"), F.sum("n").alias("negatives"),
+        # Negatives of earlier groups stand before each positive of this one; they are taken off again.
+        (F.sum(F.col("p") * (before + F.col("n") / 2.0)) - F.min(before) * F.sum("p")).alias("wins"),
+    )
+    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("wins") / F.col("positives") / F.col("negatives"))
+    return found.select(group, "positives", "negatives", auc.cast("double").alias("auc"))
+
+
 def confusion_counts(df: DataFrame, prediction: str = "prediction", label: str = "label") -> list:
     return [
         F.count_if((F.col(prediction) == 1.0) & (F.col(label) == 1.0)).alias("tp"),

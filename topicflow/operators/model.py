@@ -6,13 +6,17 @@ score batch or streaming DataFrames alike. Features stay sparse vectors througho
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TEXT = "text"
@@ -37,9 +41,7 @@ def text_classifier(num_features: int, reg_param: float, max_iter: int) -> Pipel
         stages=[
             tokenizer(),
             HashingTF(inputCol="words", outputCol="features", numFeatures=num_features),
-            LogisticRegression(
-                featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0
-            ),
+            logistic(reg_param, max_iter),
         ]
     )
 
@@ -81,6 +83,44 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.withColumn("prediction", F.when(F.col("p_positive") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
+def hashed(df: DataFrame, num_features: int) -> DataFrame:
+    """Add ``features``: the hashed term counts of ``text``, as the text classifier makes them."""
+    counts = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features)
+    return counts.transform(tokenizer().transform(df)).drop("words")
+
+
+def logistic(reg_param: float, max_iter: int) -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0)
+
+
+def with_text_stages(model: LogisticRegressionModel) -> PipelineModel:
+    """The text classifier around a model that was fitted on hashed term counts."""
+    counts = HashingTF(inputCol="words", outputCol="features", numFeatures=model.numFeatures)
+    return PipelineModel(stages=[tokenizer(), counts, model])
+
+
+def score_each(df: DataFrame, models: dict[str, LogisticRegressionModel | None]) -> DataFrame:
+    """A row of ``df`` for each of ``models``, with its name as ``model`` and its p_positive, null for None.
+
+    All models score a row in one pass over its ``features``.
+    """
+    scored, parts = df, []
+    for k, (name, model) in enumerate(models.items()):
+        p = F.lit(None).cast("double")
+        if model is not None:
+            scored = model.copy().setRawPredictionCol("").setPredictionCol("").setProbabilityCol(f"_p{k}").transform(scored)
+            p = vector_to_array(f"_p{k}")[1]
+        parts.append(F.struct(F.lit(name).alias("model"), p.alias("p_positive")))
+    others = [c for c in df.columns if c != "features"]
+    return scored.select(*others, F.inline(F.array(*parts)))
+
+
+def in_parallel(tasks: list[Callable], parallelism: int) -> list:
+    """Results of the tasks, so many of which run at once; each starts Spark jobs of its own."""
+    with ThreadPool(max(1, min(parallelism, len(tasks)))) as pool:
+        return pool.map(lambda task: task(), [inheritable_thread_target(SparkSession.active())(task) for task in tasks])
+
+
 def cross_validate(
     posts: DataFrame,
     features: tuple[int, ...] = GRID_FEATURES,
@@ -91,36 +131,26 @@ def cross_validate(
 ):
     """Grid search with k-fold cross-validation on a ``fold`` column.
 
-    Tokens are computed once and persisted, so the 60 fits only hash and fit. Returns
-    (rows, best PipelineModel including the tokenizer, best (num_features, reg_param)),
+    Terms are hashed once per feature width, and all fits of a width share that table, which is kept only while
+    they run. Returns (rows, best PipelineModel including the tokenizer, best (num_features, reg_param, mean_auc)),
     where rows are (num_features, reg_param, mean_auc, is_best). The metric is the
     exact ROC area of raw scores (``numBins=0``), ties counting half.
     """
-    tok = tokenizer()
-    words = tok.transform(posts.select(TEXT, "label", "fold")).select("words", "label", "fold").persist()
-    try:
-        htf = HashingTF(inputCol="words", outputCol="features")
-        lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, elasticNetParam=0.0)
-        grid = ParamGridBuilder().addGrid(htf.numFeatures, list(features)).addGrid(lr.regParam, list(penalties)).build()
-        evaluator = BinaryClassificationEvaluator(
-            rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
-        )
-        cv = CrossValidator(
-            estimator=Pipeline(stages=[htf, lr]),
-            estimatorParamMaps=grid,
-            evaluator=evaluator,
-            numFolds=folds,
-            foldCol="fold",
-            parallelism=parallelism,
-        )
-        cv_model = cv.fit(words)
-    finally:
-        words.unpersist()
-    metrics = list(cv_model.avgMetrics)
-    best_i = max(range(len(metrics)), key=lambda i: metrics[i])
-    rows = []
-    for i, pm in enumerate(grid):
-        rows.append((int(pm[htf.numFeatures]), float(pm[lr.regParam]), float(metrics[i]), i == best_i))
-    best = cv_model.bestModel
-    full = PipelineModel(stages=[tok, *best.stages])
-    return rows, full, (rows[best_i][0], rows[best_i][1], rows[best_i][2])
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
+    )
+    grid: list[tuple[int, float, float]] = []
+    for width in features:
+        table = hashed(posts.select(TEXT, "label", "fold"), width).drop(TEXT).persist()
+        try:
+            def auc(penalty: float, fold: int) -> float:
+                model = logistic(penalty, max_iter).fit(table.filter(F.col("fold") != fold))
+                return evaluator.evaluate(model.transform(table.filter(F.col("fold") == fold)))
+
+            areas = in_parallel([partial(auc, penalty, fold) for penalty in penalties for fold in range(folds)], parallelism)
+        finally:
+            table.unpersist()
+        grid += [(width, float(p), sum(areas[k * folds : (k + 1) * folds]) / folds) for k, p in enumerate(penalties)]
+    best = max(grid, key=lambda row: row[2])
+    model = with_text_stages(logistic(best[1], max_iter).fit(hashed(posts.select(TEXT, "label"), best[0])))
+    return [(*row, row is best) for row in grid], model, best

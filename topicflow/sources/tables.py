@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -72,12 +73,22 @@ INCOMING_MESSAGES = StructType(
     ]
 )
 
+MESSAGE_LABELS = StructType(
+    [
+        StructField("label_id", LongType()),
+        StructField("msg_id", LongType()),
+        StructField("labelled_at", TimestampType()),
+        StructField("on_topic", BooleanType()),
+    ]
+)
+
 SCHEMAS = {
     "crawl_seeds": CRAWL_SEEDS,
     "fetched_pages": FETCHED_PAGES,
     "scraped_items": SCRAPED_ITEMS,
     "topic_lines": TOPIC_LINES,
     "incoming_messages": INCOMING_MESSAGES,
+    "message_labels": MESSAGE_LABELS,
 }
 
 
