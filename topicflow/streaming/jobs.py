@@ -82,9 +82,18 @@ def ingest_items(pages: DataFrame) -> DataFrame:
     return items.filter(F.col("has_date")).select("fetch_id", "link", "fetched_at", "title", "date", "message")
 
 
-def dedup_messages(messages: DataFrame) -> DataFrame:
-    """One row per msg_id. The state is one id per message, and no message is too late for it."""
-    return messages.dropDuplicates(["msg_id"])
+def dedup_messages(messages: DataFrame, remember: str | None = None) -> DataFrame:
+    """One row per msg_id; no message is ever too late and lost.
+
+    The state is one id per message, kept for ever, so the result is exact. With ``remember`` (such as "30 days") an id
+    is forgotten that long after its message was read, which bounds the state by the messages of that time; a
+    copy that is redelivered later still appears once more. The time is that of reading, not of sending
+    or arrival, so it never runs backwards, whatever order the files come in.
+    """
+    if remember is None:
+        return messages.dropDuplicates(["msg_id"])
+    read = messages.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", remember)
+    return read.dropDuplicatesWithinWatermark(["msg_id"]).drop("_read_at")
 
 
 def keyword_mentions(messages: DataFrame, target: str = DEFAULT_TARGET, late_after: str = "2 hours") -> DataFrame:
@@ -144,11 +153,12 @@ def dedup_messages_stream(
     out_dir: str | None = None,
     checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    remember: str | None = None,
 ) -> DataFrame:
-    """Incoming messages with redelivered copies dropped, appended exactly once."""
+    """Incoming messages with redelivered copies dropped, appended exactly once; ``remember`` as in ``dedup_messages``."""
     out, chk = _paths(spark, "dedup_messages", out_dir, checkpoint_dir)
     msgs = read_stream(spark, data_dir, "incoming_messages", source, max_files_per_trigger)
-    run_append(dedup_messages(msgs), out, chk)
+    run_append(dedup_messages(msgs, remember), out, chk)
     return spark.read.parquet(out).select("msg_id", "sent_at", "received_at", "title", "message", "date")
 
 
