@@ -45,6 +45,30 @@ def test_magic_bytes_by_chance_and_damaged_records_are_passed_over():
         assert [warc.parse_record(r)["id"] for r in found] == [0, 2]
 
 
+class Counted(io.BytesIO):
+    read_bytes = 0
+
+    def read(self, size=-1):
+        data = super().read(size)
+        self.read_bytes += len(data)
+        return data
+
+
+def test_an_archive_is_read_about_once():
+    rng = random.Random(12)
+    data = b"".join(warc.record(i, "u", rng.randbytes(rng.choice([100, 3000, 200_000])), None) for i in range(300))
+    for split in (len(data), 1 << 20, 100_000):
+        source, found = Counted(data), 0
+        for start in range(0, len(data), split):
+            found += sum(1 for _ in warc.records(source, start, min(len(data), start + split)))
+        assert found == 300 and source.read_bytes <= 2 * len(data) + (1 << 15) * (len(data) // split)
+
+
+def test_names_of_s3_folders(monkeypatch):
+    monkeypatch.setattr(warc, "FileSystem", type("Store", (), {"from_uri": staticmethod(lambda uri: uri)}))
+    assert [warc.open_store(u) for u in ("s3a://b/s3a:", "s3n://b", "file:///s3a:/x")] == ["s3://b/s3a:", "s3://b", "file:///s3a:/x"]
+
+
 def test_empty_table(spark):
     files = warc.write_archives(spark.createDataFrame([], PAGES), fresh_path(spark, "warc"), "page_id", "url", "html")
     assert warc.read_archives(files).collect() == []

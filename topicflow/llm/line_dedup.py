@@ -15,6 +15,14 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def unused_prefix(df: DataFrame, *names: str) -> str:
+    """A prefix with which none of ``names`` is a column of ``df``."""
+    prefix = "_"
+    while any(f"{prefix}{name}" in df.columns for name in names):
+        prefix += "_"
+    return prefix
+
+
 def line_bitmaps(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -46,7 +54,8 @@ def line_bitmaps(
     if min_words:
         long = F.length("key") >= 2 * min_words - 1  # no shorter line holds so many words
         hashed = hashed.where(F.when(long, F.size(F.split("key", r"\s+")) >= min_words))
-    hashed = hashed.select(F.xxhash64("key").alias("h1"), F.hash("key").alias("h2"), "id", "at")
+    # Range partitioning reads its input twice, so the lines are split and hashed before.
+    hashed = write_table(hashed.select(F.xxhash64("key").alias("h1"), F.hash("key").alias("h2"), "id", "at"), fresh_path(spark, "line-hashes"))
     ranged = hashed.repartitionByRange("h1", "h2", "id").sortWithinPartitions("h1", "h2", "id", "at")
     held = ranged.groupBy("h1", "h2", "id").agg(F.collect_list("at").alias("places"))
     held = write_table(held, fresh_path(spark, "line-places"))
@@ -69,13 +78,14 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", t
     Documents without a bitmap keep their text, a null included. n_lines counts the lines before
     dropping (a null or empty text is one empty line). The other columns pass through.
     """
-    own = bitmaps.select(F.col("id").alias("_bitmap_id"), F.col("kept").alias("_bitmap_kept"))
+    name = unused_prefix(docs, "bitmap") + "bitmap"
+    own = bitmaps.select(F.col("id").alias(id_col), F.col("kept").alias(name))
     kept = F.filter(
         _lines(F.col(text_col)),
-        lambda _, i: F.call_function("getbit", F.coalesce(F.col("_bitmap_kept")[F.floor(i / 64).cast("int")], F.lit(-1).cast("long")), (i % 64).cast("int")) == 1,
+        lambda _, i: F.call_function("getbit", F.coalesce(F.col(name)[F.floor(i / 64).cast("int")], F.lit(-1).cast("long")), (i % 64).cast("int")) == 1,
     )
-    gone = F.aggregate(F.map_values("_bitmap_kept"), F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(F.bitwise_not(bits)))
-    joined = docs.join(own, F.col(id_col) == F.col("_bitmap_id"), "left")
-    text = F.when(F.col("_bitmap_id").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    gone = F.aggregate(F.map_values(name), F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(F.bitwise_not(bits)))
+    joined = docs.join(own, id_col, "left").select(*docs.columns, name)
+    text = F.when(F.col(name).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     counts = {f"{prefix}n_lines": F.size(_lines(F.col(text_col))).cast("long"), f"{prefix}n_dropped": F.coalesce(gone, F.lit(0)).cast("long")}
-    return joined.withColumns(counts | {text_col: text}).drop("_bitmap_id", "_bitmap_kept")
+    return joined.withColumns(counts | {text_col: text}).drop(name)

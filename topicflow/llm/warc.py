@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -62,7 +63,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str, url_col: str, bod
     rows = rows.join(firsts, "digest", "left").select("id", "url", "body", F.when(F.col("id") != F.col("first"), F.col("first")).alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = FileSystem.from_uri(folder)
+        store, base = open_store(folder)
         store.create_dir(base, recursive=True)
         name, out, written = f"{uuid.uuid4().hex}.warc.gz", None, 0
         for batch in batches:
@@ -78,45 +79,75 @@ def write_archives(pages: DataFrame, folder: str, id_col: str, url_col: str, bod
     return write_table(rows.mapInArrow(run, "path string, bytes long"), fresh_path(spark, "archives"))
 
 
-def _member(source, at: int) -> tuple[bytes, int] | None:
-    """The content of the gzip member at ``at`` and where the next begins; None if no whole WARC record starts here."""
-    source.seek(at)
-    unpacker, out, read = zlib.decompressobj(31), [], 0
+class Forward:
+    """Reads an archive forward from ``start``: to ``end`` in large steps, and beyond it only as far as its last record needs."""
+
+    def __init__(self, source, start: int, end: int):
+        self.source, self.end = source, end
+        self.go_to(start)
+
+    def go_to(self, at: int) -> None:
+        self.source.seek(at)
+        self.at, self.step = at, 4096
+
+    def more(self) -> bytes:
+        size = min(CHUNK, self.end - self.at) if self.at < self.end else self.step
+        self.step = self.step if self.at < self.end else min(CHUNK // 32, 2 * self.step)
+        data = self.source.read(size)
+        self.at += len(data)
+        return data
+
+
+def _member(data: bytes, reader: Forward) -> tuple[bytes, bytes] | None:
+    """The content of the gzip member that ``data`` begins with, and what was read after it; None if that is no whole WARC record."""
+    unpacker, out = zlib.decompressobj(31), b""
+    parts = []
     try:
-        while not unpacker.eof:
-            chunk = source.read(CHUNK)
-            if not chunk:
-                return None
-            read += len(chunk)
-            out.append(unpacker.decompress(chunk))
-            if out[0] and not out[0].startswith(b"WARC/"[: len(out[0])]):
+        while data:
+            parts.append(unpacker.decompress(data))
+            out = out if len(out) >= 5 else out + parts[-1][:5]
+            if not out.startswith(b"WARC/"[: len(out)]):
                 return None
+            if unpacker.eof:
+                return b"".join(parts), unpacker.unused_data
+            data = reader.more()
     except zlib.error:
-        return None
-    return b"".join(out), at + read - len(unpacker.unused_data)
+        pass
+    return None
 
 
 def records(source, start: int, end: int) -> Iterator[bytes]:
     """The records that start in bytes ``start`` to ``end`` of an archive, the last one to its own end.
 
     The range may begin anywhere: the gzip magic is looked for, and a place that has it by chance does
-    not decode to a record and is passed over. So are damaged and cut records.
+    not decode to a record and is passed over. So are damaged and cut records. The file is read forward, each
+    byte once, save after such a place.
     """
-    at = start
-    while at < end:
-        if found := _member(source, at):
-            data, at = found
-            yield data
+    reader, held = Forward(source, start, end), b""
+    while True:
+        place = held.find(MAGIC)
+        if place < 0:
+            held = held[1 - len(MAGIC) :]  # the magic may begin there
+            data = reader.more() if reader.at < end + len(MAGIC) - 1 else b""
+            if not data:
+                return
+            held += data
             continue
-        at += 1
-        while at < end:
-            source.seek(at)
-            window = source.read(min(CHUNK, end - at) + len(MAGIC) - 1)
-            place = window.find(MAGIC)
-            if place >= 0:
-                at += place
-                break
-            at += max(1, len(window) - len(MAGIC) + 1)
+        held = held[place:]
+        at = reader.at - len(held)
+        if at >= end:
+            return
+        if found := _member(held, reader):
+            data, held = found
+            yield data
+        else:
+            reader.go_to(at + 1)
+            held = b""
+
+
+def open_store(uri: str) -> tuple[FileSystem, str]:
+    """The store and the path in it; Spark's names for S3 folders are understood."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 def parse_record(data: bytes) -> dict:
@@ -155,7 +186,7 @@ def read_archives(files: DataFrame, split_bytes: int = 64 << 20, with_payload: b
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (row for batch in batches for row in batch.to_pylist()):
-            store, path = FileSystem.from_uri(part["path"])
+            store, path = open_store(part["path"])
             with store.open_input_file(path) as source:
                 rows, held = [], 0
                 for data in records(source, part["start"], part["end"]):
