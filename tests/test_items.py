@@ -1,5 +1,6 @@
 import datetime as dt
 
+from topicflow.sources import topic_xml
 from topicflow.operators.normalize import items_to_topics
 from topicflow.plans import items as jobs
 from topicflow.sources import feeds
@@ -116,3 +117,16 @@ def test_feed_reader_modes(spark, tmp_dir):
         feeds.read_item_feed(spark, tmp_dir, mode="FAILFAST").collect()
     kept = feeds.read_item_feed(spark, tmp_dir, mode="DROPMALFORMED").collect()
     assert [r.link for r in kept] == ["a"]
+
+
+def test_category_of_any_valid_root(spark, tmp_dir):
+    # Invented documents whose roots differ only in how they are written.
+    roots = {
+        'a': ('<?xml version="1.0"?>\n<forum category="x &amp; y">', "x & y"), "b": ("<forum\n  name = 'category=\"no\"'\n  category =\n 'é'\n>", "é"),
+        "c": ('<forum subcategory="no">', None), "d": ("<forum>", None), "e": ('<forum category="">', ""),
+    }
+    for name, (root, _) in roots.items():
+        with open(f"{tmp_dir}/{name}.xml", "w", encoding="utf-8") as f:
+            f.write(f'{root}\n<topic id="1" message="&lt;forum category=&quot;no&quot;>"/>\n</forum>')
+    found = {r.file_path[-5]: r.category for r in topic_xml.read_topic_documents(spark, tmp_dir).collect()}
+    assert found == {name: category for name, (_, category) in roots.items()}

@@ -80,14 +80,17 @@ def number_topic_records(
     """Gap-free ids 1..N in (file_name, line_no) order for records that have an id attribute.
 
     The numbered records are written as a table and as topic files, one folder of XML
-    documents per category (a record without a number keeps no id attribute).
+    documents per category (a record without a number keeps no id attribute). The table is partitioned by category, so
+    that each folder is written from its own part.
     """
     records = topic_records(spark, data_dir).withColumn("old_id", F.when(F.col("has_id"), F.col("id")))
     numbered = assign_ids(records.drop("id"), ["file_name", "line_no"], eligible=F.col("has_id")).drop("has_id")
-    table = write_output(numbered, spark, "numbered_topics", out_dir)
+    # Partition values can't tell an empty text from null.
+    numbered = numbered.withColumn("part", F.coalesce(F.concat(F.lit("="), F.col("category")), F.lit("-")))
+    table = write_output(numbered, spark, "numbered_topics", out_dir, partition_by=["part"])
     xml_root = xml_dir or fresh_path(spark, "numbered_topic_files")
-    for row in table.select("category").distinct().toLocalIterator():
-        part = table.filter(F.col("category").eqNullSafe(F.lit(row["category"])))
+    for row in table.select("part", "category").distinct().toLocalIterator():
+        part = table.filter(F.col("part") == row["part"]).drop("part")
         # A marked name for null, and no character in a folder name that a path would read otherwise.
         name = "no-category" if row["category"] is None else f"category={quote(row['category'], safe='')}"
         topic_xml.write_topic_documents(part, f"{xml_root}/{name}", row["category"] or "")

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from topicflow.sources.lines import read_numbered_lines
 from topicflow.sources.topic_lines import decode_references
 
 TOPIC_FIELDS = ("id", "date", "message", "link", "title")
@@ -64,14 +63,20 @@ def read_topic_documents(spark: SparkSession, path: str, mode: str = "FAILFAST")
     return topics.join(document_categories(spark, path), "file_path", "left")
 
 
+# The root's start tag up to its category. Attributes before it are matched as a whole, so that no other name or value is taken for it.
+CATEGORY = r"""^forum(?:\s+[^\s=]+\s*=\s*(?:"[^"]*"|'[^']*'))*?\s+category\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+
+
 def document_categories(spark: SparkSession, path: str) -> DataFrame:
-    """(file_path, category): the category attribute of the first ``<forum`` start tag of each file."""
-    lines = read_numbered_lines(spark, path)
-    pattern = "<forum\\s[^>]*?category\\s*=\\s*\"([^\"]*)\""
-    roots = lines.filter(F.col("value").rlike(pattern)).select(
-        "file_path", "line_no", F.regexp_extract("value", pattern, 1).alias("category")
-    )
-    decoded = roots.withColumn("category", decode_references(F.col("category")))
-    return decoded.groupBy("file_path").agg(
-        F.min_by(F.col("category"), F.col("line_no")).alias("category")
+    """(file_path, category): the category attribute of the root's start tag in each file, null without one.
+
+    Files are read in pieces that begin at each "<", which no attribute value may hold, so a start tag is one
+    piece, whatever lines it spans and whichever quotes it uses.
+    """
+    pieces = spark.read.option("lineSep", "<").text(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"), "value"
     )
+    written = F.concat(F.regexp_extract("value", CATEGORY, 1), F.regexp_extract("value", CATEGORY, 2))
+    category = F.when(F.col("value").rlike(CATEGORY), decode_references(written)).alias("category")
+    roots = pieces.filter(F.col("value").rlike("^forum[\\s>]")).select("file_path", "_block", "_row", category)
+    return roots.groupBy("file_path").agg(F.min_by(F.struct("category"), F.struct("_block", "_row")).alias("root")).select("file_path", "root.category")
