@@ -4,6 +4,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.tables import write_tables
@@ -11,6 +12,7 @@ from topicflow.functions.dates import posted_month
 from topicflow.functions.text import compose_text
 from topicflow.operators import model as ml
 from topicflow.operators.metrics import auc_by_group
+from topicflow.operators.split import fold_of
 from topicflow.plans import labels, training
 from topicflow.plans.topic_files import labelled_posts
 
@@ -85,6 +87,42 @@ def test_evaluation_on_judged_messages(spark, folder):
     assert found["tuned"].tp + found["tuned"].fn == found["tuned"].on_topic
 
 
+def test_retrained_model_is_judged_on_messages_it_has_not_seen(spark, folder, tmp_dir):
+    found = {r.model: r for r in labels.retrain_with_moderator_labels(spark, folder, model_dir=tmp_dir + "/model").collect()}
+    fixed = next(r for r in labels.evaluate_on_labelled_messages(spark, folder).collect() if r.model == "fixed")
+    shared = ["on_topic", "off_topic", "tp", "fp", "tn", "fn", "auc_score"]
+    assert [found["current"][c] for c in shared] == [fixed[c] for c in shared]
+    messages = labels.judged_messages(spark, folder).withColumn("text", compose_text("title", "message", "")).withColumn("fold", fold_of(["msg_id"]))
+    posts = training.split_posts(labelled_posts(spark, folder), ["file_name", "line_no"]).filter("is_train").select("text", "label")
+    scores = []
+    for fold in range(3):
+        model = ml.fit_text_classifier(posts.union(messages.filter(F.col("fold") != fold).select("text", "label")), **ml.FIXED_PARAMS)
+        scores += [(r.label, r.p_positive) for r in ml.score(model, messages.filter(F.col("fold") == fold)).collect()]
+    assert found["retrained"].tp == sum(t for t, p in scores if p > 0.5)
+    assert found["retrained"].auc_score == pytest.approx(area(scores), abs=1e-3)
+    better = found["retrained"].auc_score > found["current"].auc_score
+    assert (found["current"].chosen, found["retrained"].chosen) == (not better, better)
+    saved = ml.score(PipelineModel.load(tmp_dir + "/model"), messages).select(F.sum("p_positive")).first()[0]
+    current = ml.score(training.fixed_model(spark, folder), messages).select(F.sum("p_positive")).first()[0]
+    assert (saved == pytest.approx(current)) == (not better)
+
+
+def test_sections_predicted_by_models_that_have_not_seen_the_topic(spark, folder, tmp_dir):
+    found = labels.find_misplaced_topics(spark, folder, out_dir=tmp_dir + "/misplaced").withColumn("fold", fold_of(["link"])).cache()
+    rows = found.collect()
+    assert len(rows) > 100 and all(0 <= r.p_section <= r.p_predicted <= 1 for r in rows)
+    assert all((r.p_section == r.p_predicted) == (r.section == r.predicted) for r in rows)
+    written = spark.read.parquet(tmp_dir + "/misplaced").collect()
+    assert {(r.file_name, r.line_no) for r in written} == {(r.file_name, r.line_no) for r in rows if r.section != r.predicted}
+    texts = ml.as_text(labelled_posts(spark, folder)).select("file_name", "line_no", "text").join(found, ["file_name", "line_no"])
+    names = sorted({r.section for r in rows if r.fold != 0})
+    number = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("section")) - 1
+    model = ml.text_classifier(64000, 0.02, 30).fit(texts.filter("fold <> 0").withColumn("label", number.cast("double")))
+    for r in model.transform(texts.filter("fold = 0")).collect():
+        assert r.p_predicted == pytest.approx(max(r.probability), abs=1e-3)
+        assert r.p_section == pytest.approx(r.probability[names.index(r.section)] if r.section in names else 0, abs=1e-3)
+
+
 def test_posts_of_one_label_give_nulls(spark, tmp_dir):
     # Made-up posts, none of which is about any keyword.
     lines = [("f.xml", 1, '<forum category="x">')] + [("f.xml", k, f'<topic id="{k}" date="Posté le 01/0{k}/2016" title="mot" message="riz" link="l"/>') for k in range(2, 6)]
@@ -93,3 +131,9 @@ def test_posts_of_one_label_give_nulls(spark, tmp_dir):
     assert {(r.target, r.p_positive) for r in labels.tag_new_messages(spark, d).collect()} == {(t, None) for t in labels.TAGS}
     assert [tuple(r) for r in labels.backtest_by_month(spark, d).orderBy("month").collect()] == [(f"2016-0{k}", k - 2, 1, 0, None) for k in range(3, 6)]
     assert {tuple(r) for r in labels.evaluate_on_labelled_messages(spark, d).collect()} == {(m, 1, 0, *[None] * 6) for m in ("fixed", "tuned")}
+    found = {(r.model, r.on_topic, r.off_topic, r.tp, r.auc_score, r.chosen) for r in labels.retrain_with_moderator_labels(spark, d).collect()}
+    assert found == {("current", 1, 0, None, None, True), ("retrained", 1, 0, None, None, False)}
+    seed = (1, "food", "food", "http://a.example/food/liste_sujet-1.htm", "a.example", 1)
+    topic = lambda k, link: ("f.xml", k, f'<topic id="{k}" date="d" title="mot" message="riz" link="http://a.example/{link}"/>')
+    d = write_tables(spark, tmp_dir + "/one", topic_lines=[topic(k, f"food/{k}") for k in range(6)] + [topic(7, "other/1")], crawl_seeds=[seed])
+    assert [tuple(r)[3:] for r in labels.find_misplaced_topics(spark, d).collect()] == [("food", None, None, None)] * 6

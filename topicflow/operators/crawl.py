@@ -83,6 +83,11 @@ LISTING_PATTERN = "liste_sujet-[0-9]+\\.htm$"
 LISTING_PREFIX, LISTING_SUFFIX = "liste_sujet-", ".htm"
 
 
+def listing_url(seed_url: Column, page_no: Column) -> Column:
+    """The listing page with this number of the section that ``seed_url`` opens."""
+    return F.regexp_replace(seed_url, LISTING_PATTERN, F.concat(F.lit(LISTING_PREFIX), page_no.cast("string"), F.lit(LISTING_SUFFIX)))
+
+
 def expand_pagination(
     seeds: DataFrame,
     first: int = 3,

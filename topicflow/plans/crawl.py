@@ -188,6 +188,29 @@ def crawl_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def probe_listing_pages(
+    spark: SparkSession, data_dir: str, first: int = 3, last: int = 471, layout: Layout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """What the stored crawl holds of each listing page ``first`` to ``last`` of every forum section, to set page bounds.
+
+    fetches counts all fetches of a page and last_status is that of the latest; anchors counts the topic links on its
+    stored page and is null if there is none. Only the bodies of stored pages in the range are read and parsed.
+    """
+    numbers = F.sequence(F.lit(first), F.lit(last)) if first <= last else F.array().cast("array<int>")
+    seeds = read_table(spark, data_dir, "crawl_seeds").filter(F.col("seed_url").rlike(ops.LISTING_PATTERN))
+    probes = seeds.select("seed_id", "seed_url", F.explode(numbers).alias("page_no"))
+    probes = probes.select("seed_id", "page_no", ops.listing_url(F.col("seed_url"), F.col("page_no")).alias("url"))
+    fetches = read_table(spark, data_dir, "fetched_pages").withColumn("page_url", strip_fragment(F.col("url")))
+    fetches = fetches.join(probes.select(F.col("url").alias("page_url")).distinct(), "page_url", "left_semi")
+    seen = fetches.groupBy(F.col("page_url").alias("url")).agg(
+        F.count("*").alias("fetches"), F.max_by("http_status", F.struct("fetched_at", "fetch_id")).alias("last_status")
+    )
+    stored = ops.stored_pages(fetches).select("url", F.size(ops.page_links(F.col("url"), F.col("html"), layout)).cast("long").alias("anchors"))
+    return probes.join(seen, "url", "left").join(stored, "url", "left").select(
+        "seed_id", "page_no", "url", F.coalesce("fetches", F.lit(0)).cast("long").alias("fetches"), "last_status", "anchors"
+    )
+
+
 def topic_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours from a topic's posting date to its first successful fetch."""
     items = extract_topic_items(spark, data_dir)

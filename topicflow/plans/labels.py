@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +15,16 @@ from topicflow.operators import model as ml
 from topicflow.operators.metrics import auc_by_group, balanced_auc, confusion_counts
 from topicflow.operators.model_store import load_or_fit
 from topicflow.operators.posts import DEFAULT_TARGET
-from topicflow.operators.split import is_train
-from topicflow.plans.topic_files import POST_KEY, labelled_posts
+from topicflow.operators.split import fold_of, is_train
+from topicflow.plans.topic_files import POST_KEY, labelled_posts, with_link_category
 from topicflow.plans.training import fixed_model, new_messages, tuned
 from topicflow.session import fresh_path, write_output, write_table
 from topicflow.sources.tables import read_table, table_path
 
 TAGS = ("Alimentation", "régime", "recette", "code")
 FITS_AT_ONCE = 4
+COUNTS = ("tp", "fp", "tn", "fn")
+FIT = {"predicted": "string", "p_section": "double", "p_predicted": "double"}
 
 
 def _prediction(p: str = "p_positive") -> Column:
@@ -142,3 +145,80 @@ def evaluate_on_labelled_messages(spark: SparkSession, data_dir: str, seed: int
     found = out.join(judged(reduce(DataFrame.unionByName, scored), "model"), "model", "left")
     counts = [F.coalesce(c, "none").alias(c) for c in ("tp", "fp", "tn", "fn")]
     return found.select("model", "on_topic", "off_topic", *counts, "auc_pred", "auc_score")
+
+
+def retrain_with_moderator_labels(spark: SparkSession, data_dir: str, seed: int = 42, model_dir: str | None = None) -> DataFrame:
+    """The current topic model against one that also learns from moderators' judgements; the better one is saved.
+
+    The retrained model is judged in three folds, each scored by a fit without its messages. A model that can't be
+    fitted, as its training data lack a label, has null counts. The greater ROC area wins; the current model wins ties.
+    Posts and messages are hashed once for all fits.
+    """
+    width, keep = ml.FIXED_PARAMS["num_features"], ["label", "fold", "features"]
+    messages = judged_messages(spark, data_dir).withColumn(ml.TEXT, compose_text("title", "message", ""))
+    messages = write_table(ml.hashed(messages, width).select(fold_of(["msg_id"], seed).alias("fold"), "label", "features"), fresh_path(spark, "judged_messages"))
+    posts = ml.as_text(labelled_posts(spark, data_dir)).filter(is_train(POST_KEY, seed)).withColumn("fold", F.lit(None).cast("int"))
+    posts = write_table(ml.hashed(posts.select("label", "fold", ml.TEXT), width).select(*keep), fresh_path(spark, "hashed_posts"))
+    every = posts.unionByName(messages)
+    found = {(r["fold"], r["label"]): r["count"] for r in every.groupBy("fold", "label").count().collect()}
+    folds = range(3)
+    number = lambda label, without=None, of=(None, *folds): sum(found.get((f, label), 0) for f in of if f is None or f != without)
+
+    def fit(without: int | None) -> LogisticRegressionModel:
+        rows = every if without is None else every.filter(F.col("fold").isNull() | (F.col("fold") != without))
+        return ml.logistic(ml.FIXED_PARAMS["reg_param"], ml.FIXED_PARAMS["max_iter"]).fit(rows.select("label", "features"))
+
+    scored = []
+    if number(0.0, of=(None,)) and number(1.0, of=(None,)):
+        current = fixed_model(spark, data_dir, seed)
+        scored.append(("current", ml.score_each(messages, {"current": current.stages[-1]})))
+    if all(number(label, fold) for label in (0.0, 1.0) for fold in folds):
+        fits = ml.in_parallel([partial(fit, fold) for fold in folds], FITS_AT_ONCE)
+        parts = [ml.score_each(messages.filter(F.col("fold") == fold), {"retrained": model}) for fold, model in zip(folds, fits)]
+        scored.append(("retrained", reduce(DataFrame.unionByName, parts)))
+    fitted = dict(scored)
+    rows = {name: {"model": name} | dict.fromkeys(COUNTS, 0 if name in fitted else None) | {"auc_score": None} for name in ("current", "retrained")}
+    for r in judged(reduce(DataFrame.unionByName, fitted.values()), "model").collect() if fitted else []:
+        rows[r["model"]] |= {c: r[c] for c in (*COUNTS, "auc_score")}
+    area = lambda name: -1.0 if rows[name]["auc_score"] is None else rows[name]["auc_score"]
+    chosen = "retrained" if area("retrained") > area("current") else "current"
+    if chosen in fitted:
+        model = current if chosen == "current" else ml.with_text_stages(fit(None))
+        model.write().save(model_dir or fresh_path(spark, "chosen_model"))
+    sizes = {"on_topic": number(1.0, of=folds), "off_topic": number(0.0, of=folds)}
+    schema = "model string, on_topic long, off_topic long, tp long, fp long, tn long, fn long, auc_score double, chosen boolean"
+    names = [part.split()[0] for part in schema.split(", ")]
+    out = [row | sizes | {"chosen": name == chosen} for name, row in rows.items()]
+    return spark.createDataFrame([tuple(row[c] for c in names) for row in out], schema)
+
+
+def find_misplaced_topics(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 3, out_dir: str | None = None) -> DataFrame:
+    """The forum section that each topic's text fits best, against the one its link lies in.
+
+    Each post is scored by a multinomial model fitted on the other folds; all posts of a link share a fold, so no model
+    has seen the topic. The result has one row per post with a known section; the topics predicted into another section
+    are written as a table. All three predictions are null where a fit has fewer than two sections to tell apart.
+    """
+    posts = with_link_category(spark, data_dir, ml.as_text(labelled_posts(spark, data_dir))).filter("link_category is not null")
+    posts = posts.select(*POST_KEY, "link", F.col("link_category").alias("section"), fold_of(["link"], seed, folds).alias("fold"), ml.TEXT)
+    table = write_table(ml.hashed(posts, ml.FIXED_PARAMS["num_features"]).drop(ml.TEXT), fresh_path(spark, "posts_by_fold"), partition_by=["fold"])
+    held = table.select("fold", "section").distinct().collect()  # one row per fold and forum section
+
+    def predict(fold: int) -> DataFrame:
+        names = sorted({r["section"] for r in held if r["fold"] != fold}, key=lambda name: name.encode())
+        own = table.filter(F.col("fold") == fold)
+        if len(names) < 2:
+            return own.select(*POST_KEY, "link", "section", *[F.lit(None).cast(t).alias(c) for c, t in FIT.items()])
+        known = F.array(*[F.lit(name) for name in names])
+        train = table.filter(F.col("fold") != fold).select("features", (F.array_position(known, F.col("section")) - 1).cast("double").alias("label"))
+        model = ml.logistic(ml.FIXED_PARAMS["reg_param"], ml.FIXED_PARAMS["max_iter"]).setFamily("multinomial").fit(train)
+        scored = model.transform(own).withColumn("p", vector_to_array("probability"))
+        best = F.array_max("p")
+        own_p = F.coalesce(F.try_element_at("p", F.nullif(F.array_position(known, F.col("section")), F.lit(0)).cast("int")), F.lit(0.0))
+        predicted = F.element_at(known, F.array_position("p", best).cast("int"))
+        return scored.select(*POST_KEY, "link", "section", predicted.alias("predicted"), own_p.alias("p_section"), best.alias("p_predicted"))
+
+    parts = ml.in_parallel([partial(predict, fold) for fold in range(folds)], FITS_AT_ONCE)
+    found = write_table(reduce(DataFrame.unionByName, parts), fresh_path(spark, "section_predictions"))
+    write_output(found.filter("predicted <> section"), spark, "misplaced_topics", out_dir)
+    return found.select(*POST_KEY, "link", "section", "predicted", "p_section", "p_predicted")

@@ -360,15 +360,20 @@ def cv_fold_assignment(spark: SparkSession, data_dir: str, seed: int = 42, k: in
     return posts.select(*POST_KEY, "label", fold_of(POST_KEY, seed, k).alias("fold"))
 
 
-def category_link_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose link points into a different forum section than their file's category.
+def with_link_category(spark: SparkSession, data_dir: str, records: DataFrame) -> DataFrame:
+    """Add ``link_category``: the category of the forum section that the record's link lies in, or null.
 
     A link's section is the longest one that its path starts with.
     """
-    recs = topic_records(spark, data_dir).select("file_name", "line_no", "category", "link")
     section = F.concat(F.lit("/"), F.coalesce("section", F.lit("")), F.lit("/")).alias("key")
     sections = read_table(spark, data_dir, "crawl_seeds").select(section, F.col("category").alias("value"))
-    out = with_longest_key(recs, url_path(F.col("link")), path_prefixes, sections, "link_category")
+    return with_longest_key(records, url_path(F.col("link")), path_prefixes, sections, "link_category")
+
+
+def category_link_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose link points into a different forum section than their file's category."""
+    recs = topic_records(spark, data_dir).select("file_name", "line_no", "category", "link")
+    out = with_link_category(spark, data_dir, recs)
     return out.filter(~F.col("category").eqNullSafe(F.col("link_category"))).select(
         "file_name", "line_no", "category", "link_category"
     )
