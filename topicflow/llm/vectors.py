@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from topicflow.llm.components import connected_components, local_roots
 from topicflow.session import fresh_path, ship_package, write_table
 
-BLOCK_ROWS = 4096  # vectors of one tree
+BLOCK_ROWS = 16_384  # vectors of one tree
+BLOCK = "struct<centre:long,piece:long>"
+SKETCH_SHARE = 0.375  # of the dimensions that a sketch keeps
+MAX_TASKS = 20_000  # that compare pairs of blocks
 MAX_CENTRES = 4096  # sampled vectors that group the others into blocks
 RADII = (1.0, 0.5, 0.25, 0.125)  # of the nested levels; unit vectors are at most 2 apart
 PAIRS_AT_ONCE = 2_000_000
@@ -125,8 +128,9 @@ def cosine_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     id are left out; other columns are not read. Repeated rows count as rows of their own.
 
     Equal vectors meet as one. The others are dealt into blocks of about BLOCK_ROWS around sampled
-    vectors; each block gets a cover tree and each pair of blocks is one row to work on, unless the blocks
-    lie too far apart. So a crowded place makes more blocks, not larger ones.
+    vectors, so a crowded place makes more blocks, not larger ones. Blocks that may hold links meet in pairs, first as
+    cover trees of short sketches, which lose no link. Only vectors that have a near sketch in the other block are then
+    shipped whole and compared exactly, by cover trees of their own.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -152,54 +156,81 @@ def cosine_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     return out.select("id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
 
 
+def sketch_axes(length: int) -> np.ndarray:
+    """Orthonormal axes of a random subspace with SKETCH_SHARE of the dimensions; always the same for a length."""
+    random = np.random.default_rng(42).standard_normal((length, math.ceil(length * SKETCH_SHARE)))
+    return np.linalg.qr(random)[0]
+
+
+def sketches(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Unit vectors in fewer dimensions, whose cosines are never below those of ``units``.
+
+    A sketch holds the vector's part along the axes and the length of the rest. Two rests can't have a
+    larger product than that of their lengths.
+    """
+    along = units @ axes
+    rest = np.sqrt(np.maximum(0.0, 1 - np.einsum("ij,ij->i", along, along)))
+    return np.column_stack([along, rest]).astype(np.float32)
+
+
 def _links(distinct: DataFrame, cosine: float) -> DataFrame:
     """(node, n, root): how many rows a vector links with in a pair of blocks, and a link that keeps the pair's groups together."""
     spark = distinct.sparkSession
     wanted = min(MAX_CENTRES, -(-distinct.count() // BLOCK_ROWS))
     sample = [r[0] for r in distinct.orderBy(F.xxhash64("node"), "node").limit(wanted).select("vector").collect()]
-    centres = spark.sparkContext.broadcast(units_of(np.array(sample)))
+    centres = units_of(np.array(sample))
+    known = spark.sparkContext.broadcast((centres, sketch_axes(centres.shape[1])))
 
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres, axes = known.value
         for batch in batches:
-            near = (units_of(_matrix(batch.column(0))) @ centres.value.T).argmax(axis=1) if batch.num_rows else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near)], ["vector", "node", "copies", "centre"])
-
-    schema = "vector array<float>, node long, copies long, centre long"
-    placed = distinct.select(F.col("vector").cast("array<float>"), "node", "copies") if "double" not in dict(distinct.dtypes)["vector"] else distinct
-    schema = schema if "double" not in dict(distinct.dtypes)["vector"] else schema.replace("float", "double")
-    placed = write_table(placed.mapInArrow(nearest, schema), fresh_path(spark, "placed-vectors"))
+            if batch.num_rows:
+                units = units_of(_matrix(batch.column(0)))
+                near = (units @ centres.T).argmax(axis=1)
+                far = np.linalg.norm(units - centres[near], axis=1)
+                short = sketches(units, axes)
+                offsets = pa.array(np.arange(len(short) + 1, dtype=np.int32) * short.shape[1])
+                columns = [batch.column(1), pa.array(near), pa.array(far), pa.ListArray.from_arrays(offsets, pa.array(short.ravel()))]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "centre", "far", "sketch"])
+
+    placed = distinct.select("vector", "node").mapInArrow(place, "node long, centre long, far double, sketch array<float>")
+    placed = write_table(placed, fresh_path(spark, "placed-vectors"))
     pieces = placed.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("pieces"))
     dealt = placed.join(F.broadcast(pieces), "centre")  # at most MAX_CENTRES rows
     dealt = dealt.withColumn("piece", F.pmod(F.xxhash64("node"), "pieces"))
-    blocks = dealt.groupBy("centre", "piece").agg(F.collect_list(F.struct("vector", "node", "copies")).alias("members"))
-    blocks = blocks.select("centre", "piece", "members.vector", "members.node", "members.copies")
+    members = F.collect_list(F.struct("sketch", "node")).alias("members")
+    blocks = dealt.groupBy("centre", "piece").agg(F.max("far").alias("radius"), members)
+    blocks = blocks.select(F.struct("centre", "piece").alias("block"), "radius", "members.sketch", "members.node")
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for centre, piece, vectors, nodes, copies in zip(*batch.columns):
-                units = units_of(_matrix(vectors.values))
-                order, levels = plant(units)
-                far = np.linalg.norm(units - centres.value[centre.as_py()], axis=1).max()
+            for block, radius, short, nodes in zip(*batch.columns):
+                short = _matrix(short.values)
+                order, levels = plant(short)
                 yield pa.RecordBatch.from_pydict({
-                    "block": [{"centre": centre.as_py(), "piece": piece.as_py()}], "radius": [far],
-                    "units": [units[order].ravel()], "nodes": [nodes.values.to_numpy()[order]], "copies": [copies.values.to_numpy()[order]], "levels": [levels],
+                    "block": [block.as_py()], "radius": [radius.as_py()], "sketches": [short[order].ravel()],
+                    "nodes": [nodes.values.to_numpy()[order]], "levels": [levels],
                 }, planted)
 
     planted = pa.schema([
-        ("block", pa.struct([("centre", pa.int64()), ("piece", pa.int64())])), ("radius", pa.float64()), ("units", pa.list_(pa.float64())),
-        ("nodes", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())), ("levels", pa.list_(pa.list_(pa.int64()))),
+        ("block", pa.struct([("centre", pa.int64()), ("piece", pa.int64())])), ("radius", pa.float64()), ("sketches", pa.list_(pa.float32())),
+        ("nodes", pa.list_(pa.int64())), ("levels", pa.list_(pa.list_(pa.int32()))),
     ])
-    kinds = "block struct<centre:long,piece:long>, radius double, units array<double>, nodes array<long>, copies array<long>, levels array<array<long>>"
-    blocks = write_table(blocks.repartition("centre", "piece").mapInArrow(trees, kinds), fresh_path(spark, "vector-trees"))
-    return _pair_links(blocks, centres.value, cosine)
+    kinds = f"block {BLOCK}, radius double, sketches array<float>, nodes array<long>, levels array<array<int>>"
+    blocks = write_table(blocks.mapInArrow(trees, kinds), fresh_path(spark, "vector-trees"))
+    near = write_table(_candidates(blocks, centres, cosine), fresh_path(spark, "near-vectors"))
+    return _exact_links(near.join(distinct, "node"), cosine)
 
 
-def _pair_links(blocks: DataFrame, centres: np.ndarray, cosine: float) -> DataFrame:
-    """Work on each pair of blocks that may hold links."""
-    spark, parts = blocks.sparkSession, ("units", "nodes", "copies", "levels")
+def _candidates(blocks: DataFrame, centres: np.ndarray, cosine: float) -> DataFrame:
+    """(one, other, second, node): for each pair of blocks, the vectors whose sketch is near one of the other block's.
+
+    ``second`` tells which of the two blocks holds the vector. A pair gives each vector at most once, however many are near it.
+    """
+    spark = blocks.sparkSession
     sizes = blocks.select("block.*", "radius").orderBy("centre", "piece").collect()
-    centre, covering = np.array([r["centre"] for r in sizes]), np.array([r["radius"] for r in sizes])
-    piece, reach = np.array([r["piece"] for r in sizes]), math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
+    centre, covering = np.array([r["centre"] for r in sizes], np.int64), np.array([r["radius"] for r in sizes])
+    piece, reach = np.array([r["piece"] for r in sizes], np.int64), math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
     known = spark.sparkContext.broadcast((centres, centre, piece, covering))  # one row per block, each of thousands of vectors
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,33 +242,59 @@ def _pair_links(blocks: DataFrame, centres: np.ndarray, cosine: float) -> DataFr
                 near = np.flatnonzero(apart <= covering[i:] + covering[i] + reach) + i
                 yield pa.RecordBatch.from_arrays([block(np.full(len(near), i)), block(near)], ["one", "other"])
 
-    key = "struct<centre:long,piece:long>"
-    pairs = spark.range(len(sizes)).mapInArrow(meet, f"one {key}, other {key}")
-    named = lambda side: blocks.select(F.col("block").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in parts])
-    work = pairs.join(named("one"), "one").join(named("other"), "other").repartition(F.col("one"), F.col("other"))
+    pairs = spark.range(len(sizes)).mapInArrow(meet, f"one {BLOCK}, other {BLOCK}")
+    named = lambda side: blocks.select(F.col("block").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("sketches", "nodes", "levels")])
+    # A stated number of tasks, as pairs of blocks are small to ship but long to compare.
+    tasks = max(1, min(MAX_TASKS, len(sizes) * (len(sizes) + 1) // 2))
+    work = pairs.join(named("one"), "one").join(named("other"), "other").repartition(tasks, "one", "other")
+    names = work.columns
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 get = lambda name: batch.column(names.index(name))[row]
-                same = get("one").as_py() == get("other").as_py()
-                trees, nodes, copies = [], [], []
-                for side in ("one",) if same else ("one", "other"):
+                one, other = get("one").as_py(), get("other").as_py()
+                trees, nodes = [], []
+                for side in ("one",) if one == other else ("one", "other"):
                     node = get(f"{side}_nodes").values.to_numpy()
                     levels = [level.values.to_numpy() for level in get(f"{side}_levels").values]
-                    trees.append(CoverTree(get(f"{side}_units").values.to_numpy().reshape(len(node), -1), levels))
+                    trees.append(CoverTree(get(f"{side}_sketches").values.to_numpy().reshape(len(node), -1), levels))
                     nodes.append(node)
-                    copies.append(get(f"{side}_copies").values.to_numpy())
-                shift = 0 if same else len(nodes[0])
-                node, copy = np.concatenate(nodes), np.concatenate(copies)
+                near = [np.zeros(len(node), bool) for node in nodes]
+                for i, j in near_pairs(trees[0], trees[-1], cosine - 1e-5):  # sketches are in single precision
+                    near[0][i], near[-1][j] = True, True
+                for second, (node, found) in enumerate(zip(nodes, near)):
+                    n = int(found.sum())
+                    yield pa.RecordBatch.from_pydict({"one": [one] * n, "other": [other] * n, "second": [bool(second)] * n, "node": node[found]}, kinds)
+
+    kinds = pa.schema([(side, pa.struct([("centre", pa.int64()), ("piece", pa.int64())])) for side in ("one", "other")] + [("second", pa.bool_()), ("node", pa.int64())])
+    return work.mapInArrow(compare, f"one {BLOCK}, other {BLOCK}, second boolean, node long")
+
+
+def _exact_links(near: DataFrame, cosine: float) -> DataFrame:
+    """The links of ``_links``, from the whole vectors of what is left of each pair of blocks."""
+    members = F.collect_list(F.struct("second", "vector", "node", "copies")).alias("members")
+    groups = near.groupBy("one", "other").agg(members)
+    groups = groups.select((F.col("one") == F.col("other")).alias("same"), "members.second", "members.vector", "members.node", "members.copies")
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for same, second, vectors, nodes, copies in zip(*batch.columns):
+                second = second.values.to_numpy(zero_copy_only=False)
+                units, trees, orders = units_of(_matrix(vectors.values)), [], []
+                for side in (False,) if same.as_py() else (False, True):
+                    own = np.flatnonzero(second == side)
+                    order, levels = plant(units[own])
+                    trees.append(CoverTree(units[own[order]], levels))
+                    orders.append(own[order])
+                node, copy = nodes.values.to_numpy(), copies.values.to_numpy()
                 root, n = np.arange(len(node)), np.zeros(len(node), np.int64)
                 for i, j in near_pairs(trees[0], trees[-1], cosine):
-                    j = j + shift
+                    i, j = orders[0][i], orders[-1][j]
                     np.add.at(n, i, copy[j])
                     np.add.at(n, j, copy[i])
                     root = local_roots(len(node), np.concatenate([i, np.arange(len(node))]), np.concatenate([j, root]))
                 linked = np.flatnonzero(n)
                 yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(n[linked]), pa.array(node[root[linked]])], ["node", "n", "root"])
 
-    names = work.columns
-    return work.mapInArrow(links, "node long, n long, root long")
+    return groups.mapInArrow(links, "node long, n long, root long")
