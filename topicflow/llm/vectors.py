@@ -19,7 +19,8 @@ SKETCH_SHARE = 0.375  # of the dimensions that a sketch keeps
 MAX_TASKS = 20_000  # that compare pairs of blocks
 MAX_CENTRES = 4096  # sampled vectors that group the others into blocks
 RADII = (1.0, 0.5, 0.25, 0.125)  # of the nested levels; unit vectors are at most 2 apart
-PAIRS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 100_000  # whose vectors are gathered
+PRODUCTS_AT_ONCE = 2_000_000
 
 
 def plant(units: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -46,10 +47,10 @@ def plant(units: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 class CoverTree:
-    """Unit vectors in the order of ``plant``, its levels with the vectors themselves as the last, and covering radii."""
+    """Unit vectors in the order of ``plant``, its levels between one root and the vectors themselves, and covering radii."""
 
     def __init__(self, units: np.ndarray, levels: list[np.ndarray]):
-        self.units, self.levels, self.radii = units, [*levels, np.arange(len(units))], []
+        self.units, self.levels, self.radii = units, [np.zeros(1, int), *levels, np.arange(len(units))], []
         for starts in self.levels:
             centre = units[np.repeat(starts, np.diff(np.append(starts, len(units))))]
             self.radii.append(np.maximum.reduceat(np.linalg.norm(units - centre, axis=1), starts))
@@ -60,31 +61,35 @@ class CoverTree:
         return starts[which], np.append(starts[1:], len(self.units))[which], self.radii[level][which]
 
 
+def _all_near(a: np.ndarray, b: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions in both of every pair with at least this cosine, by matrix products in single precision; close calls are checked."""
+    rows, rough = max(1, PRODUCTS_AT_ONCE // len(b)), b.astype(np.float32)
+    for k in range(0, len(a), rows):
+        product = a[k : k + rows].astype(np.float32) @ rough.T
+        i, j = np.nonzero(product >= cosine - 1e-4)
+        found = product[i, j] > cosine + 1e-4
+        unsure = np.flatnonzero(~found)
+        for some in np.array_split(unsure, len(unsure) // PAIRS_AT_ONCE + 1):
+            found[some] = np.einsum("ij,ij->i", a[i[some] + k], b[j[some]]) >= cosine
+        yield i[found] + k, j[found]
+
+
 def near_pairs(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions in both trees of every pair of vectors with at least this cosine, each pair once if both are one tree.
 
     Both trees are followed down together, level by level. A pair of nodes goes if their centres are
-    further apart than both covering radii and the threshold distance together.
+    further apart than both covering radii and the threshold distance together. Where the next level hardly
+    groups the vectors of two large nodes, it can't save work, and their vectors are compared at once.
     """
+    if not len(a.units) or not len(b.units):
+        return
     reach = math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
-    # Trees that hardly branch above their vectors, as in many dimensions, meet at the vectors.
-    flat = len(a.levels[0]) * len(b.levels[0]) * 64 > len(a.units) * len(b.units)
-    top = len(RADII) if flat else 0
-    top_a, top_b = a.units[a.levels[top]].astype(np.float32), b.units[b.levels[top]].astype(np.float32)
-    # First one bound for all nodes of this level, in single precision with a margin; then each pair's own.
-    widest = min(2.0, a.radii[top].max() + b.radii[top].max() + reach)
-    rows, todo = max(1, PAIRS_AT_ONCE // len(top_b)), []
-    for k in range(0, len(top_a), rows):
-        i, j = np.nonzero(top_a[k : k + rows] @ top_b.T >= 1 - widest * widest / 2 - 1e-4)
-        i += k
-        apart = np.linalg.norm(a.units[a.levels[top][i]] - b.units[b.levels[top][j]], axis=1)
-        live = apart <= a.radii[top][i] + b.radii[top][j] + reach
-        todo.append((top, i[live], j[live]))
+    todo = [(0, np.zeros(1, int), np.zeros(1, int))]
     while todo:
         level, i, j = todo.pop()
         if a is b:
             i, j = i[i <= j], j[i <= j]
-        if level == len(RADII):
+        if level == len(a.levels) - 1:
             found = np.einsum("ij,ij->i", a.units[i], b.units[j]) >= cosine
             if a is b:
                 found &= i != j
@@ -94,18 +99,23 @@ def near_pairs(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[np.n
         below_a, below_b = a.levels[level + 1], b.levels[level + 1]
         first_a, first_b = np.searchsorted(below_a, a0), np.searchsorted(below_b, b0)
         many_a, many_b = np.searchsorted(below_a, a1) - first_a, np.searchsorted(below_b, b1) - first_b
+        size = (a1 - a0) * (b1 - b0)
+        flat = (size > 10_000) & (many_a * many_b * 16 > size)
+        for k in np.flatnonzero(flat).tolist():
+            for x, y in _all_near(a.units[a0[k] : a1[k]], b.units[b0[k] : b1[k]], cosine):
+                x, y = x + a0[k], y + b0[k]
+                once = x < y if a is b and i[k] == j[k] else slice(None)
+                yield x[once], y[once]
+        first_a, first_b, many_a, many_b = (v[~flat] for v in (first_a, first_b, many_a, many_b))
         ends = np.cumsum(many_a * many_b)
-        k = 0
-        while k < len(i):
-            stop = max(k + 1, int(np.searchsorted(ends, (ends[k - 1] if k else 0) + PAIRS_AT_ONCE, "right")))
-            many = (many_a * many_b)[k:stop]
-            pair = np.repeat(np.arange(k, stop), many)
-            place = np.arange(len(pair)) - np.repeat(np.cumsum(many) - many, many)
+        for start in range(0, int(ends[-1]) if len(ends) else 0, PAIRS_AT_ONCE):
+            at = np.arange(start, min(ends[-1], start + PAIRS_AT_ONCE))
+            pair = np.searchsorted(ends, at, "right")
+            place = at - (ends[pair] - many_a[pair] * many_b[pair])
             x, y = first_a[pair] + place // many_b[pair], first_b[pair] + place % many_b[pair]
             apart = np.linalg.norm(a.units[below_a[x]] - b.units[below_b[y]], axis=1)
             live = apart <= a.radii[level + 1][x] + b.radii[level + 1][y] + reach
             todo.append((level + 1, x[live], y[live]))
-            k = stop
 
 
 def units_of(vectors: np.ndarray) -> np.ndarray:
