@@ -57,3 +57,20 @@ def test_clustered_trees_prune_and_find_every_pair():
     assert len(levels[0]) * 8 < len(units)
     found = sorted((int(a), int(b)) for i, j in vectors.near_pairs(tree, tree, 0.95) for a, b in zip(i, j))
     assert found == [(i, j) for i, j in np.argwhere(np.triu(tree.units @ tree.units.T >= 0.95, 1)).tolist()]
+
+
+def test_sketches_never_lower_a_cosine():
+    units = vectors.units_of(np.random.default_rng(19).normal(size=(300, 20)))
+    short = vectors.sketches(units, vectors.sketch_axes(20)).astype(float)
+    assert short.shape == (300, 9) and np.allclose(np.linalg.norm(short, axis=1), 1)
+    assert (short @ short.T >= units @ units.T - 1e-6).all()
+
+
+def test_flat_and_dense_vectors_compared_at_once_lose_no_pair():
+    rng = np.random.default_rng(20)
+    dense = np.repeat(rng.normal(size=(2, 8)), 200, axis=0) + rng.normal(size=(400, 8)) * 0.1
+    for units, cosine in ((vectors.units_of(rng.normal(size=(600, 40))), 0.3), (vectors.units_of(dense), 0.95)):
+        order, levels = vectors.plant(units)
+        one = vectors.CoverTree(units[order], levels)
+        found = sorted((min(a, b), max(a, b)) for i, j in vectors.near_pairs(one, one, cosine) for a, b in zip(i.tolist(), j.tolist()))
+        assert found == [(i, j) for i, j in np.argwhere(np.triu(one.units @ one.units.T >= cosine, 1)).tolist()]
