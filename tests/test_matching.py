@@ -1,6 +1,7 @@
 """Matches of new messages with topics against a comparison of all pairs in plain Python."""
 
 import collections
+import itertools
 import math
 import os
 
@@ -59,3 +60,18 @@ def test_messages_without_a_telling_term_and_repeated_ones(spark, tmp_dir):
     found = match_messages_to_topics(spark, d).orderBy("msg_id", "rank").collect()
     assert [(r.msg_id, r["rank"], r.link) for r in found] == [(1, 1, "l2"), (1, 2, "l3"), (4, 1, "l2"), (4, 2, "l3")]
     assert match_messages_to_topics(spark, write_tables(spark, tmp_dir + "/e", topic_lines=[], incoming_messages=messages)).count() == 0
+
+
+def test_pairs_beyond_the_most_similar_are_not_kept(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_TEXTS", 100)
+    numbered = lambda n, name: spark.range(n).selectExpr(f"id as {name}", "array('pain', concat('riz', id % 40), concat('thé', id % 7)) as words")
+    known = numbered(400, "topic").union(spark.sql("select 400L, array('soupe')"))
+    paths = (f"{tmp_dir}/{n}" for n in itertools.count())
+    found = similarity.similar_texts(numbered(150, "query"), known, 5, lambda: next(paths)).collect()
+    tasks = min(5, spark.sparkContext.defaultParallelism)
+    assert len(found) <= 150 * 5 * tasks  # all pairs share a term
+    best = collections.defaultdict(list)
+    for r in sorted(found, key=lambda r: (r.query, -round(r.similarity, 12), r.topic)):
+        best[r.query].append(r.topic)
+    same = lambda q: [t for t in range(400) if t % 40 == q % 40 and t % 7 == q % 7]
+    assert all(topics[: len(same(q))][:5] == same(q)[:5] for q, topics in best.items()) and len(best) == 150
