@@ -99,3 +99,11 @@ def test_long_texts_are_split_between_words(monkeypatch):
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_leaks(documents(spark, ["a b c"]), benchmark).collect() == []
+
+
+def test_word_pairs_are_counted_in_every_document(spark, monkeypatch):
+    seen, choose = [], decontaminate.BenchmarkIndex.choose_seeds
+    monkeypatch.setattr(decontaminate.BenchmarkIndex, "choose_seeds", lambda index, counts: seen.append(counts) or choose(index, counts))
+    benchmark = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    assert len(decontaminate.find_leaks(documents(spark, ["two three four"] * 50), benchmark, 0.9).collect()) == 0
+    assert sorted(seen[0].values()) == [50, 50]

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from topicflow.llm.words import parts_of, words_of
 from topicflow.session import ship_package
 
-COUNTED_OF = 16  # one in so many documents tells how common word pairs are
 ITEM_CHARS_AT_ONCE = 10_000_000  # a larger benchmark is searched in several passes
 
 
@@ -116,12 +115,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.
     Similarity is the Smith-Waterman score of an item's words (lower-cased, without punctuation)
     against a passage, as a share of the score of an exact copy; each edited word costs half to one
     and a half words. Every passage of at least ``min_similarity`` is found, wherever its edits are: an
-    item's seeds are so many of its word pairs that such a passage holds one of them. A first look at one
-    document in COUNTED_OF tells which pairs are rare, so that few passages are aligned in vain; the
-    result doesn't depend on it. All documents are then searched in one pass.
+    item's seeds are so many of its word pairs that such a passage holds one of them. A first pass over the
+    documents counts the pairs, so that the rarest are taken and few passages are aligned in vain; a second one searches.
 
     The benchmark (item_id, text) is fixed and small next to the documents. It is sent to the tasks in
-    parts of about ITEM_CHARS_AT_ONCE characters, with one pass over the documents for each part.
+    parts of about ITEM_CHARS_AT_ONCE characters, with two passes over the documents for each part.
     Items without words, null texts and null ids are never found; a repeated item is searched once.
     """
     spark = docs.sparkSession
@@ -149,7 +147,7 @@ def _find_part(rows: DataFrame, items: list[tuple[int, str]], min_similarity: fl
             grams, n = np.unique(np.concatenate([np.empty(0, np.int64), *hits]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
 
-    counted = rows.where(F.pmod(F.xxhash64("id"), F.lit(COUNTED_OF)) == 0).select("text").mapInArrow(count, "gram long, n long")
+    counted = rows.select("text").mapInArrow(count, "gram long, n long")
     index.choose_seeds(dict(map(tuple, counted.groupBy("gram").agg(F.sum("n")).collect())))  # at most one row per pair of this part
     seeded = context.broadcast(index)
 
