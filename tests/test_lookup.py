@@ -20,3 +20,19 @@ def test_comments_count_only_inside_the_element():
     assert parse_element("<a b='1'><!-- in --></a>") == {"tag": "a", "b": "1"}
     for text in ("<!-- out --><a/>", "<a/><!-- out -->", "<?p?><a/>", "<?xml version='1.0'?><a/>"):
         assert parse_element(text) is None
+
+
+def test_rows_of_one_frequent_text_are_dealt_over_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = spark.range(0, 4000, 1, 4).select("id", F.lit("www.forum.example").alias("host"))
+    keys = spark.createDataFrame([("forum.example", "forum"), ("example", "any")], "key string, value string")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = with_longest_key(rows, F.col("host"), host_suffixes, keys, "value", 64)
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id(), "value").count().collect()]
+        assert sum(sizes) == 4000 and max(sizes) < 2000 and {r["value"] for r in found.select("value").distinct().collect()} == {"forum"}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

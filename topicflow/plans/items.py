@@ -14,7 +14,7 @@ from topicflow.operators.normalize import DEFAULT_CATEGORY, items_to_topics
 from topicflow.operators.posts import DEFAULT_TARGET, prepare_posts
 from topicflow.operators.sequence import assign_ids
 from topicflow.operators.split import holdout_complement, stratified_sample
-from topicflow.session import fresh_path, write_output
+from topicflow.session import fresh_path, write_output, write_table
 from topicflow.sources import feeds, topic_lines, topic_xml
 from topicflow.sources.lines import read_numbered_lines
 from topicflow.sources.tables import read_table
@@ -61,10 +61,13 @@ def sample_training_topics(
     return sides.select("item_seq", "topic", "label", "is_train")
 
 
+HOST_PARTS = 64  # nearly all links lead to one host
+
+
 def with_allowed_domain(spark: SparkSession, data_dir: str, df: DataFrame, host: F.Column) -> DataFrame:
     """Add ``allowed_domain``: the seeds' domain that the host is or lies below, or null."""
     domains = read_table(spark, data_dir, "crawl_seeds").select(F.lower("allowed_domain").alias("key"))
-    return with_longest_key(df, F.lower(host), host_suffixes, domains.withColumn("value", F.col("key")), "allowed_domain")
+    return with_longest_key(df, F.lower(host), host_suffixes, domains.withColumn("value", F.col("key")), "allowed_domain", HOST_PARTS)
 
 
 def _validation_rules() -> list[tuple[str, F.Column]]:
@@ -85,21 +88,20 @@ def _validation_rules() -> list[tuple[str, F.Column]]:
 def validate_item_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Items breaking at least one feed rule, with the broken rule names in rule order.
 
-    The items are checked once and written as one table partitioned by outcome:
-    ``outcome=quarantine`` holds the failing items with their violations and
-    ``outcome=passed`` the items that go on to normalisation. Returns the quarantined
-    (item_seq, link, violations).
+    The items are written as one table partitioned by outcome: ``outcome=quarantine`` holds the failing
+    items with their violations and ``outcome=passed`` the items that go on to normalisation. Each
+    partition is written by itself, as one write of both would sort whole items in memory. Returns the
+    quarantined (item_seq, link, violations).
     """
     items = with_allowed_domain(spark, data_dir, read_table(spark, data_dir, "scraped_items"), url_host(F.col("link")))
     rules = _validation_rules()
     broken = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull()
     )
-    checked = items.withColumn("violations", broken).drop("allowed_domain").withColumn(
-        "outcome", F.when(F.size("violations") > 0, F.lit("quarantine")).otherwise(F.lit("passed"))
-    )
-    table = write_output(checked, spark, "validated_items", out_dir, partition_by=["outcome"])
-    return table.filter(F.col("outcome") == "quarantine").select("item_seq", "link", "violations")
+    checked = items.withColumn("violations", broken).drop("allowed_domain")
+    path = out_dir or fresh_path(spark, "validated_items")
+    write_table(checked.filter(F.size("violations") == 0), f"{path}/outcome=passed")
+    return write_table(checked.filter(F.size("violations") > 0), f"{path}/outcome=quarantine").select("item_seq", "link", "violations")
 
 
 MERGED_TOPIC = StructType(
