@@ -1,8 +1,10 @@
+import time
+
 from pyspark.sql import functions as F
 
 from topicflow.operators.sequence import assign_ids
 from topicflow.sources import topic_xml
-from topicflow.sources.topic_lines import decode_references, load_topic_file, quarantine_lines
+from topicflow.sources.topic_lines import decode_references, load_topic_file, quarantine_lines, trim_line
 from topicflow.sources.xml_element import parse_element
 
 # A small topic file as stored lines; the last two lines are deliberately broken.
@@ -115,3 +117,13 @@ def test_references_in_a_category_are_decoded(spark, tmp_dir):
     with open(f"{tmp_dir}/a.xml", "w", encoding="utf-8") as f:
         f.write("\n".join([*lines[:2], lines[3]]))
     assert [(r.id, r.category) for r in topic_xml.read_topic_documents(spark, f"{tmp_dir}/a.xml").collect()] == [("1", "café")]
+
+
+def test_trimming_looks_at_the_ends_of_a_line_only(spark):
+    edge = "".join(map(chr, range(0x21)))
+    gap = "a" + " " * 400_000 + "b"
+    values = [edge + "a" + edge + "b" + edge, "\x7fa\xa0", edge, "", None, gap]
+    began = time.monotonic()
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "value string").select(trim_line(F.col("value"))).collect()]
+    assert got == ["a" + edge + "b", "\x7fa\xa0", "", "", None, gap]
+    assert time.monotonic() - began < 20  # a search for spaces at every place of the gap takes minutes
