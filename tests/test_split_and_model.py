@@ -55,6 +55,31 @@ def test_cross_validation_rows(spark):
     assert model.stages[0].getOutputCol() == "words"
 
 
+def test_fits_have_no_more_tasks_than_their_rows_need(spark, monkeypatch):
+    df = corpus(spark).withColumn("fold", fold_of(["id"], 42, 3)).repartition(40)
+    logistic, seen = ml.logistic, []
+
+    class Watched:
+        def __init__(self, *params):
+            self.fitted = logistic(*params)
+
+        def fit(self, rows):
+            seen.append(rows.rdd.getNumPartitions())
+            return self.fitted.fit(rows)
+
+    monkeypatch.setattr(ml, "logistic", Watched)
+    ml.cross_validate(df, features=(1000,), penalties=(0.1,), parallelism=2)
+    assert seen == [1] * 4
+
+
+def test_areas_of_folds_that_lack_a_label(spark):
+    # Fold 0 has positives alone, fold 1 negatives alone, and fold 2 no posts.
+    df = corpus(spark).withColumn("fold", F.when(F.col("label") == 1.0, 0).otherwise(1))
+    df = df.unionByName(corpus(spark, 4).withColumn("fold", F.lit(3)))
+    rows, _, _ = ml.cross_validate(df, features=(1000,), penalties=(0.1,), parallelism=2)
+    assert rows[0][2] == (1.0 + 0.0 + 0.5) / 3
+
+
 def test_single_class_fit_is_refused(spark):
     import pytest
 
