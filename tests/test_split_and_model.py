@@ -72,6 +72,23 @@ def test_fits_have_no_more_tasks_than_their_rows_need(spark, monkeypatch):
     assert seen == [1] * 4
 
 
+def test_counts_of_fewer_buckets_equal_those_of_hashed_terms(spark):
+    texts = ["", " ", "riz riz Pain", " ".join(f"mot{i % 700}" for i in range(3000)), *FOOD]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string").repartition(3)
+    wide = ml.hashed(df, 12000)
+    for width in (6000, 100, 1):
+        assert sorted(ml.narrowed(wide, width).select("id", "features").collect()) == sorted(ml.hashed(df, width).select("id", "features").collect())
+
+
+def test_tuning_hashes_terms_once_for_widths_that_divide_the_greatest(spark, monkeypatch):
+    df = corpus(spark).withColumn("fold", fold_of(["id"], 42, 3))
+    hashed, seen = ml.hashed, []
+    monkeypatch.setattr(ml, "hashed", lambda rows, width: seen.append(width) or hashed(rows, width))
+    rows, model, best = ml.cross_validate(df, features=(100, 300, 1000), penalties=(0.1,), parallelism=2)
+    assert seen == [1000, 300] + [300] * (best[0] == 300)
+    assert [r[0] for r in rows] == [100, 300, 1000] and model.stages[-1].numFeatures == best[0]
+
+
 def test_areas_of_folds_that_lack_a_label(spark):
     # Fold 0 has positives alone, fold 1 negatives alone, and fold 2 no posts.
     df = corpus(spark).withColumn("fold", F.when(F.col("label") == 1.0, 0).otherwise(1))
